@@ -1,0 +1,85 @@
+"""Parquet tables that are kept current delivery by delivery.
+
+A ledger holds what each delivery contributed, in a partition of its own. Recording a delivery again
+replaces that partition, so nothing is ever counted twice. A table derived from the ledger is
+refreshed only in the months that a delivery touched. It is never its own source, so a stop at any
+point is repaired by applying the delivery again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockcast.sources import files
+
+MONTH = "month_start"
+DELIVERY = "delivery"
+
+
+def _replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(folder)
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table with the given DDL columns, partitioned by `month_start`."""
+
+    spark: SparkSession
+    folder: str
+    columns: str
+
+    def months(self) -> list[date]:
+        """The months that have a partition."""
+        prefix = f"{MONTH}="
+        names = files.names_in(self.spark, self.folder)
+        return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
+
+    def read(self, months: Iterable[date] | None = None) -> DataFrame:
+        """The rows of some months, or of all. The files of other months are not even listed."""
+        reader = self.spark.read.schema(f"{self.columns}, {MONTH} date")
+        present = set(self.months())
+        wanted = sorted(present if months is None else present.intersection(months))
+        if not wanted:
+            return reader.parquet()
+        folders = (f"{self.folder}/{MONTH}={month}" for month in wanted)
+        return reader.option("basePath", self.folder).parquet(*folders)
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Replace the months that occur in `rows` and leave the others untouched."""
+        _replace_partitions(rows, self.folder, [MONTH])
+
+
+class Ledger:
+    """Rows with the given DDL columns, partitioned by `month_start` and `delivery` number."""
+
+    def __init__(self, spark: SparkSession, folder: str, columns: str):
+        self._table = MonthlyTable(spark, folder, f"{columns}, {DELIVERY} bigint")
+
+    def read(self, months: Iterable[date] | None = None) -> DataFrame:
+        """What all deliveries contributed to some months, or to all."""
+        return self._table.read(months)
+
+    def record(self, rows: DataFrame, delivery: int) -> list[date]:
+        """Save a delivery's rows and return the months they touch."""
+        spark, folder = self._table.spark, self._table.folder
+        _replace_partitions(rows.withColumn(DELIVERY, F.lit(delivery)), folder, [MONTH, DELIVERY])
+        return [
+            month
+            for month in self._table.months()
+            if files.exists(spark, f"{folder}/{MONTH}={month}/{DELIVERY}={delivery}")
+        ]
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str], delivery: int) -> DataFrame:
+        """The rows whose keys no earlier delivery recorded, however long ago.
+
+        A key must always fall into the same month, since only the months in `rows` are searched.
+        """
+        months = [month for (month,) in rows.select(MONTH).distinct().collect()]
+        earlier = self.read(months).where(F.col(DELIVERY) < delivery)
+        return rows.join(earlier.select(*keys), list(keys), "left_anti")
