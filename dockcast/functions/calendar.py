@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections import defaultdict
+from datetime import MINYEAR, date, timedelta
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONDAY, THURSDAY, FRIDAY, SATURDAY = 0, 3, 4, 5
+_ANY_YEAR = 2001
+
+Day = TypeVar("Day", int, Column)
 
 # US federal holidays with a fixed date: month, day and the first year that counts.
 _FIXED_HOLIDAYS = {
-    "New Year's Day": (1, 1, 1),
+    "New Year's Day": (1, 1, MINYEAR),
     "Juneteenth": (6, 19, 2021),
-    "Independence Day": (7, 4, 1),
-    "Veterans Day": (11, 11, 1),
-    "Christmas Day": (12, 25, 1),
+    "Independence Day": (7, 4, MINYEAR),
+    "Veterans Day": (11, 11, MINYEAR),
+    "Christmas Day": (12, 25, MINYEAR),
 }
 
 # US federal holidays tied to a weekday: month, weekday and the earliest day they can fall on.
@@ -30,22 +34,22 @@ _MOVING_HOLIDAYS = {
 }
 
 
-def _is_fixed_holiday(day: Column) -> Column:
-    year, month, day_of_month = F.year(day), F.month(day), F.dayofmonth(day)
-    matches = (
-        (month == in_month) & (day_of_month == on_day) & (year >= since)
-        for in_month, on_day, since in _FIXED_HOLIDAYS.values()
-    )
-    return reduce(or_, matches)
+def _day_code(month: Day, day: Day, weekday: Day) -> Day:
+    """One number for a month, day and weekday, which together decide whether a date is off."""
+    return month * 1000 + day * 10 + weekday
 
 
-def _is_moving_holiday(day: Column) -> Column:
-    month, weekday, day_of_month = F.month(day), F.weekday(day), F.dayofmonth(day)
-    matches = (
-        (weekday == on_weekday) & (month == in_month) & day_of_month.between(first, first + 6)
-        for in_month, on_weekday, first in _MOVING_HOLIDAYS.values()
-    )
-    return reduce(or_, matches)
+def _holiday_codes() -> dict[int, list[int]]:
+    """The codes of all working days that the holiday rules free, by the first year that counts."""
+    codes = defaultdict(list)
+    for month, day, since in _FIXED_HOLIDAYS.values():
+        eve, morrow = (date(_ANY_YEAR, month, day) + timedelta(shift) for shift in (-1, 1))
+        codes[since] += [_day_code(month, day, weekday) for weekday in range(SATURDAY)]
+        codes[since].append(_day_code(eve.month, eve.day, FRIDAY))
+        codes[since].append(_day_code(morrow.month, morrow.day, MONDAY))
+    for month, weekday, first in _MOVING_HOLIDAYS.values():
+        codes[MINYEAR] += [_day_code(month, day, weekday) for day in range(first, first + 7)]
+    return codes
 
 
 def holiday_flag(day: Column) -> Column:
@@ -55,13 +59,11 @@ def holiday_flag(day: Column) -> Column:
     after.
     """
     weekday = F.weekday(day)
-    return (
-        (weekday >= SATURDAY)
-        | _is_fixed_holiday(day)
-        | _is_moving_holiday(day)
-        | ((weekday == FRIDAY) & _is_fixed_holiday(F.date_add(day, 1)))
-        | ((weekday == MONDAY) & _is_fixed_holiday(F.date_sub(day, 1)))
-    ).cast("int")
+    code = _day_code(F.month(day), F.dayofmonth(day), weekday)
+    off = weekday >= SATURDAY
+    for since, codes in _holiday_codes().items():
+        off |= F.array_contains(F.expr(f"array{tuple(codes)}"), code) & (F.year(day) >= since)
+    return off.cast("int")
 
 
 def season(month: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Task:
-    """The label to learn, the columns to learn it from, and which of them are integer categories."""
+    """The columns that identify a row, the label to learn, and the inputs to learn it from.
 
+    `categorical` names the inputs whose integers stand for categories.
+    """
+
+    key: tuple[str, ...]
     label: str
     inputs: tuple[str, ...]
     categorical: tuple[str, ...] = ()
@@ -59,7 +64,9 @@ class InputLayout:
 
     def values(self) -> Column:
         """A row's inputs as an array of finite doubles."""
-        return F.expr(f"array({', '.join(map(self._encoded, self.inputs))})")
+        numbers = F.expr(f"array({', '.join(map(self._as_number, self.inputs))})")
+        # A check per column would make the generated code too long for the JVM to compile.
+        return F.transform(numbers, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(self.missing))
 
     def vector(self, values: Column, name: str) -> Column:
         """`values` as an MLlib vector whose metadata marks the categorical entries."""
@@ -72,12 +79,11 @@ class InputLayout:
             attributes["attrs"] = {"nominal": nominal}
         return array_to_vector(values).alias(name, metadata={"ml_attr": attributes})
 
-    def _encoded(self, column: str) -> str:
+    def _as_number(self, column: str) -> str:
         if known := self.categories.get(column):
             cases = " ".join(f"WHEN {value:d} THEN {code}D" for code, value in enumerate(known))
             return f"CASE `{column}` {cases} ELSE {len(known)}D END"
-        value = f"double(`{column}`)"
-        return f"if(abs({value}) < double('inf'), {value}, double('{self.missing}'))"
+        return f"double(`{column}`)"
 
 
 class ArrayModel(Model):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import ClassVar, Self
 
@@ -34,15 +36,16 @@ def labelled_vectors(rows: DataFrame, layout: InputLayout, label: str) -> DataFr
     return rows.select(F.col(label).alias(_LABEL), layout.vector(layout.values(), _FEATURES))
 
 
+@contextmanager
 def training_set(
     task: Task, train: DataFrame, missing: float, max_categories: int = 0
-) -> tuple[InputLayout, DataFrame]:
-    """Derive the input layout from the training rows, and lay those rows out for MLlib.
+) -> Iterator[tuple[InputLayout, DataFrame]]:
+    """Derive the input layout from the training rows, and keep them ready for MLlib's passes.
 
     A categorical input with more than `max_categories` values is treated as a number.
 
     MLlib samples rows by position and pairs them with their residuals by position. The rows are
-    therefore partitioned and sorted by their content, which makes a fit repeatable and lets a lost
+    therefore partitioned and sorted by their key, which makes a fit repeatable and lets a lost
     partition be recomputed exactly as it was.
     """
     candidates = [name for name in task.categorical if name in task.inputs and max_categories]
@@ -55,13 +58,12 @@ def training_set(
     known = groups.agg(*(F.sort_array(F.collect_set(name)) for name in few)).first() if few else ()
     layout = InputLayout(task.inputs, missing, dict(zip(few, known)))
 
-    examples = (
-        train.select(F.col(task.label).alias(_LABEL), layout.values().alias("values"))
-        .withColumn("place", F.xxhash64(_LABEL, "values"))
-        .repartition(_n_partitions(n_rows), "place")
-        .sortWithinPartitions("place", _LABEL)
-    )
-    return layout, examples.select(_LABEL, layout.vector(F.col("values"), _FEATURES))
+    ordered = train.repartition(_n_partitions(n_rows), *task.key).sortWithinPartitions(*task.key)
+    examples = labelled_vectors(ordered, layout, task.label).persist()
+    try:
+        yield layout, examples
+    finally:
+        examples.unpersist()
 
 
 @dataclass(frozen=True)

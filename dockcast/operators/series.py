@@ -47,6 +47,13 @@ class Series:
         same_day = Window.partitionBy(self.key, self.month, self.day)
         return earliest_known(F.col(value), F.col(self.time)).over(same_day)
 
+    def join_monthly(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        """Add a summary that has a row for every series and month of `rows`.
+
+        After a window the rows are already partitioned and sorted for a merge join.
+        """
+        return rows.join(summary.hint("merge"), [self.key, self.month])
+
     def fill_forward(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Replace the nulls in each column by the latest earlier value, however old."""
         carried = {name: f"_carried_{name}" for name in columns}
@@ -58,7 +65,7 @@ class Series:
         ).drop(*columns)
         return (
             frame.withColumns({name: self.known_in_month(name) for name in columns})
-            .join(summary, [self.key, self.month])
+            .transform(self.join_monthly, summary)
             .withColumns({name: F.coalesce(name, carried[name]) for name in columns})
             .select(*frame.columns)
         )
@@ -92,7 +99,7 @@ class Series:
             return F.coalesce(lagged, F.when(F.col("_n_filled") > lag, F.col("_first")))
 
         return (
-            rows.join(self._lag_summary(rows, value, reach), [self.key, self.month])
+            self.join_monthly(rows, self._lag_summary(rows, value, reach))
             .withColumns({name: completed(name, lag) for name, lag in lags.items()})
             .withColumn(value, F.coalesce(value, "_carried"))
             .select(*frame.columns, *lags)

@@ -104,9 +104,10 @@ class ProfileBacktest:
 
     def scored(self, *splits: str) -> DataFrame:
         """The labelled rows of some splits, with their slot's totals, `prediction` and `error`."""
+        # The totals grow with the stations, faster than Spark would guess from the log's file size.
         return (
             assign_folds(self._labelled, self.folds, splits)
-            .join(self.train_totals(*SLOT), ["fold", *SLOT], "left")
+            .join(self.train_totals(*SLOT).hint("merge"), ["fold", *SLOT], "left")
             .withColumn("prediction", opening_plus(mean_change()))
             .withColumn("error", F.col("prediction") - F.col(LABEL))
         )

@@ -47,7 +47,7 @@ INPUT_GROUPS = {
     "occupancy": OCCUPANCY_FEATURES,
 }
 MODEL_INPUTS = tuple(name for group in INPUT_GROUPS.values() for name in group)
-BIKE_COUNT = Task(label=LABEL, inputs=MODEL_INPUTS, categorical=("station_id", "holiday"))
+BIKE_COUNT = Task(KEY, LABEL, MODEL_INPUTS, categorical=("station_id", "holiday"))
 
 _PANEL_COLUMNS = (
     *("ts", "date", "predict", LABEL, OPENING, "installation_date", *LAG_COLUMNS),

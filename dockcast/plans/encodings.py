@@ -96,4 +96,4 @@ def leave_one_out_encodings(
         for target in _TARGETS
         for scope in _SCOPES
     )
-    return history.join(groups, "station_id").select(*KEY, *encodings)
+    return history.join(groups, "station_id", "left").select(*KEY, *encodings)

@@ -20,8 +20,8 @@ from dockcast.plans.readings import (
     flag_missing,
     hourly_rows,
     readings,
-    station_calendar,
     station_days,
+    with_absent_days,
 )
 from dockcast.sources.inputs import Inputs
 
@@ -89,7 +89,7 @@ def dense_panel_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     status = Inputs(spark, input_dir).status
     logged = station_days(status).select("station_id", "date", "counts", "hour_flags")
-    days = station_calendar(status).join(logged, ["station_id", "date"], "left")
+    days = with_absent_days(logged, status)
     rows = (
         hourly_rows(days.withColumn("month_start", month_start(F.col("date"))), keep_absent=True)
         .where(F.col("ts").between(F.col("first_ts"), F.col("last_ts")))

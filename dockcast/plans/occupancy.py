@@ -39,8 +39,9 @@ from dockcast.sources.inputs import Inputs
 LOOKBACK_DAYS = study.QUARTER_DAYS
 CITY_SLOT = ("city", "week_num", "hour")
 
-# The columns of `slot_totals` that add up over stations, slots or cities.
-ADDITIVE_TOTALS = ("n_rows", "level_sum", "n_changes", "change_sum", "n_empty", "n_full")
+# What `slot_totals` keeps of a slot. Counts are whole numbers, so these sums are exact in whatever
+# order they are added, and those of stations add up to those of their city.
+TOTALS = ("n_rows", "level_sum", "level_squares", "n_changes", "change_sum", "n_empty", "n_full")
 
 
 def history_of(filled: DataFrame, *, observed_only: bool = False) -> DataFrame:
@@ -73,7 +74,7 @@ def read_history(inputs: Inputs, cutoffs: Sequence[date] | None = None) -> DataF
 
 
 def slot_totals(history: DataFrame, cutoffs: Sequence[date] | Column) -> DataFrame:
-    """Per `cutoff`, station, weekday and hour: the `ADDITIVE_TOTALS` and `level_variance`.
+    """Per `cutoff`, station, weekday and hour: the `TOTALS` of the history.
 
     `cutoffs` is a list, or an array column with each row's candidates. A row serves those whose
     lookback holds its day.
@@ -87,11 +88,11 @@ def slot_totals(history: DataFrame, cutoffs: Sequence[date] | Column) -> DataFra
         .agg(
             F.count("*").alias("n_rows"),
             F.sum(level).alias("level_sum"),
+            F.sum(level * level).alias("level_squares"),
             F.count("change").alias("n_changes"),
             F.sum("change").alias("change_sum"),
             F.count_if(near_empty(level, study.DOCK_MARGIN)).alias("n_empty"),
             F.count_if(near_full(level, F.col("dock_count"), study.DOCK_MARGIN)).alias("n_full"),
-            F.var_samp(level).alias("level_variance"),
         )
     )
 
@@ -116,12 +117,19 @@ def mean_change() -> Column:
     return F.try_divide("change_sum", "n_changes")
 
 
+def level_variance() -> Column:
+    """The sample variance of the levels behind a row of totals, null for a single one."""
+    n, level_sum = F.col("n_rows").cast("double"), F.col("level_sum")
+    spread = F.greatest(n * F.col("level_squares") - level_sum * level_sum, F.lit(0.0))
+    return F.try_divide(spread, n * (n - 1))
+
+
 def station_slot_features() -> list[Column]:
     """The five features of a row of `slot_totals`."""
     return [
         mean_level().alias("mean_sid_level"),
         mean_change().alias("mean_sid_fluctuation"),
-        F.col("level_variance").alias("var_sid_bikes_available"),
+        level_variance().alias("var_sid_bikes_available"),
         F.col("n_empty").alias("sid_empty_count"),
         F.col("n_full").alias("sid_full_count"),
     ]
@@ -129,24 +137,15 @@ def station_slot_features() -> list[Column]:
 
 def city_profiles(totals: DataFrame) -> DataFrame:
     """Pool `slot_totals` with a `city` into profiles per cutoff, named city, weekday and hour."""
-    n, level_sum = F.col("n_rows"), F.col("level_sum")
-    pooled = (
-        totals.where(F.col("city").isNotNull())
-        .groupBy("cutoff", *CITY_SLOT)
-        .agg(
-            *(F.sum(name).alias(name) for name in ADDITIVE_TOTALS),
-            F.sum(F.zeroifnull("level_variance") * (n - 1)).alias("within_stations"),
-            F.sum(level_sum * level_sum / n).alias("squared_means"),
-        )
-    )
-    between_stations = F.greatest(F.col("squared_means") - level_sum * mean_level(), F.lit(0.0))
+    named = totals.where(F.col("city").isNotNull())
+    pooled = named.groupBy("cutoff", *CITY_SLOT).agg(*(F.sum(name).alias(name) for name in TOTALS))
     return pooled.select(
         "cutoff",
         *CITY_SLOT,
         "n_rows",
         mean_level().alias("mean_city_level"),
         mean_change().alias("mean_city_fluctuation"),
-        F.try_divide(F.col("within_stations") + between_stations, n - 1).alias("var_city_level"),
+        level_variance().alias("var_city_level"),
         F.col("n_empty").alias("city_empty_count"),
         F.col("n_full").alias("city_full_count"),
     )

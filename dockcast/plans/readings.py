@@ -52,14 +52,23 @@ def station_days(status: DataFrame) -> DataFrame:
     hours = range(HOURS_PER_DAY)
     counts = ", ".join(f"max(if(hour = {hour}, {LABEL}, null))" for hour in hours)
     opening = F.expr(f"coalesce({', '.join(f'counts[{hour}]' for hour in hours)})")
+    # Later joins imply null checks on the station and the date. Stating the first and aggregating
+    # the second keeps them from changing this shuffle, so all readers in a plan share it.
     return (
-        status.groupBy("station_id", "year", "month", "day")
+        status.where(F.col("station_id").isNotNull())
+        .groupBy("station_id", "year", "month", "day")
         .agg(
+            F.max(status_date()).alias("date"),
             F.expr(f"array({counts})").alias("counts"),
             F.expr("bit_or(shiftleft(1L, 2 * hour + predict))").alias("hour_flags"),
         )
-        .withColumns({"date": status_date(), OPENING: opening})
-        .withColumns({"month_start": month_start(F.col("date")), "week_num": F.weekday("date")})
+        .withColumns(
+            {
+                OPENING: opening,
+                "month_start": month_start(F.col("date")),
+                "week_num": F.weekday("date"),
+            }
+        )
     )
 
 
@@ -102,16 +111,21 @@ def latest_counts(status: DataFrame) -> DataFrame:
     )
 
 
-def station_calendar(status: DataFrame) -> DataFrame:
-    """Every `date` from a station's `first_ts` to its `last_ts` in the log, with or without rows."""
+def with_absent_days(days: DataFrame, status: DataFrame) -> DataFrame:
+    """Complete station-days to every `date` from a station's `first_ts` to its `last_ts`.
+
+    The other columns are null on the added days.
+    """
     ts = clock_hour(status_date(), F.col("hour"))
     spans = status.groupBy("station_id").agg(
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")
     )
     days_in = F.explode(F.sequence(F.lit(0), F.datediff("last_ts", "first_ts")))
+    # The log compresses so well that its file size would pass the days off as fit to broadcast.
     return (
         spans.withColumn("days_in", days_in)
         .withColumn("date", F.date_add(F.col("first_ts").cast("date"), "days_in"))
+        .join(days.hint("merge"), ["station_id", "date"], "left")
         .drop("days_in")
     )
 

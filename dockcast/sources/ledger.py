@@ -68,7 +68,9 @@ class Ledger:
     def record(self, rows: DataFrame, delivery: int) -> list[date]:
         """Save a delivery's rows and return the months they touch."""
         spark, folder = self._table.spark, self._table.folder
-        _replace_partitions(rows.withColumn(DELIVERY, F.lit(delivery)), folder, [MONTH, DELIVERY])
+        # Late rows are few, and would otherwise add a tiny file per task to every month they touch.
+        packed = rows.hint("rebalance", MONTH).withColumn(DELIVERY, F.lit(delivery))
+        _replace_partitions(packed, folder, [MONTH, DELIVERY])
         return [
             month
             for month in self._table.months()

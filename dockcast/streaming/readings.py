@@ -65,7 +65,7 @@ class GapFill(StreamJob):
         rows = (
             flag_missing(readings(self._arrived.read(months)))
             .withColumn(LABEL, STATION_SERIES.known_in_month(LABEL))
-            .join(carried, ["station_id", MONTH])
+            .transform(STATION_SERIES.join_monthly, carried)
             .withColumn(LABEL, F.coalesce(LABEL, "carried.count"))
         )
         self._filled.replace_months(rows.select(*KEY, "predict", LABEL, OPENING, MONTH))

@@ -59,3 +59,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 f"{name} differs in {np.count_nonzero(~same)} rows, first in\n"
                 f"{actual.take(row).to_pylist()}\nexpected\n{expected.take(row).to_pylist()}"
             )
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan; after an action, the one that adaptive execution settled on."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def tuples(frame: DataFrame, *order: str) -> list[tuple]:
+    """A small result as plain tuples, ordered by some columns."""
+    return [tuple(row) for row in (frame.orderBy(*order) if order else frame).collect()]
