@@ -1,17 +1,14 @@
 """DuckDB SQL that states the merged panel."""
 
-from dockcast.plans.readings_sql import READINGS
+from dockcast.plans.readings_sql import READINGS, without_nan
 from dockcast.plans.stations_sql import NEAREST_RAIL, REGISTER
 from dockcast.plans.trips_sql import HOURLY_FLOWS, RIDES
 from dockcast.sources.schemas import WEATHER_MEASURES
 
-_MEASURES = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in WEATHER_MEASURES)
-
 DAILY_WEATHER = f"""
 daily_weather AS (
-    SELECT date, {_MEASURES}, events,
-           coalesce(precipitation > 0 AND NOT isnan(precipitation), false) AS rainy_day
-    FROM weather
+    SELECT *, coalesce(precipitation > 0, false) AS rainy_day
+    FROM (SELECT date, {without_nan(*WEATHER_MEASURES)}, events FROM weather)
 )
 """
 

@@ -1,5 +1,14 @@
 """DuckDB SQL for the distinct readings, as `WITH` clauses that the other `_sql` modules build on."""
 
+
+def without_nan(*columns: str) -> str:
+    """Select columns with NaN as null.
+
+    The test is on the text, since DuckDB infers from Parquet statistics that nothing is NaN.
+    """
+    return ", ".join(f"if({c}::VARCHAR ILIKE '%nan', NULL, {c}) AS {c}" for c in columns)
+
+
 READINGS = """
 distinct_status AS (
     SELECT DISTINCT *, make_timestamp(year, month, day, hour, 0, 0) AS ts,

@@ -1,13 +1,14 @@
 """DuckDB SQL that states the results of the station jobs."""
 
-REGISTER = r"""
+from dockcast.plans.readings_sql import without_nan
+
+REGISTER = rf"""
 register AS (
-    SELECT station_id, if(isnan(lat), NULL, lat) AS lat, if(isnan(long), NULL, long) AS long,
-           dock_count, city,
+    SELECT station_id, {without_nan("lat", "long")}, dock_count, city,
            CASE WHEN installation_date LIKE '%0000%' THEN NULL
-                WHEN regexp_full_match(installation_date, '\d{1,2}/\d{1,2}/\d{4}')
+                WHEN regexp_full_match(installation_date, '\d\d?/\d\d?/\d\d\d\d')
                 THEN try_strptime(installation_date, '%m/%d/%Y')
-                WHEN regexp_full_match(installation_date, '\d{4}-\d{2}-\d{2}')
+                WHEN regexp_full_match(installation_date, '\d\d\d\d-\d\d-\d\d')
                 THEN try_strptime(installation_date, '%Y-%m-%d') END::DATE AS installation_date
     FROM stations
 )
@@ -16,12 +17,7 @@ register AS (
 _DISTANCE = "sqrt((lat * 1000 - lat_st * 1000) ** 2 + (long * 1000 - long_st * 1000) ** 2)"
 
 NEAREST_RAIL = f"""
-rail AS (
-    SELECT * REPLACE (
-        if(isnan(lat_st), NULL, lat_st) AS lat_st, if(isnan(long_st), NULL, long_st) AS long_st
-    )
-    FROM rail_stations
-),
+rail AS (SELECT * REPLACE ({without_nan("lat_st", "long_st")}) FROM rail_stations),
 nearest_rail AS (
     SELECT station_id, train_station_id, {_DISTANCE} AS station_distance,
            train_station_name, lat_st, long_st, route

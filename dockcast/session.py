@@ -13,6 +13,8 @@ _SETTINGS = {
     # A reading compresses to about one byte, so a megabyte is too much work for a single task.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM only interprets longer methods, which whole-stage code for wide rows can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column operation makes wide plans slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
