@@ -9,27 +9,45 @@ from pyspark.sql import functions as F
 
 _SLASHED_DATE = r"\d{1,2}/\d{1,2}/(?!0000)\d{4}"
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_MINUTE = r"\d{1,2}:\d{2}"
+_MINUTE = r"\d{1,2}:[0-5]\d"
 
 
 def _has_form(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def _year(text: Column) -> Column:
+    return F.substring(F.substring_index(text, "/", -1), 1, 4)
+
+
 def _year_first(text: Column) -> Column:
     """Rewrite a leading M/D/YYYY as YYYY-M-D, which a cast reads without involving a zone."""
-    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    return F.concat(year, F.lit("-"), month_and_day)
+    return F.concat(_year(text), F.lit("-"), month_and_day)
 
 
-def parse_minute(text: Column) -> Column:
-    """Read `M/D/YYYY H:MM`. Any other form, and a time that does not exist, gives null."""
-    rewritten = F.concat(_year_first(text), F.lit(" "), F.substring_index(text, " ", -1))
+def parse_hour(text: Column) -> Column:
+    """The clock hour of `M/D/YYYY H:MM`. Any other form, and an impossible time, gives null."""
+    hour = F.substring_index(F.substring_index(text, ":", 1), " ", -1)
+    rewritten = F.concat(_year_first(text), F.lit(" "), hour, F.lit(":00"))
     readable = _has_form(text, f"{_SLASHED_DATE} {_MINUTE}")
     return F.when(readable, rewritten.try_cast("timestamp_ntz"))
 
 
+def minutes_past(text: Column) -> Column:
+    """The interval to add to `parse_hour` for the time to the minute."""
+    return F.substring(text, -2, 2).try_cast("int") * F.expr("INTERVAL 1 MINUTE")
+
+
+def stated_months_since(text: Column, origin: date) -> Column:
+    """How many months after that of `origin` an `M/D/YYYY` text lies, without checking its form.
+
+    This costs a fraction of parsing, so it can thin out rows before they are parsed.
+    """
+    year, month = (part.try_cast("smallint") for part in (_year(text), F.substring_index(text, "/", 1)))
+    return (year - origin.year) * 12 + month - origin.month
+
+
 def parse_date(text: Column) -> Column:
     """Read `M/D/YYYY` or `YYYY-MM-DD`. Any other form, and an impossible date, gives null."""
     return (
@@ -49,21 +67,11 @@ def clock_hour(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + hour * F.expr("INTERVAL 1 HOUR")
 
 
-def floor_to_hour(time: Column) -> Column:
-    """The start of a time's hour. `date_trunc` would shift times in a daylight-saving gap."""
-    return clock_hour(time.cast("date"), F.hour(time))
-
-
 def month_start(day: Column) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(day.cast("date"), "month")
 
 
-def months_since(day: Column, origin: date) -> Column:
-    """The number of calendar months from the month of `origin` to that of a date or time."""
-    return (F.year(day) - origin.year) * 12 + F.month(day) - origin.month
-
-
 def in_period(day: Column, start: date | None = None, end: date | None = None) -> Column:
     """Whether `start <= day < end`; an omitted bound is open."""
     from_start = day >= start if start else F.lit(True)

@@ -47,6 +47,7 @@ JOBS_BY_TOPIC = {
     ),
     "Profiles as of a cutoff": (
         cutoff_features.cutoff_feature_build,
+        flow_profiles.trailing_trips,
         flow_profiles.flow_profile_slot,
         flow_profiles.flow_profile_weekday,
         flow_profiles.flow_profile_station,

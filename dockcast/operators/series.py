@@ -28,36 +28,42 @@ class Series:
     day: str
     month: str
 
+    @property
+    def block(self) -> list[str]:
+        """What windows partition by. With the month first, saved results can be pruned by time."""
+        return [self.month, self.key]
+
     def within_month(self) -> WindowSpec:
         """A month of a series in time order. Windows over its days can share the same sort."""
-        return Window.partitionBy(self.key, self.month).orderBy(self.day, self.time)
+        return Window.partitionBy(*self.block).orderBy(self.day, self.time)
 
     def earlier_months(self, n: int | None = None) -> WindowSpec:
         """Over a monthly summary: the series' `n` earlier rows, or all of them."""
         months = Window.partitionBy(self.key).orderBy(self.month)
         return months.rowsBetween(Window.unboundedPreceding if n is None else -n, -1)
 
-    def known_in_month(self, value: str) -> Column:
-        """The latest non-null value at or before a row, within the row's month."""
-        so_far = self.within_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def known_in_month(self, value: str, lag: int = 0) -> Column:
+        """The latest non-null value at least `lag` rows before a row, within the row's month."""
+        so_far = self.within_month().rowsBetween(Window.unboundedPreceding, -lag)
         return F.last(value, ignorenulls=True).over(so_far)
 
     def first_of_day(self, value: str) -> Column:
         """The earliest non-null value of a row's day, also on the rows before it."""
-        same_day = Window.partitionBy(self.key, self.month, self.day)
-        return earliest_known(F.col(value), F.col(self.time)).over(same_day)
+        day = Window.partitionBy(*self.block, self.day).orderBy(self.time)
+        whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.first(value, ignorenulls=True).over(whole_day)
 
     def join_monthly(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """Add a summary that has a row for every series and month of `rows`.
 
         After a window the rows are already partitioned and sorted for a merge join.
         """
-        return rows.join(summary.hint("merge"), [self.key, self.month])
+        return rows.join(summary.hint("merge"), self.block)
 
     def fill_forward(self, frame: DataFrame, *columns: str) -> DataFrame:
         """Replace the nulls in each column by the latest earlier value, however old."""
         carried = {name: f"_carried_{name}" for name in columns}
-        closings = frame.groupBy(self.key, self.month).agg(
+        closings = frame.groupBy(*self.block).agg(
             *(latest_known(F.col(name), F.col(self.time)).alias(name) for name in columns)
         )
         summary = closings.withColumns(
@@ -81,11 +87,12 @@ class Series:
         """
         reach = max(lags.values())
         in_month = self.within_month()
-        rows = frame.withColumn(value, self.known_in_month(value)).withColumns(
+        rows = frame.withColumns(
             {
+                value: self.known_in_month(value),
+                **{name: self.known_in_month(value, lag) for name, lag in lags.items()},
                 "_row": F.row_number().over(in_month),
                 "_in_tail": F.lead(self.time, reach).over(in_month).isNull(),
-                **{name: F.lag(value, lag).over(in_month) for name, lag in lags.items()},
             }
         )
 
@@ -114,7 +121,7 @@ class Series:
         """
         known, time = F.col(value), F.col(self.time)
         tail_row = F.when(F.col("_in_tail"), F.struct(time, known.alias("value")))
-        months = rows.groupBy(self.key, self.month).agg(
+        months = rows.groupBy(*self.block).agg(
             F.count("*").alias("n_rows"),
             F.count(known).alias("n_known"),
             earliest_known(known, time).alias("first"),
@@ -126,8 +133,7 @@ class Series:
         n_filled = F.when(F.col("_carried").isNull(), F.col("n_known")).otherwise(F.col("n_rows"))
         series = Window.partitionBy(self.key)
         return months.select(
-            self.key,
-            self.month,
+            *self.block,
             "_carried",
             F.flatten(F.collect_list(tail).over(self.earlier_months(reach))).alias("_preceding"),
             earliest_known(F.col("first"), F.col(self.month)).over(series).alias("_first"),

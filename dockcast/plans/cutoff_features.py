@@ -31,7 +31,6 @@ from dockcast.plans.occupancy import (
     with_city,
 )
 from dockcast.plans.readings import HOURS_PER_DAY, KEY, SLOT, readings
-from dockcast.plans.trips import parse_trips
 from dockcast.sources.inputs import Inputs
 from dockcast.workspace import concurrently, materialize
 
@@ -56,7 +55,7 @@ CUTOFF_FEATURES = (*FLOW_FEATURES, *MEAN_FEATURES, *ENCODING_FEATURES, *OCCUPANC
 
 def saved_flow_profiles(trips: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """All flow profiles of some cutoffs, computed once for the three joins that read them."""
-    return materialize(flow_profiles(parse_trips(trips), cutoffs), "flow-profiles")
+    return materialize(flow_profiles(trips, cutoffs), "flow-profiles")
 
 
 def _each(frame: DataFrame, name: str, n: int) -> DataFrame:

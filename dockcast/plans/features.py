@@ -101,12 +101,18 @@ def with_day_features(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
 def derive_features(merged: DataFrame, without: Collection[str] = ()) -> DataFrame:
     """The merged panel with its count filled and flagged, and the derived columns added.
 
-    The opening count and the change since then refer to raw counts, not filled ones.
+    The opening count and the change since then refer to raw counts, not filled ones. One shuffle
+    by station and month serves every window.
     """
     derived = feature_columns(without)
-    rows = merged.withColumns({"month_start": month_start(F.col("date")), "raw": F.col(LABEL)})
-    rows = with_lags(rows).withColumn(OPENING, STATION_SERIES.first_of_day("raw"))
-    rows = with_day_features(rows, merged).withColumn("fluctuation", F.col("raw") - F.col(OPENING))
+    rows = (
+        merged.withColumn("month_start", month_start(F.col("date")))
+        .repartition(*STATION_SERIES.block)
+        .withColumn(OPENING, STATION_SERIES.first_of_day(LABEL))
+        .withColumn("fluctuation", F.col(LABEL) - F.col(OPENING))
+        .transform(with_day_features, merged)
+        .transform(with_lags)
+    )
     if "category_codes" not in without:
         rows = label_encode(rows, CODED_COLUMNS, code_table(merged, list(CODED_COLUMNS)))
     return rows.select(*MERGED_COLUMNS, *derived)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockcast import study
 from dockcast.functions.measures import share
-from dockcast.functions.times import midnight
+from dockcast.functions.times import midnight, stated_months_since
 from dockcast.operators.folds import FoldPlan, cutoffs_of
 from dockcast.plans.readings import SLOT
 from dockcast.plans.trips import FLOW_COUNTS, SIDES, parse_trips, summed_flows, trip_legs
@@ -50,26 +50,33 @@ BY_STATION = Grain("sid", ("station_id",), study.QUARTER_DAYS)
 GRAINS = (BY_SLOT, BY_WEEKDAY, BY_STATION)
 
 
-def _n_reached(time: Column, days: Sequence[date]) -> Column:
+def _parse_candidates(trips: DataFrame, start: date, end: date) -> DataFrame:
+    """Parse the raw trips that, by their months, may start from `start` and end before `end`."""
+    late_enough = stated_months_since(F.col("start_date"), start) >= 0
+    early_enough = stated_months_since(F.col("end_date"), end - timedelta(1)) <= 0
+    return parse_trips(trips.where(late_enough & early_enough))
+
+
+def _n_reached(time: str, days: Sequence[date]) -> Column:
     """How many of the days have begun at a time; null for a null time."""
-    return sum(((time >= midnight(day)).cast("int") for day in days), F.lit(0))
+    return F.expr(" + ".join(f"int({time} >= TIMESTAMP_NTZ '{day}')" for day in days))
 
 
-def flow_counts(parsed: DataFrame, cutoffs: Sequence[date], grains: Sequence[Grain]) -> DataFrame:
+def flow_counts(trips: DataFrame, cutoffs: Sequence[date], grains: Sequence[Grain]) -> DataFrame:
     """The `FLOW_COUNTS` per `cutoff`, `grain`, station, weekday and hour, from one pass over trips.
 
-    The cutoffs that a trip serves are consecutive, so two numbers per grain describe them. Legs
-    are added up by those numbers, which bounds the rows of even the busiest hub, and only these
-    sums are repeated for each cutoff and grain, after the last shuffle.
+    The cutoffs that a trip serves are consecutive, so the first one and a stop per lookback
+    describe them. Legs are added up by those numbers, which bounds the rows of even the busiest
+    hub, and only these sums are repeated for each cutoff and grain, after the last shuffle.
     """
     cutoffs = sorted(set(cutoffs))
+    lookbacks = sorted({grain.lookback_days for grain in grains})
     stops = {
-        f"stop_{grain.name}": _n_reached(
-            F.col("start_ts"), [cutoff - timedelta(grain.lookback_days) for cutoff in cutoffs]
-        )
-        for grain in grains
+        f"stop_{days}": _n_reached("start_ts", [cutoff - timedelta(days) for cutoff in cutoffs])
+        for days in lookbacks
     }
-    trips = parsed.withColumns({"first": _n_reached(F.col("end_ts"), cutoffs), **stops})
+    trips = _parse_candidates(trips, cutoffs[0] - timedelta(lookbacks[-1]), cutoffs[-1])
+    trips = trips.withColumns({"first": _n_reached("end_ts", cutoffs), **stops})
     first, stop = F.col("first"), F.col("stop")
     legs = (
         trip_legs(trips, only=first < F.greatest(F.lit(0), *stops))
@@ -81,7 +88,7 @@ def flow_counts(parsed: DataFrame, cutoffs: Sequence[date], grains: Sequence[Gra
 
     def place_in(grain: Grain) -> Column:
         parts = ((F.col(k) if k in grain.keys else F.lit(ANY)).alias(k) for k in SLOT[1:])
-        own_stop = F.col(f"stop_{grain.name}").alias("stop")
+        own_stop = F.col(f"stop_{grain.lookback_days}").alias("stop")
         return F.struct(F.lit(grain.name).alias("grain"), *parts, own_stop)
 
     served = F.when(first < stop, F.slice(F.lit(cutoffs), first + 1, stop - first))
@@ -94,7 +101,7 @@ def flow_counts(parsed: DataFrame, cutoffs: Sequence[date], grains: Sequence[Gra
 
 
 def flow_profiles(
-    parsed: DataFrame,
+    trips: DataFrame,
     cutoffs: Sequence[date],
     grains: Sequence[Grain] = GRAINS,
     *,
@@ -111,7 +118,7 @@ def flow_profiles(
     for side, total in totals.items():
         measures[f"{side}_total"] = total
         measures[f"{side}_sub_ratio"] = share(F.col(f"{side}_sub"), total)
-    counts = flow_counts(parsed, cutoffs, grains)
+    counts = flow_counts(trips, cutoffs, grains)
     return counts.withColumns(measures).select("cutoff", "grain", *SLOT, *FLOW_MEASURES)
 
 
@@ -128,10 +135,23 @@ def with_flow_profile(frame: DataFrame, profiles: DataFrame, grain: Grain) -> Da
 
 
 def _one_profile(inputs: Inputs, cutoff: date, grain: Grain) -> DataFrame:
-    profiles = flow_profiles(parse_trips(inputs.trips), [cutoff], [grain])
+    profiles = flow_profiles(inputs.trips, [cutoff], [grain])
     return of_grain(profiles, grain).drop("cutoff")
 
 
+def trailing_trips(
+    spark: SparkSession,
+    input_dir: str,
+    cutoff: date = study.CUTOFF,
+    lookback_days: int = study.HALF_YEAR_DAYS,
+) -> DataFrame:
+    """List the departures and arrivals behind a cutoff's flow profiles, to trace a count to them."""
+    start = cutoff - timedelta(lookback_days)
+    known = (F.col("start_ts") >= midnight(start)) & (F.col("end_ts") < midnight(cutoff))
+    legs = trip_legs(_parse_candidates(Inputs(spark, input_dir).trips, start, cutoff), only=known)
+    return legs.select("trip_id", "side", "station_id", "ts", "is_customer", "is_subscriber")
+
+
 def flow_profile_slot(
     spark: SparkSession, input_dir: str, cutoff: date = study.CUTOFF
 ) -> DataFrame:
@@ -157,4 +177,4 @@ def flow_profiles_all_cutoffs(
     spark: SparkSession, input_dir: str, plan: FoldPlan = study.FOLD_PLAN
 ) -> DataFrame:
     """Build all three flow profiles for every cutoff of the walk-forward, in one pass."""
-    return flow_profiles(parse_trips(Inputs(spark, input_dir).trips), cutoffs_of(plan.folds()))
+    return flow_profiles(Inputs(spark, input_dir).trips, cutoffs_of(plan.folds()))

@@ -31,6 +31,12 @@ def grain_features(grain: str, keys: str) -> str:
     return f"SELECT {keys}, {measures} FROM flow_profiles WHERE grain = '{grain}'"
 
 
+TRAILING_TRIPS_SQL = f"""
+WITH {RIDES}, {ONE_CUTOFF}
+SELECT trip_id, side, station_id, ts, is_customer, is_subscriber
+FROM legs, cutoffs WHERE start_time >= cutoff - 182 AND end_time < cutoff
+"""
+
 _AT_CUTOFF = f"WITH {RIDES}, {ONE_CUTOFF}, {FLOW_PROFILES}"
 
 SLOT_FLOW_PROFILE_SQL = f"{_AT_CUTOFF} {grain_features('wh', 'station_id, week_num, hour')}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast import study
-from dockcast.functions.times import midnight, month_start, parse_minute
+from dockcast.functions.times import midnight, month_start, parse_hour
 from dockcast.operators.ordering import first_per_group
 from dockcast.plans.flow_profiles import BY_SLOT, flow_profiles
 from dockcast.plans.lags import ALL_LAGS, LAG_COLUMNS, with_lags
@@ -176,7 +176,7 @@ class RollingFlowProfile:
         return Stage(self.spark, f"{self.folder}/profile-{cutoff}")
 
     def _count(self, trips: DataFrame, cutoff: date) -> DataFrame:
-        profile = flow_profiles(parse_trips(trips), [cutoff], [BY_SLOT])
+        profile = flow_profiles(trips, [cutoff], [BY_SLOT])
         counts = profile.select(*SLOT, "start_total", "end_total").toDF(*SLOT, *self._COUNTS)
         return counts.where(F.greatest(*self._COUNTS) > 0)
 
@@ -204,7 +204,7 @@ def panel_flow_upsert(
     """
     inputs = Inputs(spark, input_dir)
     panel = FlowPanel(spark, output_dir or scratch_folder(spark, "flow-panel"))
-    ended = F.coalesce(parse_minute(F.col("end_date")) < midnight(boundary), F.lit(False))
+    ended = F.coalesce(parse_hour(F.col("end_date")) < midnight(boundary), F.lit(False))
     panel.merge(dated(inputs.status, end=boundary), inputs.trips.where(ended), delivery=1)
     panel.merge(dated(inputs.status, start=boundary), inputs.trips.where(~ended), delivery=2)
     return panel.read(latest_delivery=2)

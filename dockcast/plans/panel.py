@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockcast.operators.joins import lookup_join
 from dockcast.plans.readings import KEY, LABEL, readings
 from dockcast.plans.stations import station_register, with_nearest_rail
-from dockcast.plans.trips import hourly_flow_columns, hourly_flows, parse_trips
+from dockcast.plans.trips import has_unreadable_time, hourly_flow_columns, hourly_flows, parse_trips
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.schemas import WEATHER_MEASURES
 from dockcast.sources.stages import FileFormat, Stage
@@ -43,9 +43,13 @@ def with_surroundings(rows: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def merge_inputs(inputs: Inputs) -> DataFrame:
-    """The panel's `MERGED_COLUMNS`. Trips are reduced to station-hours before they are joined."""
+    """The panel's `MERGED_COLUMNS`.
+
+    Trips are reduced to station-hours first. Those are about as many as the readings, so the two
+    are merged and neither is broadcast.
+    """
     flows = hourly_flows(parse_trips(inputs.trips))
-    rows = readings(inputs.status).join(flows, list(KEY), "left")
+    rows = readings(inputs.status).join(flows.hint("merge"), list(KEY), "left")
     rows = rows.withColumns(hourly_flow_columns())
     return with_surroundings(rows, inputs).select(*MERGED_COLUMNS)
 
@@ -57,7 +61,7 @@ def merged_stage(spark: SparkSession, stage_dir: str, file_format: FileFormat) -
 
 def save_merged(inputs: Inputs, stage: Stage) -> DataFrame:
     """Build and save the panel, and log how many trips it could not place in time."""
-    unreadable = parse_trips(inputs.trips).where(F.isnull("start_time") | F.isnull("end_time"))
+    unreadable = parse_trips(inputs.trips).where(has_unreadable_time())
     panel, n_unreadable = concurrently(
         inputs.spark, [lambda: stage.save(merge_inputs(inputs)), unreadable.count]
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.functions.times import floor_to_hour, parse_minute
+from dockcast.functions.times import minutes_past, parse_hour
 from dockcast.operators.encoding import one_hot
 from dockcast.plans.readings import KEY
 from dockcast.sources import schemas
@@ -26,15 +26,13 @@ def parse_trips(trips: DataFrame) -> DataFrame:
 
     An unreadable time gives nulls. `problem` is null for a sound trip.
     """
-    timed = trips.withColumns(
-        {f"{side}_time": parse_minute(F.col(f"{side}_date")) for side in SIDES}
-    )
-    derived = {}
+    hours = {f"{side}_ts": parse_hour(F.col(f"{side}_date")) for side in SIDES}
+    parts, derived = {}, {}
     for side in SIDES:
-        time = F.col(f"{side}_time")
-        derived[f"{side}_ts"] = floor_to_hour(time)
-        derived[f"{side}_week"] = F.weekday(time)
-        derived[f"{side}_hour"] = F.hour(time)
+        ts = F.col(f"{side}_ts")
+        parts[f"{side}_time"] = ts + minutes_past(F.col(f"{side}_date"))
+        parts[f"{side}_week"] = F.weekday(ts)
+        parts[f"{side}_hour"] = F.hour(ts)
     rider, start, end = F.col("subscription_type"), F.col("start_time"), F.col("end_time")
     derived["is_customer"] = rider.eqNullSafe("Customer").cast("int")
     derived["is_subscriber"] = rider.eqNullSafe("Subscriber").cast("int")
@@ -44,7 +42,12 @@ def parse_trips(trips: DataFrame) -> DataFrame:
         .when(F.isnull("start_station_id") | F.isnull("end_station_id"), "no_station")
         .when(end < start, "ends_before_start")
     )
-    return timed.withColumns(derived)
+    return trips.withColumns(hours).withColumns(parts).withColumns(derived)
+
+
+def has_unreadable_time() -> Column:
+    """Whether a parsed trip lacks its start or its end."""
+    return F.isnull("start_ts") | F.isnull("end_ts")
 
 
 def trip_legs(parsed: DataFrame, only: Column | None = None) -> DataFrame:
