@@ -57,7 +57,9 @@ def history_of(filled: DataFrame, *, observed_only: bool = False) -> DataFrame:
     )
 
 
-def read_history(inputs: Inputs, cutoffs: Sequence[date] | None = None) -> DataFrame:
+def read_history(
+    inputs: Inputs, cutoffs: Sequence[date] | None = None, *, observed_only: bool = False
+) -> DataFrame:
     """The history that some cutoffs look back on, or all of it.
 
     Of the older log only each station's last count is kept, to fill from, so none of it is sorted
@@ -70,7 +72,7 @@ def read_history(inputs: Inputs, cutoffs: Sequence[date] | None = None) -> DataF
         status = dated(status, start, max(cutoffs)).unionByName(last_before)
     days = station_days(status).join(station_register(inputs.stations), "station_id")
     filled = STATION_SERIES.fill_forward(flag_missing(hourly_rows(days)), LABEL)
-    return history_of(filled).where(in_period(F.col("date"), start))
+    return history_of(filled, observed_only=observed_only).where(in_period(F.col("date"), start))
 
 
 def slot_totals(history: DataFrame, cutoffs: Sequence[date] | Column) -> DataFrame:
@@ -151,11 +153,12 @@ def city_profiles(totals: DataFrame) -> DataFrame:
     )
 
 
-def observed_history(spark: SparkSession, input_dir: str, cutoff: date = study.CUTOFF) -> DataFrame:
+def observed_history(
+    spark: SparkSession, input_dir: str, cutoff: date = study.CUTOFF, observed_only: bool = False
+) -> DataFrame:
     """List the history rows behind a cutoff's profiles, to trace a surprising feature to them."""
-    return read_history(Inputs(spark, input_dir), [cutoff]).select(
-        *KEY, "week_num", "hour", "predict", "level", "change"
-    )
+    history = read_history(Inputs(spark, input_dir), [cutoff], observed_only=observed_only)
+    return history.select(*KEY, "week_num", "hour", "predict", "level", "change")
 
 
 def station_slot_profile(

@@ -31,6 +31,10 @@ fold_rows AS (
 )
 """
 
+FOLD_LABELS_SQL = f"""
+WITH {READINGS}, {FOLDS}, {FOLD_ROWS} SELECT station_id, ts, fold, split, actual FROM fold_rows
+"""
+
 FOLD_SPLITS_SQL = f"""
 WITH {READINGS}, {FOLDS}, {FOLD_ROWS}
 SELECT fold, split, station_id, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts,

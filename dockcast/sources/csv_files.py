@@ -43,8 +43,14 @@ def write_options(*, header: bool = True) -> dict:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, *, header: bool = True
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, under a declared schema."""
-    return spark.read.schema(schema).options(**read_options(schema, header=header)).csv(path)
+    """Read a CSV file, or a folder of them with the same line endings, under a declared schema."""
+    options = read_options(schema, header=header)
+    if options["multiLine"] and header:
+        # If Spark has to detect CRLF endings itself, it also rewrites CRLF within quoted text.
+        first_line = spark.read.text(path, lineSep="\n").first()
+        if first_line and first_line.value.endswith("\r"):
+            options["lineSep"] = "\r\n"
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_csv(frame: DataFrame, folder: str, *, header: bool = True) -> None:
