@@ -76,7 +76,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
     result = job(spark, options.input, **arguments)
     if options.result:
-        Stage(spark, options.result, options.format).save(result)
+        table = f"{options.result}/{options.job}.{options.format}"
+        Stage(spark, table, options.format).save(result)
     else:
         result.show(_SHOWN_ROWS)
     return 0
@@ -152,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
     run.add_argument("--cutoff", type=date.fromisoformat, help="for jobs that look back from a day")
     run.add_argument("--output", help="for jobs that save tables or models: folder to keep them in")
-    run.add_argument("--result", help="folder to replace with the result; otherwise it is shown")
+    run.add_argument("--result", help="folder to save the result in; otherwise it is shown")
     run.add_argument("--format", choices=_FORMATS, default="parquet", help="of the result")
     run.set_defaults(command=_run)
 

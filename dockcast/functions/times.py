@@ -44,7 +44,8 @@ def stated_months_since(text: Column, origin: date) -> Column:
 
     This costs a fraction of parsing, so it can thin out rows before they are parsed.
     """
-    year, month = (part.try_cast("smallint") for part in (_year(text), F.substring_index(text, "/", 1)))
+    year = _year(text).try_cast("smallint")
+    month = F.substring_index(text, "/", 1).try_cast("smallint")
     return (year - origin.year) * 12 + month - origin.month
 
 

@@ -66,7 +66,7 @@ class InputLayout:
         """A row's inputs as an array of finite doubles."""
         numbers = F.expr(f"array({', '.join(map(self._as_number, self.inputs))})")
         # A check per column would make the generated code too long for the JVM to compile.
-        return F.transform(numbers, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(self.missing))
+        return F.transform(numbers, self._finite)
 
     def vector(self, values: Column, name: str) -> Column:
         """`values` as an MLlib vector whose metadata marks the categorical entries."""
@@ -79,6 +79,9 @@ class InputLayout:
             attributes["attrs"] = {"nominal": nominal}
         return array_to_vector(values).alias(name, metadata={"ml_attr": attributes})
 
+    def _finite(self, value: Column) -> Column:
+        return F.when(F.abs(value) < math.inf, value).otherwise(self.missing)
+
     def _as_number(self, column: str) -> str:
         if known := self.categories.get(column):
             cases = " ".join(f"WHEN {value:d} THEN {code}D" for code, value in enumerate(known))

@@ -19,6 +19,8 @@ from dockcast.sources import files
 MLLIB_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
 _FEATURES, _LABEL, _PREDICTION = MLLIB_COLUMNS.values()
 
+_MODEL_FILES = ("data", "metadata", "treesMetadata", "inputs.json")
+
 _MAX_ROWS_PER_TASK = 1_000_000
 _ROWS_WORTH_A_TASK = 5_000
 
@@ -54,7 +56,8 @@ def training_set(
     if not n_rows:
         raise ValueError("there are no rows to train on")
     # MLlib also needs a training row for every code, including the one for unseen values.
-    few = [name for name, n in zip(candidates, n_values) if 0 < n <= min(max_categories, n_rows - 1)]
+    limit = min(max_categories, n_rows - 1)
+    few = [name for name, n in zip(candidates, n_values) if 0 < n <= limit]
     known = groups.agg(*(F.sort_array(F.collect_set(name)) for name in few)).first() if few else ()
     layout = InputLayout(task.inputs, missing, dict(zip(few, known)))
 
@@ -80,7 +83,8 @@ class TreeModel(ArrayModel):
         return scored.select(*rows.columns, F.col(_PREDICTION).alias(output))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees, and then the input list and category codes, replacing an earlier model."""
+        """Write the trees, then the input list and category codes, replacing an earlier model."""
+        files.require_replaceable(spark, folder, _MODEL_FILES)
         self.trees.write().overwrite().save(folder)
         files.write_text(spark, f"{folder}/inputs.json", json.dumps(asdict(self.layout), indent=2))
 

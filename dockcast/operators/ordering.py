@@ -53,8 +53,9 @@ def with_running_total(
     ranged = checkpoint(
         frame.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     )
+    range_totals = ranged.groupBy(group, "_range").agg(F.sum(weight)).collect()
     totals, before = Counter(), []
-    for name, range_no, total in sorted(ranged.groupBy(group, "_range").agg(F.sum(weight)).collect()):
+    for name, range_no, total in sorted(range_totals):
         before.append((name, range_no, totals[name]))
         totals[name] += total
     # One row per range, and one more wherever a range straddles two groups.

@@ -251,9 +251,11 @@ def trace(scored: DataFrame, n_rows: int) -> DataFrame:
     error = F.col("prediction") - F.col("actual")
     # One row per fold and split.
     split_rmse = scored.groupBy(*groups).agg(rmse(error).alias("split_rmse"))
-    first = first_per_group(scored, groups, KEY, n_rows, "place")
-    return first.withColumn("place", F.col("place") - 1).join(F.broadcast(split_rmse), groups).select(
-        *groups, "place", *KEY, "actual", "prediction", "split_rmse"
+    return (
+        first_per_group(scored, groups, KEY, n_rows, "place")
+        .withColumn("place", F.col("place") - 1)
+        .join(F.broadcast(split_rmse), groups)
+        .select(*groups, "place", *KEY, "actual", "prediction", "split_rmse")
     )
 
 

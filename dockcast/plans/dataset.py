@@ -14,6 +14,7 @@ from dockcast.functions.times import in_period
 from dockcast.models.base import Task
 from dockcast.operators.folds import Fold, cutoffs_of, span_of
 from dockcast.plans.cutoff_features import (
+    CUTOFF_FEATURES,
     ENCODING_FEATURES,
     FLOW_FEATURES,
     OCCUPANCY_FEATURES,
@@ -51,7 +52,7 @@ BIKE_COUNT = Task(KEY, LABEL, MODEL_INPUTS, categorical=("station_id", "holiday"
 
 _PANEL_COLUMNS = (
     *("ts", "date", "predict", LABEL, OPENING, "installation_date", *LAG_COLUMNS),
-    *(name for group in ("calendar", "station", "weather", "opening") for name in INPUT_GROUPS[group]),
+    *(name for name in MODEL_INPUTS if name not in (*LAG_COLUMNS, *CUTOFF_FEATURES)),
 )
 
 

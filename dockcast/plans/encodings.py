@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def _with_scope_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the sums and counts of each member's station (`sid_*`), `city_*` and of `all_*` rows."""
 
     def scope(name: str, *keys: str) -> DataFrame:
-        sums = (F.sum(part).alias(f"{name}_{part}") for parts in _TARGETS.values() for part in parts)
+        sums = (F.sum(part).alias(f"{name}_{part}") for part in chain(*_TARGETS.values()))
         return totals.groupBy("cutoff", *keys).agg(*sums)
 
     members = members.join(scope("sid", "station_id"), ["cutoff", "station_id"], "left")

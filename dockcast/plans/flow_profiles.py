@@ -145,7 +145,7 @@ def trailing_trips(
     cutoff: date = study.CUTOFF,
     lookback_days: int = study.HALF_YEAR_DAYS,
 ) -> DataFrame:
-    """List the departures and arrivals behind a cutoff's flow profiles, to trace a count to them."""
+    """List the departures and arrivals behind a cutoff's flow profiles, to explain a count."""
     start = cutoff - timedelta(lookback_days)
     known = (F.col("start_ts") >= midnight(start)) & (F.col("end_ts") < midnight(cutoff))
     legs = trip_legs(_parse_candidates(Inputs(spark, input_dir).trips, start, cutoff), only=known)

@@ -1,4 +1,8 @@
-"""Bringing saved tables up to date without rebuilding them. Every update can safely be repeated."""
+"""Bringing saved tables up to date without rebuilding them. Every update can safely be repeated.
+
+The classes take deliveries as they come. The jobs start such a table from the stored logs and take
+it through its first update.
+"""
 
 from __future__ import annotations
 
@@ -14,11 +18,15 @@ from dockcast.plans.flow_profiles import BY_SLOT, flow_profiles
 from dockcast.plans.lags import ALL_LAGS, LAG_COLUMNS, with_lags
 from dockcast.plans.readings import KEY, LABEL, OPENING, SLOT, STATION_SERIES, dated, readings
 from dockcast.plans.trips import SIDES, parse_trips, trip_legs
+from dockcast.sources import files
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.ledger import DELIVERY, MONTH, Ledger, MonthlyTable
 from dockcast.sources.stages import Stage, load_together
 from dockcast.workspace import materialize, scratch_folder
 
+# The jobs apply their update twice, as a scheduler's retry would. The second time changes nothing.
+_ATTEMPTS = 2
+
 _RIDER_COUNTS = tuple(f"{side}_{rider}" for side in SIDES for rider in ("cus", "sub"))
 _HOUR_COUNTS = tuple(f"hour_{name}" for name in _RIDER_COUNTS)
 
@@ -31,6 +39,8 @@ class FlowPanel:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
         counts = ", ".join(f"{name} bigint" for name in _HOUR_COUNTS)
         row = f"station_id bigint, ts timestamp_ntz, {LABEL} double, {counts}"
         self._ledger = Ledger(spark, f"{folder}/ledger", f"{row}, logged boolean")
@@ -39,7 +49,13 @@ class FlowPanel:
         )
 
     def merge(self, status: DataFrame, trips: DataFrame, delivery: int) -> None:
-        """Merge raw readings and trips by station and hour, rewriting only the months they touch."""
+        """Merge raw readings and trips by station and hour, unless this delivery is already in.
+
+        Only the months that they touch are rewritten.
+        """
+        receipt = f"{self.folder}/merged-deliveries/{delivery}"
+        if files.exists(self.spark, receipt):
+            return
         legs = trip_legs(parse_trips(trips)).select(*KEY, *_RIDER_COUNTS).toDF(*KEY, *_HOUR_COUNTS)
         logged = readings(status).select(*KEY, LABEL, F.lit(True).alias("logged"))
         merged = [
@@ -62,6 +78,7 @@ class FlowPanel:
             F.max(F.when(adds_trips, F.col(DELIVERY))).alias("changed_in"),
         )
         self._panel.replace_months(rows.where(F.col("added_in").isNotNull()))
+        files.write_text(self.spark, receipt, "".join(f"{month}\n" for month in months))
 
     def read(self, latest_delivery: int) -> DataFrame:
         """The panel, and whether the latest delivery `inserted`, `updated` or `kept` each row."""
@@ -113,9 +130,8 @@ class LagTable:
         overlap = saved.where(F.col("date") >= first_day).select(*KEY)
         new = materialize(rows.join(overlap, list(KEY), "left_anti"), "new-readings")
         starts = new.groupBy("station_id").agg(F.min("ts").alias("first_new"))
-        tails = first_per_group(
-            saved.select(*self._SOURCE_COLUMNS), ["station_id"], [F.desc("ts")], max(ALL_LAGS), "age"
-        )
+        narrow = saved.select(*self._SOURCE_COLUMNS)
+        tails = first_per_group(narrow, ["station_id"], [F.desc("ts")], max(ALL_LAGS), "age")
         tails = materialize(tails.join(starts, "station_id"), "saved-tails")
         if late := tails.where(F.col("ts") > F.col("first_new")).first():
             raise ValueError(
@@ -206,7 +222,8 @@ def panel_flow_upsert(
     panel = FlowPanel(spark, output_dir or scratch_folder(spark, "flow-panel"))
     ended = F.coalesce(parse_hour(F.col("end_date")) < midnight(boundary), F.lit(False))
     panel.merge(dated(inputs.status, end=boundary), inputs.trips.where(ended), delivery=1)
-    panel.merge(dated(inputs.status, start=boundary), inputs.trips.where(~ended), delivery=2)
+    for _ in range(_ATTEMPTS):
+        panel.merge(dated(inputs.status, start=boundary), inputs.trips.where(~ended), delivery=2)
     return panel.read(latest_delivery=2)
 
 
@@ -220,7 +237,8 @@ def feature_month_append(
     status = Inputs(spark, input_dir).status
     table = LagTable(spark, output_dir or scratch_folder(spark, "lag-table"))
     table.append(dated(status, end=boundary))
-    table.append(dated(status, start=boundary))
+    for _ in range(_ATTEMPTS):
+        table.append(dated(status, start=boundary))
     appended = table.read().where(F.col("date") >= boundary)
     return appended.select(*KEY, "predict", LABEL, OPENING, *LAG_COLUMNS)
 
@@ -236,4 +254,6 @@ def flow_profile_roll_forward(
     trips = Inputs(spark, input_dir).trips
     profile = RollingFlowProfile(spark, output_dir or scratch_folder(spark, "flow-profile"))
     profile.start(trips, cutoff)
-    return profile.roll_forward(trips, cutoff, next_cutoff)
+    for _ in range(_ATTEMPTS):
+        changes = profile.roll_forward(trips, cutoff, next_cutoff)
+    return changes

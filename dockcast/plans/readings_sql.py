@@ -1,4 +1,4 @@
-"""DuckDB SQL for the distinct readings, as `WITH` clauses that the other `_sql` modules build on."""
+"""DuckDB SQL for the distinct readings, as `WITH` clauses that other `_sql` modules build on."""
 
 
 def without_nan(*columns: str) -> str:

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from dockcast.sources import files
+
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -55,4 +57,5 @@ def read_csv(
 
 def write_csv(frame: DataFrame, folder: str, *, header: bool = True) -> None:
     """Write one file per partition, named in partition order, replacing an earlier export."""
+    files.require_replaceable(frame.sparkSession, folder)
     frame.write.mode("overwrite").options(**write_options(header=header)).csv(folder)

@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_TABLE_FILES = ("part-", "_")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +34,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def require_replaceable(
+    spark: SparkSession, folder: str, own_prefixes: tuple[str, ...] = _TABLE_FILES
+) -> None:
+    """Refuse to write over a path that holds anything but an earlier output of the same kind."""
+    for name in names_in(spark, folder):
+        if not name.lstrip(".").startswith(own_prefixes):
+            raise FileExistsError(f"{folder} is not replaced, because it holds {name}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file."""
     system, location = _locate(spark, path)

@@ -53,13 +53,13 @@ class Stage:
         mine, theirs = (files.modified_at(self.spark, stage._marker) for stage in (self, other))
         return mine > theirs
 
-    def save(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, frame: DataFrame) -> DataFrame:
         """Replace the table with `frame` and return it as read back."""
+        files.require_replaceable(self.spark, self.folder)
         if files.exists(self.spark, self._marker):
             # Replacing a folder is not atomic on object stores, so the marker is voided first.
             files.write_text(self.spark, self._marker, "")
-        writer = frame.write.mode("overwrite").format(self.file_format).partitionBy(*partition_by)
-        writer.option("partitionOverwriteMode", "static")
+        writer = frame.write.mode("overwrite").format(self.file_format)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         if self.file_format == "csv":
             writer.options(**csv_files.write_options(), maxRecordsPerFile=_ROWS_PER_CSV_FILE)
@@ -78,11 +78,11 @@ class Stage:
         reader = self.spark.read.format(self.file_format).schema(schema)
         if self.file_format == "csv":
             reader.options(**csv_files.read_options(schema, keep_empty_text=True))
-        return reader.load(self.folder).select(*schema.names)
+        return reader.load(self.folder)
 
 
 def load_together(stages: Sequence[Stage]) -> DataFrame:
-    """Read finished, unpartitioned Parquet stages of one schema in a single scan."""
+    """Read finished Parquet stages of one schema in a single scan."""
     first = stages[0]
     reader = first.spark.read.schema(first.load().schema)
     return reader.parquet(*(stage.folder for stage in stages))

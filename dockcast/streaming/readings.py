@@ -138,7 +138,9 @@ class DayAheadForecast(StreamJob):
         super().__init__(spark, folder)
         self._model = model
         self._cutoff = cutoff
-        self._issued = Ledger(spark, f"{folder}/issued", f"station_id bigint, date date, {OPENING} double")
+        self._issued = Ledger(
+            spark, f"{folder}/issued", f"station_id bigint, date date, {OPENING} double"
+        )
         self._forecasts = Ledger(
             spark, f"{folder}/forecasts", f"{_KEY_COLUMNS}, opening double, prediction double"
         )

@@ -115,13 +115,14 @@ def _trips(draw: random.Random) -> list[tuple]:
     rows = []
     for trip_id in range(0, 9000, 3):
         start = draw.choice(_logged_days()) + timedelta(minutes=draw.choice([0, 150, 485, 1439]))
-        times = [trip_time(start), (start + timedelta(minutes=draw.choice(minutes)))]
-        times[1] = times[1].strftime("%m/%d/%Y %H:%M")
+        end = start + timedelta(minutes=draw.choice(minutes))
+        times = [trip_time(start), end.strftime("%m/%d/%Y %H:%M")]
         if draw.random() < 0.06:
             times[draw.randrange(2)] = draw.choice(UNREADABLE_TIMES)
         origin, destination = draw.choices(stations, k=2)
         rows.append((trip_id, times[0], origin, times[1], destination, draw.choice(riders)))
-    rows += draw.choices(rows, k=40) + [(1, "6/2/2015 8:00", 1, "6/2/2015 8:30", 2, "Customer")] * 300
+    rows += draw.choices(rows, k=40)
+    rows += [(1, "6/2/2015 8:00", 1, "6/2/2015 8:30", 2, "Customer")] * 300
     draw.shuffle(rows)
     return rows
 

@@ -128,6 +128,14 @@ def test_results_of_other_settings_are_not_reused(spark, results_dir, scores):
         Backtest(spark, results_dir, study.FOLD_PLAN.folds(), [changed]).pending()
 
 
+def test_folds_older_than_their_source_table_are_pending(spark, results_dir, scores, tmp_path):
+    source, folds = Stage(spark, f"{tmp_path}/features"), study.FOLD_PLAN.folds()
+    backtest = Backtest(spark, results_dir, folds, [QUICK_BOOSTING], source=source)
+    assert backtest.pending() == []
+    source.save(spark.range(1))
+    assert len(backtest.pending()) == len(folds)
+
+
 def test_later_jobs_can_select_a_folds_splits_from_the_saved_rows(spark, awkward_dir, tmp_path):
     rolling_fold_splits(spark, awkward_dir, str(tmp_path))
     rows = split_rows(Stage(spark, f"{tmp_path}/fold_rows").load(), study.LAST_FOLD, *SPLITS)

@@ -23,9 +23,10 @@ def test_the_help_describes_every_job(capsys):
 
 
 def test_a_job_takes_a_cutoff_and_saves_its_result(spark, tiny_dir, tmp_path):
-    folders = f"--input {tiny_dir} --result {tmp_path}/result"
+    folders = f"--input {tiny_dir} --result {tmp_path}"
     assert dockcast(f"run observed_history {folders} --cutoff 2014-01-01") == 0
-    assert {row.ts.year for row in Stage(spark, f"{tmp_path}/result").load().collect()} == {2013}
+    saved = Stage(spark, f"{tmp_path}/observed_history.parquet").load()
+    assert {row.ts.year for row in saved.collect()} == {2013}
 
 
 def test_an_option_that_a_job_lacks_is_refused(spark, tiny_dir):

@@ -36,7 +36,9 @@ def test_a_delivery_corrects_old_hours_once_however_often_it_is_merged(spark, tm
     panel.merge(status_of(spark, [may, june]), trips_of(spark, [ahead_of_its_reading]), 1)
     untouched = data_files(tmp_path, "panel/*=2015-05-01")
 
-    for _ in range(2):
+    for receipt_lost in (False, False, True):
+        if receipt_lost:
+            (tmp_path / "merged-deliveries" / "2").unlink()
         panel.merge(status_of(spark, [june, july]), trips_of(spark, [late, late]), 2)
         assert tuples(panel.read(2).orderBy("ts").drop("station_id", "ts")) == [
             (5.0, 0, 0, 0, 0, "kept"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast.plans.ingest import ingest_csv
+from dockcast.sources.csv_files import write_csv
 from dockcast.sources.inputs import Inputs, read_input
 from dockcast.sources.ledger import Ledger, MonthlyTable
 from dockcast.sources.schemas import INPUT_TABLES
@@ -90,6 +91,15 @@ def test_a_failed_save_leaves_a_stage_unfinished(spark, tmp_path):
         stage.load()
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Stage(spark, str(tmp_path)).save(spark.range(1))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), f"{tmp_path}/notes.txt")
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_ledger_counts_a_repeated_delivery_once(spark, tmp_path):
     def delivery(*rows):
         return small_table(spark, rows, "key int, month_start date")
