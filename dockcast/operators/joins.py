@@ -31,27 +31,35 @@ def lookup_join(
     on: Sequence[str],
     *,
     match_nulls: bool = False,
+    key_source: DataFrame | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join a table that is usually small, without ever gathering a hot key in one task.
 
     The table is measured first, so it should be cheap to read twice. If it fits it is broadcast
-    and `frame` is not shuffled. Otherwise both are shuffled, with the hot keys spread out.
+    and `frame` is not shuffled. Otherwise this is a `salted_join`.
     """
     if measured_bytes(table) <= max_broadcast_bytes:
         return _left_join(frame, F.broadcast(table), on, match_nulls)
-    return salted_join(frame, table, on, match_nulls=match_nulls)
+    return salted_join(frame, table, on, match_nulls=match_nulls, key_source=key_source)
 
 
 def salted_join(
-    frame: DataFrame, table: DataFrame, on: Sequence[str], *, match_nulls: bool = False
+    frame: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    *,
+    match_nulls: bool = False,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join by shuffle, splitting each hot key of `frame` over many tasks.
 
-    Only the table rows of hot keys are copied. The keys must have the same types on both sides.
+    Hot keys are found by a pass over `frame`, or over a `key_source` that has the same keys and is
+    cheaper to read. Only their table rows are copied. Keys must have the same types everywhere.
     """
     key_hash = F.xxhash64(*on)
-    hot = frame.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    keys = (frame if key_source is None else key_source).select(key_hash.alias("key"))
+    hot = keys.freqItems(["key"], _HOT_SHARE).first()[0]
     salts = F.when(key_hash.isin(hot), _SALTS).otherwise(1).cast("bigint")
     # The salt comes from the row's content, so a retried task sends each row to the same place.
     spread = frame.withColumn(_SALT, F.pmod(F.xxhash64(*frame.columns), salts))

@@ -23,7 +23,7 @@ from dockcast.plans.readings import (
     logged_hours,
     station_days,
 )
-from dockcast.plans.stations import station_register
+from dockcast.plans.stations import with_station
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.stages import FileFormat, Stage
 from dockcast.workspace import scratch_folder
@@ -215,7 +215,7 @@ def calendar_features(spark: SparkSession, input_dir: str) -> DataFrame:
 def day_open_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Relate each count to the day's opening count, and that to the station's size and age."""
     inputs = Inputs(spark, input_dir)
-    days = station_days(inputs.status).join(station_register(inputs.stations), "station_id", "left")
+    days = with_station(station_days(inputs.status), inputs)
     fluctuation = (F.col(LABEL) - F.col(OPENING)).alias("fluctuation")
     return hourly_rows(days.withColumns(station_features())).select(
         *KEY, OPENING, "ratio_at0", fluctuation, "from_installation_date"

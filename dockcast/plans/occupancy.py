@@ -33,7 +33,7 @@ from dockcast.plans.readings import (
     readings,
     station_days,
 )
-from dockcast.plans.stations import station_register
+from dockcast.plans.stations import with_station
 from dockcast.sources.inputs import Inputs
 
 LOOKBACK_DAYS = study.QUARTER_DAYS
@@ -70,7 +70,7 @@ def read_history(
         start = min(cutoffs) - timedelta(LOOKBACK_DAYS)
         last_before = latest_counts(dated(status, end=start))
         status = dated(status, start, max(cutoffs)).unionByName(last_before)
-    days = station_days(status).join(station_register(inputs.stations), "station_id")
+    days = with_station(station_days(status), inputs)
     filled = STATION_SERIES.fill_forward(flag_missing(hourly_rows(days)), LABEL)
     return history_of(filled, observed_only=observed_only).where(in_period(F.col("date"), start))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.joins import lookup_join
 from dockcast.plans.readings import KEY, LABEL, readings
-from dockcast.plans.stations import station_register, with_nearest_rail
+from dockcast.plans.stations import station_register, with_nearest_rail, with_station
 from dockcast.plans.trips import has_unreadable_time, hourly_flow_columns, hourly_flows, parse_trips
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.schemas import WEATHER_MEASURES
@@ -39,7 +39,7 @@ def with_surroundings(rows: DataFrame, inputs: Inputs) -> DataFrame:
     stations = with_nearest_rail(station_register(inputs.stations), inputs.rail_stations)
     rainy = F.coalesce(F.col("precipitation") > 0, F.lit(False))
     weather = inputs.weather.withColumn("rainy_day", rainy)
-    return lookup_join(rows.join(stations, "station_id", "left"), weather, ["date"])
+    return lookup_join(with_station(rows, inputs, stations), weather, ["date"])
 
 
 def merge_inputs(inputs: Inputs) -> DataFrame:

@@ -16,7 +16,7 @@ from dockcast.operators.joins import lookup_join
 from dockcast.operators.statistics import missing_counts, quantile_edges, standardize
 from dockcast.plans.features import station_features, temperature_difference
 from dockcast.plans.readings import KEY, dated, hourly_rows, logged_hours, station_days
-from dockcast.plans.stations import station_register
+from dockcast.plans.stations import with_station
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.schemas import WEATHER_MEASURES
 from dockcast.sources.stages import Stage
@@ -40,8 +40,7 @@ BINNED_COLUMNS = ("lat", "long", "from_installation_date", "ratio_at0", *WEATHER
 
 def section_days(inputs: Inputs, period: tuple[date, date]) -> DataFrame:
     """The section as packed station-days, with their numeric station and weather features."""
-    register = station_register(inputs.stations).drop("city")
-    days = station_days(dated(inputs.status, *period)).join(register, "station_id")
+    days = with_station(station_days(dated(inputs.status, *period)), inputs)
     installed = days.where(F.col("date") >= F.col("installation_date"))
     return lookup_join(installed, inputs.weather.drop("events"), ["date"]).withColumns(
         {**station_features(), "temperature_difference": temperature_difference()}

@@ -22,6 +22,12 @@ def station_register(stations: DataFrame) -> DataFrame:
     return stations.withColumn("installation_date", parse_date(F.col("installation_date")))
 
 
+def with_station(rows: DataFrame, inputs: Inputs, register: DataFrame | None = None) -> DataFrame:
+    """Add the station register's columns to rows of the status log; nulls if unregistered."""
+    register = station_register(inputs.stations) if register is None else register
+    return lookup_join(rows, register, ["station_id"], key_source=inputs.status)
+
+
 def with_nearest_rail(stations: DataFrame, rail_stations: DataFrame) -> DataFrame:
     """Add `station_distance` and the columns of the nearest railway stop, or nulls without one."""
     nearest = nearest_site(
