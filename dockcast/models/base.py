@@ -84,8 +84,8 @@ class InputLayout:
 
     def _as_number(self, column: str) -> str:
         if known := self.categories.get(column):
-            cases = " ".join(f"WHEN {value:d} THEN {code}D" for code, value in enumerate(known))
-            return f"CASE `{column}` {cases} ELSE {len(known)}D END"
+            place = f"array_position(array({', '.join(map(str, known))}), `{column}`)"
+            return f"double(pmod(coalesce({place}, 0) - 1, {len(known) + 1}))"
         return f"double(`{column}`)"
 
 

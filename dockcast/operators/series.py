@@ -33,6 +33,19 @@ class Series:
         """What windows partition by. With the month first, saved results can be pruned by time."""
         return [self.month, self.key]
 
+    def gather(self, frame: DataFrame) -> DataFrame:
+        """Bring each series' month into one partition, so that later windows shuffle nothing.
+
+        This pays most while rows are still packed. Spark would take those for little work and
+        merge their partitions, so their number is fixed unless it exceeds that of the cores.
+        """
+        spark = frame.sparkSession
+        initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        n_partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+        if n_partitions <= spark.sparkContext.defaultParallelism:
+            return frame.repartition(n_partitions, *self.block)
+        return frame.repartition(*self.block)
+
     def within_month(self) -> WindowSpec:
         """A month of a series in time order. Windows over its days can share the same sort."""
         return Window.partitionBy(*self.block).orderBy(self.day, self.time)

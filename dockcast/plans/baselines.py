@@ -36,8 +36,8 @@ from dockcast.plans.readings import (
     OPENING,
     SLOT,
     dated,
-    hourly_rows,
     is_labelled,
+    series_rows,
     station_days,
 )
 from dockcast.plans.splits import actual, in_all_folds, usable_rows
@@ -86,29 +86,51 @@ class ProfileBacktest:
 
     def __init__(self, status: DataFrame, folds: Sequence[Fold]):
         self.folds = folds
-        # Days are gathered by month while still packed, so their hours add up without a shuffle.
-        days = station_days(dated(status, *span_of(folds))).repartition("station_id", "month_start")
-        self._labelled = hourly_rows(days).where(is_labelled())
-        self._monthly = self._labelled.groupBy(*SLOT, "month_start").agg(
-            F.count("*").alias("n_rows"),
-            F.sum(LABEL).alias("level_sum"),
-            F.sum(F.col(LABEL) - F.col(OPENING)).alias("change_sum"),
+        days = station_days(dated(status, *span_of(folds)))
+        self._labelled = series_rows(days).where(is_labelled())
+
+    def _train_totals(self, *keys: str) -> DataFrame:
+        """The count and sums of the train rows per `fold` and keys.
+
+        Rows are summed by month, and the sums gathered by key, before each is repeated for the
+        folds that train on its month.
+        """
+        totals = {
+            "n_rows": F.count("*"),
+            "level_sum": F.sum(LABEL),
+            "change_sum": F.sum(F.col(LABEL) - F.col(OPENING)),
+        }
+        by_month = self._labelled.groupBy(*keys, "month_start")
+        monthly = by_month.agg(*(total.alias(name) for name, total in totals.items()))
+        gathered = monthly.repartition(*keys) if keys else monthly
+        by_fold = assign_folds(gathered, self.folds, [TRAIN]).groupBy("fold", *keys)
+        return by_fold.agg(*(F.sum(name).alias(name) for name in totals))
+
+    def fold_totals(self) -> DataFrame:
+        """Per `fold` that has train rows: `n_train` and their `train_mean`."""
+        return self._train_totals().select(
+            "fold", F.col("n_rows").alias("n_train"), mean_level().alias("train_mean")
         )
 
-    def train_totals(self, *keys: str) -> DataFrame:
-        """The count and sums of the train rows per `fold` and some of the slot's keys."""
-        sums = [F.sum(name).alias(name) for name in ("n_rows", "level_sum", "change_sum")]
-        monthly = self._monthly.groupBy(*keys, "month_start").agg(*sums)
-        totals = assign_folds(monthly, self.folds, [TRAIN]).groupBy("fold", *keys).agg(*sums)
-        return totals.withColumn("n_changes", F.col("n_rows"))
-
     def scored(self, *splits: str) -> DataFrame:
-        """The labelled rows of some splits, with their slot's totals, `prediction` and `error`."""
-        # The totals grow with the stations, faster than Spark would guess from the log's file size.
+        """The labelled rows of some splits, with their `slot_mean`, `prediction` and `error`.
+
+        A slot's means for all folds travel in one map, so a row is joined once, not once per fold.
+        """
+        means = F.struct(
+            mean_level().alias("level"), F.try_divide("change_sum", "n_rows").alias("change")
+        )
+        by_fold = F.map_from_entries(F.collect_list(F.struct("fold", means)))
+        slots = self._train_totals(*SLOT).groupBy(*SLOT).agg(by_fold.alias("by_fold"))
+        first_month = min(fold.period(split)[0] for fold in self.folds for split in splits)
+        # Slots grow with the stations, faster than Spark would guess from the log's file size.
         return (
-            assign_folds(self._labelled, self.folds, splits)
-            .join(self.train_totals(*SLOT).hint("merge"), ["fold", *SLOT], "left")
-            .withColumn("prediction", opening_plus(mean_change()))
+            self._labelled.where(F.col("month_start") >= first_month)
+            .join(slots.hint("merge"), list(SLOT), "left")
+            .transform(assign_folds, self.folds, splits)
+            .withColumn("means", F.try_element_at("by_fold", F.col("fold")))
+            .withColumn("slot_mean", F.col("means.level"))
+            .withColumn("prediction", opening_plus(F.col("means.change")))
             .withColumn("error", F.col("prediction") - F.col(LABEL))
         )
 
@@ -162,15 +184,13 @@ def train_window_comparison(
     backtest = ProfileBacktest(Inputs(spark, input_dir).status, folds)
     errors = backtest.scored(VALID, HOLDOUT).groupBy("fold").agg(*split_errors())
     return (
-        calendar.join(backtest.train_totals(), "fold", "left")
+        calendar.join(backtest.fold_totals(), "fold", "left")
         .join(errors, "fold", "left")
-        .fillna(0, ["n_rows", "n_valid", "n_holdout"])
+        .fillna(0, ["n_train", "n_valid", "n_holdout"])
         .select(
             "scheme",
             F.col("scheme_fold").alias("fold"),
-            "train_start",
-            F.col("n_rows").alias("n_train"),
-            *("n_valid", "n_holdout", "valid_rmse", "holdout_rmse"),
+            *("train_start", "n_train", "n_valid", "n_holdout", "valid_rmse", "holdout_rmse"),
         )
     )
 
@@ -185,11 +205,10 @@ def backtest_leaderboard(
     """
     backtest = ProfileBacktest(Inputs(spark, input_dir).status, plan.folds())
     # One row per fold.
-    fold_means = backtest.train_totals().select("fold", mean_level().alias("train_mean"))
-    rows = backtest.scored(HOLDOUT).join(F.broadcast(fold_means), "fold")
+    rows = backtest.scored(HOLDOUT).join(F.broadcast(backtest.fold_totals()), "fold")
     models = {
         "train_mean": F.col("train_mean"),
-        "slot_mean": F.coalesce(mean_level(), "train_mean"),
+        "slot_mean": F.coalesce("slot_mean", "train_mean"),
         "opening": F.col(OPENING),
         "opening_plus_change": F.col("prediction"),
     }

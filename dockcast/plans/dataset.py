@@ -23,10 +23,10 @@ from dockcast.plans.cutoff_features import (
 )
 from dockcast.plans.encodings import per_cutoff
 from dockcast.plans.features import with_day_features
-from dockcast.plans.lags import LAG_COLUMNS, lag_name, with_lags
+from dockcast.plans.lags import LAG_COLUMNS, lag_name, lagged_readings
 from dockcast.plans.occupancy import LOOKBACK_DAYS, history_of, slot_totals, with_city
 from dockcast.plans.panel import with_surroundings
-from dockcast.plans.readings import KEY, LABEL, OPENING, SLOT, readings
+from dockcast.plans.readings import KEY, LABEL, OPENING, SLOT
 from dockcast.plans.splits import SPLITS, split_rows
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.schemas import WEATHER_MEASURES
@@ -118,10 +118,11 @@ def read_dataset(inputs: Inputs, folds: Sequence[Fold], splits: Sequence[str] =
     """
     cutoffs = cutoffs_of(folds, splits)
     start, end = span_of(folds)
-    needed = in_period(F.col("date"), min(start, _history_period(cutoffs)[0]), end)
+    first_month = min(start, _history_period(cutoffs)[0]).replace(day=1)
+    needed = in_period(F.col("month_start"), first_month, end)
 
     def save_panel_and_totals() -> tuple[DataFrame, DataFrame]:
-        rows = with_surroundings(with_lags(readings(inputs.status)).where(needed), inputs)
+        rows = with_surroundings(lagged_readings(inputs.status).where(needed), inputs)
         panel = materialize(with_day_features(rows, inputs.status).select(*_PANEL_COLUMNS), "panel")
         return panel, _saved_totals(panel, inputs.stations, cutoffs)
 

@@ -62,7 +62,8 @@ def feature_columns(without: Collection[str] = ()) -> list[str]:
 def month_index(all_rows: DataFrame) -> Column:
     """A row's `year` and `month`, numbered from 0 among the months that occur in `all_rows`."""
     month_no = F.col("year") * 12 + F.col("month")
-    present = all_rows.select("year", "month").distinct().agg(F.sort_array(F.collect_set(month_no)))
+    months = all_rows.select("year", "month").distinct()
+    present = months.agg(F.sort_array(F.collect_list(month_no)))
     return (F.array_position(present.scalar(), month_no) - 1).cast("int")
 
 
@@ -107,7 +108,7 @@ def derive_features(merged: DataFrame, without: Collection[str] = ()) -> DataFra
     derived = feature_columns(without)
     rows = (
         merged.withColumn("month_start", month_start(F.col("date")))
-        .repartition(*STATION_SERIES.block)
+        .transform(STATION_SERIES.gather)
         .withColumn(OPENING, STATION_SERIES.first_of_day(LABEL))
         .withColumn("fluctuation", F.col(LABEL) - F.col(OPENING))
         .transform(with_day_features, merged)

@@ -16,7 +16,17 @@ from dockcast.functions.times import midnight, month_start, parse_hour
 from dockcast.operators.ordering import first_per_group
 from dockcast.plans.flow_profiles import BY_SLOT, flow_profiles
 from dockcast.plans.lags import ALL_LAGS, LAG_COLUMNS, with_lags
-from dockcast.plans.readings import KEY, LABEL, OPENING, SLOT, STATION_SERIES, dated, readings
+from dockcast.plans.readings import (
+    KEY,
+    LABEL,
+    OPENING,
+    SLOT,
+    STATION_SERIES,
+    dated,
+    readings,
+    series_rows,
+    station_days,
+)
 from dockcast.plans.trips import SIDES, parse_trips, trip_legs
 from dockcast.sources import files
 from dockcast.sources.inputs import Inputs
@@ -113,22 +123,27 @@ class LagTable:
         A reading older than its station's last saved one would change saved rows, and is refused.
         """
         parts = self._finished_parts()
-        rows = readings(status).select(*self._SOURCE_COLUMNS, F.lit(True).alias("is_new"))
+        rows = series_rows(station_days(status))
+        rows = rows.select(*self._SOURCE_COLUMNS, F.lit(True).alias("is_new"))
         if parts:
-            rows = self._new_rows_in_context(rows, load_together(parts))
-            if rows.isEmpty():
+            saved = load_together(parts)
+            new = self._unsaved(rows, saved)
+            if new.isEmpty():
                 return
+            rows = new.unionByName(self._context(new, saved))
         rows = with_lags(rows).withColumn(OPENING, STATION_SERIES.first_of_day(OPENING))
         self._part(len(parts)).save(rows.where("is_new").drop("is_new"))
 
-    def _new_rows_in_context(self, rows: DataFrame, saved: DataFrame) -> DataFrame:
-        """The unsaved rows, after as many saved rows of their stations as the longest lag reaches.
+    def _unsaved(self, rows: DataFrame, saved: DataFrame) -> DataFrame:
+        first_day = rows.agg(F.min("date")).first()[0]
+        overlap = saved.where(F.col("date") >= first_day).select(*KEY)
+        return materialize(rows.join(overlap, list(KEY), "left_anti"), "new-readings")
+
+    def _context(self, new: DataFrame, saved: DataFrame) -> DataFrame:
+        """The last saved rows of each station with new ones, as many as the longest lag reaches.
 
         Saved counts are already filled, so these rows also carry the last known count.
         """
-        first_day = rows.agg(F.min("date")).first()[0]
-        overlap = saved.where(F.col("date") >= first_day).select(*KEY)
-        new = materialize(rows.join(overlap, list(KEY), "left_anti"), "new-readings")
         starts = new.groupBy("station_id").agg(F.min("ts").alias("first_new"))
         narrow = saved.select(*self._SOURCE_COLUMNS)
         tails = first_per_group(narrow, ["station_id"], [F.desc("ts")], max(ALL_LAGS), "age")
@@ -138,8 +153,7 @@ class LagTable:
                 f"station {late.station_id} has a new reading at {late.first_new}, before saved "
                 "ones; rebuild the table to include it"
             )
-        context = tails.select(*self._SOURCE_COLUMNS, F.lit(False).alias("is_new"))
-        return new.unionByName(context)
+        return tails.select(*self._SOURCE_COLUMNS, F.lit(False).alias("is_new"))
 
     def _part(self, number: int) -> Stage:
         return Stage(self.spark, f"{self.folder}/part-{number:05d}")

@@ -18,8 +18,7 @@ from dockcast.plans.readings import (
     OPENING,
     STATION_SERIES,
     flag_missing,
-    hourly_rows,
-    readings,
+    series_rows,
     station_days,
     with_absent_days,
 )
@@ -46,6 +45,11 @@ def with_lags(
     return STATION_SERIES.fill_and_lag(flag_missing(rows), LABEL, columns, back_fill=back_fill)
 
 
+def lagged_readings(status: DataFrame, lags: Sequence[int] = ALL_LAGS) -> DataFrame:
+    """The distinct readings of a raw log, flagged, filled and with back-filled lags."""
+    return with_lags(series_rows(station_days(status)), lags)
+
+
 def with_blurred_lags(
     rows: DataFrame, period: tuple[date, date], probability: float = 0.2, seed: int = 0
 ) -> DataFrame:
@@ -68,7 +72,7 @@ def label_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
 
     `source_ts` is the hour that a value comes from, which shows how stale it is.
     """
-    rows = flag_missing(readings(Inputs(spark, input_dir).status))
+    rows = flag_missing(series_rows(station_days(Inputs(spark, input_dir).status)))
     rows = rows.withColumn("source_ts", F.when(F.col(LABEL).isNotNull(), F.col("ts")))
     filled = STATION_SERIES.fill_forward(rows, LABEL, "source_ts")
     return filled.select(*KEY, "predict", LABEL, "source_ts")
@@ -79,7 +83,7 @@ def row_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
     An absent hour shifts these lags; `dense_panel_repair` counts true hours instead.
     """
-    return with_lags(readings(Inputs(spark, input_dir).status)).select(*KEY, *LAG_COLUMNS)
+    return lagged_readings(Inputs(spark, input_dir).status).select(*KEY, *LAG_COLUMNS)
 
 
 def dense_panel_repair(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -91,7 +95,7 @@ def dense_panel_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     logged = station_days(status).select("station_id", "date", "counts", "hour_flags")
     days = with_absent_days(logged, status)
     rows = (
-        hourly_rows(days.withColumn("month_start", month_start(F.col("date"))), keep_absent=True)
+        series_rows(days.withColumn("month_start", month_start(F.col("date"))), keep_absent=True)
         .where(F.col("ts").between(F.col("first_ts"), F.col("last_ts")))
         .withColumns(
             {"inserted": F.isnull("predict"), "predict": F.coalesce("predict", F.lit(MISSING))}
@@ -112,7 +116,7 @@ def lag_noise(
     Each row shows the `clean_k` lag, whether it was replaced, and the resulting `lag_k`.
     """
     lags = study.SHORT_LAGS
-    rows = with_lags(readings(Inputs(spark, input_dir).status), lags)
+    rows = lagged_readings(Inputs(spark, input_dir).status, lags)
     rows = rows.withColumns({f"clean_{lag}": F.col(lag_name(lag)) for lag in lags})
     return with_blurred_lags(rows, period, probability, seed).select(
         *KEY,

@@ -28,9 +28,9 @@ from dockcast.plans.readings import (
     STATION_SERIES,
     dated,
     flag_missing,
-    hourly_rows,
     latest_counts,
     readings,
+    series_rows,
     station_days,
 )
 from dockcast.plans.stations import with_station
@@ -71,7 +71,7 @@ def read_history(
         last_before = latest_counts(dated(status, end=start))
         status = dated(status, start, max(cutoffs)).unionByName(last_before)
     days = with_station(station_days(status), inputs)
-    filled = STATION_SERIES.fill_forward(flag_missing(hourly_rows(days)), LABEL)
+    filled = STATION_SERIES.fill_forward(flag_missing(series_rows(days)), LABEL)
     return history_of(filled, observed_only=observed_only).where(in_period(F.col("date"), start))
 
 

@@ -58,9 +58,9 @@ def station_days(status: DataFrame) -> DataFrame:
         status.where(F.col("station_id").isNotNull())
         .groupBy("station_id", "year", "month", "day")
         .agg(
-            F.max(status_date()).alias("date"),
             F.expr(f"array({counts})").alias("counts"),
             F.expr("bit_or(shiftleft(1L, 2 * hour + predict))").alias("hour_flags"),
+            F.max(status_date()).alias("date"),
         )
         .withColumns(
             {
@@ -100,6 +100,11 @@ def readings(status: DataFrame) -> DataFrame:
     return hourly_rows(station_days(status))
 
 
+def series_rows(days: DataFrame, *, keep_absent: bool = False) -> DataFrame:
+    """`hourly_rows` that are ready for fills and lags. Only the packed days are shuffled."""
+    return hourly_rows(STATION_SERIES.gather(days), keep_absent=keep_absent)
+
+
 def latest_counts(status: DataFrame) -> DataFrame:
     """Each station's latest raw row that has a count: all that a forward fill needs of the past."""
     recency = F.expr("((year * 12L + month) * 31 + day) * 24 + hour")

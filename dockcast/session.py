@@ -10,7 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A reading compresses to about one byte, so a megabyte is too much work for a single task.
+    # A reading compresses to about one byte, so Spark's default sizes make tasks far too long.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM only interprets longer methods, which whole-stage code for wide rows can reach.

@@ -22,7 +22,8 @@ from dockcast.plans.readings import (
     STATION_SERIES,
     dated,
     flag_missing,
-    readings,
+    series_rows,
+    station_days,
     status_date,
 )
 from dockcast.sources import schemas
@@ -63,7 +64,7 @@ class GapFill(StreamJob):
         revised = carried.where(F.col("carried")[DELIVERY] == number).select(MONTH).distinct()
         months = {*touched, *(month for (month,) in revised.collect())}
         rows = (
-            flag_missing(readings(self._arrived.read(months)))
+            flag_missing(series_rows(station_days(self._arrived.read(months))))
             .withColumn(LABEL, STATION_SERIES.known_in_month(LABEL))
             .transform(STATION_SERIES.join_monthly, carried)
             .withColumn(LABEL, F.coalesce(LABEL, "carried.count"))
