@@ -28,7 +28,6 @@ from dockcast.operators.folds import (
     cutoffs_of,
     span_of,
 )
-from dockcast.operators.ordering import first_per_group
 from dockcast.plans.occupancy import mean_change, mean_level, read_slot_totals
 from dockcast.plans.readings import (
     KEY,
@@ -40,6 +39,7 @@ from dockcast.plans.readings import (
     series_rows,
     station_days,
 )
+from dockcast.plans.scoring import error, split_errors, trace
 from dockcast.plans.splits import actual, in_all_folds, usable_rows
 from dockcast.sources.inputs import Inputs
 from dockcast.workspace import small_table
@@ -113,7 +113,7 @@ class ProfileBacktest:
         )
 
     def scored(self, *splits: str) -> DataFrame:
-        """The labelled rows of some splits, with their `slot_mean`, `prediction` and `error`.
+        """The labelled rows of some splits, with `actual`, `prediction` and their `slot_mean`.
 
         A slot's means for all folds travel in one map, so a row is joined once, not once per fold.
         """
@@ -131,22 +131,10 @@ class ProfileBacktest:
             .withColumn("means", F.try_element_at("by_fold", F.col("fold")))
             .withColumn("slot_mean", F.col("means.level"))
             .withColumn("prediction", opening_plus(F.col("means.change")))
-            .withColumn("error", F.col("prediction") - F.col(LABEL))
+            .withColumnRenamed(LABEL, "actual")
         )
 
 
-def split_errors() -> list[Column]:
-    """Aggregates over rows with `split` and `error`: the size and RMSE of valid and holdout."""
-    splits = {split: F.col("split") == split for split in (VALID, HOLDOUT)}
-    return [
-        *(F.count_if(within).alias(f"n_{split}") for split, within in splits.items()),
-        *(
-            rmse(F.when(within, F.col("error"))).alias(f"{split}_rmse")
-            for split, within in splits.items()
-        ),
-    ]
-
-
 def walk_forward_baseline(
     spark: SparkSession, input_dir: str, plan: FoldPlan = study.FOLD_PLAN
 ) -> DataFrame:
@@ -217,7 +205,7 @@ def backtest_leaderboard(
     n = F.col("n")
     per_fold = rows.groupBy("fold").agg(
         F.count("*").alias("n"),
-        *(rmse(prediction - F.col(LABEL)).alias(name) for name, prediction in models.items()),
+        *(rmse(prediction - F.col("actual")).alias(name) for name, prediction in models.items()),
     )
     standings = (
         F.struct(
@@ -239,9 +227,9 @@ def forecast_error_breakdown(
     scored = ProfileBacktest(Inputs(spark, input_dir).status, plan.folds()).scored(HOLDOUT)
     return scored.groupBy("station_id", "hour").agg(
         F.count("*").alias("n_rows"),
-        rmse(F.col("error")).alias("rmse"),
-        F.avg(F.abs("error")).alias("mae"),
-        F.max(F.abs("error")).alias("max_error"),
+        rmse(error()).alias("rmse"),
+        F.avg(F.abs(error())).alias("mae"),
+        F.max(F.abs(error())).alias("max_error"),
     )
 
 
@@ -254,33 +242,18 @@ def forecast_error_quantiles(
     """
     scored = ProfileBacktest(Inputs(spark, input_dir).status, plan.folds()).scored(HOLDOUT)
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx(F.abs("error"), list(levels.values()), _QUANTILE_ACCURACY)
+    estimates = F.percentile_approx(F.abs(error()), list(levels.values()), _QUANTILE_ACCURACY)
     by_hour = scored.groupBy("hour").agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
     quantiles = (F.col("estimates")[place].alias(name) for place, name in enumerate(levels))
     return by_hour.select("hour", "n_rows", *quantiles)
 
 
-def trace(scored: DataFrame, n_rows: int) -> DataFrame:
-    """The first rows of each `fold` and `split` by station and time, with the whole split's RMSE.
-
-    `scored` may come from any model; it needs `actual` and `prediction`.
-    """
-    groups = ["fold", "split"]
-    scored = scored.select(*groups, *KEY, "actual", "prediction")
-    error = F.col("prediction") - F.col("actual")
-    # One row per fold and split.
-    split_rmse = scored.groupBy(*groups).agg(rmse(error).alias("split_rmse"))
-    return (
-        first_per_group(scored, groups, KEY, n_rows, "place")
-        .withColumn("place", F.col("place") - 1)
-        .join(F.broadcast(split_rmse), groups)
-        .select(*groups, "place", *KEY, "actual", "prediction", "split_rmse")
-    )
-
-
 def forecast_trace(
-    spark: SparkSession, input_dir: str, plan: FoldPlan = study.FOLD_PLAN, n_rows: int = 230
+    spark: SparkSession,
+    input_dir: str,
+    plan: FoldPlan = study.FOLD_PLAN,
+    n_rows: int = study.TRACE_ROWS,
 ) -> DataFrame:
-    """Give the table behind actual-against-predicted charts: about ten days of each split."""
+    """Give the table behind actual-against-predicted charts: the first rows of each split."""
     backtest = ProfileBacktest(Inputs(spark, input_dir).status, plan.folds())
-    return trace(backtest.scored(VALID, HOLDOUT).withColumnRenamed(LABEL, "actual"), n_rows)
+    return trace(backtest.scored(VALID, HOLDOUT), n_rows)

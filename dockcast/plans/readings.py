@@ -41,6 +41,13 @@ def dated(status: DataFrame, start: date | None = None, end: date | None = None)
     return status.where(~on_or_after(end)) if end else status
 
 
+def _hour_flag() -> Column:
+    """A row's bit in `hour_flags`. A value out of range would set another hour's, so it fails."""
+    in_range = F.expr(f"hour BETWEEN 0 AND 23 AND predict IN ({OBSERVED}, {WITHHELD})")
+    refusal = F.raise_error("station_status has an hour outside 0-23, or a predict besides 0 and 1")
+    return F.when(in_range, F.expr("shiftleft(1L, 2 * hour + predict)")).otherwise(refusal)
+
+
 def station_days(status: DataFrame) -> DataFrame:
     """Pack the raw log into one row per station and day.
 
@@ -59,7 +66,7 @@ def station_days(status: DataFrame) -> DataFrame:
         .groupBy("station_id", "year", "month", "day")
         .agg(
             F.expr(f"array({counts})").alias("counts"),
-            F.expr("bit_or(shiftleft(1L, 2 * hour + predict))").alias("hour_flags"),
+            F.bit_or(_hour_flag()).alias("hour_flags"),
             F.max(status_date()).alias("date"),
         )
         .withColumns(

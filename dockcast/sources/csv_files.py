@@ -56,6 +56,9 @@ def read_csv(
 
 
 def write_csv(frame: DataFrame, folder: str, *, header: bool = True) -> None:
-    """Write one file per partition, named in partition order, replacing an earlier export."""
+    """Write one file per partition, replacing an earlier export.
+
+    File names have five digits, so they sort in partition order up to 100,000 partitions.
+    """
     files.require_replaceable(frame.sparkSession, folder)
     frame.write.mode("overwrite").options(**write_options(header=header)).csv(folder)

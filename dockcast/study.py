@@ -21,3 +21,6 @@ DOCK_MARGIN = 3
 # The three hours before a reading, and the three around the same time on the day before.
 SHORT_LAGS = (1, 2, 3)
 DAY_LAGS = (23, 24, 25)
+
+# A chart of actual against predicted counts shows ten days of 23 forecast hours.
+TRACE_ROWS = 230

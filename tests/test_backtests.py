@@ -74,6 +74,14 @@ def test_every_fold_reports_importances_and_incomplete_hours(spark, small_dir, r
     assert set(to_pandas(backtest.report_incomplete_hours()).ts) == set(lacking)
 
 
+def test_traces_carry_the_reported_errors(spark, results_dir, scores):
+    backtest = Backtest(spark, results_dir, study.FOLD_PLAN.folds(), [QUICK_BOOSTING, QUICK_FOREST])
+    traced = to_pandas(backtest.trace("forest", n_rows=5)).query("split == 'valid'").groupby("fold")
+    reported = scores.query("model == 'forest'").sort_values("fold")
+    assert set(traced.size()) == {5}
+    assert np.allclose(traced.split_rmse.first(), reported.valid_rmse)
+
+
 def test_counts_of_the_test_month_do_not_affect_the_fit(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     tables["station_status"] = [

@@ -12,6 +12,7 @@ from dockcast.plans.features import describe_features, feature_columns, load_or_
 from dockcast.plans.lags import lag_noise
 from dockcast.plans.lags_sql import ROW_LAGS_SQL
 from dockcast.plans.panel import merged_panel_build
+from dockcast.plans.readings import readings
 from dockcast.plans.scaling import complete_column_selection
 from dockcast.plans.trips import trip_log_prepare
 from dockcast.sources.inputs import Inputs
@@ -77,6 +78,13 @@ def test_features_are_rebuilt_for_other_groups_or_a_newer_panel(spark, input_dir
     assert load_or_build_features(inputs, folder, without=off).feature_stage == "built"
 
 
+@pytest.mark.parametrize(("hour", "predict"), [(24, 0), (5, -1)])
+def test_a_reading_out_of_range_fails_the_job(spark, tmp_path, hour, predict):
+    folder = write_inputs(tmp_path, station_status=[(7, 2015, 1, 5, hour, 4.0, predict)])
+    with pytest.raises(Exception, match="hour outside 0-23"):
+        readings(Inputs(spark, folder).status).collect()
+
+
 def test_an_unknown_feature_group_is_refused():
     with pytest.raises(ValueError, match="moon_phase"):
         feature_columns(without=["moon_phase"])
