@@ -60,6 +60,7 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> int:
         options.output,
         learners=[_LEARNERS[options.settings][name] for name in options.models],
         n_seeds=options.seeds,
+        learn_change=options.learn_change,
         plan=FoldPlan(options.first_test_month, options.folds, options.train_months),
         backtest_dir=options.backtest,
         refresh_merge=options.refresh_merge,
@@ -136,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--models", nargs="+", choices=_LEARNERS["quick"], default=["boosted"])
     forecast.add_argument("--settings", choices=_LEARNERS, default="quick")
     forecast.add_argument("--seeds", type=int, default=1, help="fits to average per model")
+    forecast.add_argument(
+        "--learn-change", action="store_true", help="learn the change since the day opened"
+    )
     forecast.add_argument("--folds", type=int, default=plan.n_folds)
     forecast.add_argument("--train-months", type=int, default=plan.train_months)
     forecast.add_argument(

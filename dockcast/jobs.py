@@ -38,11 +38,13 @@ JOBS_BY_TOPIC = {
         features.day_open_features,
         features.category_codes,
         lags.label_gap_fill,
+        lags.sensor_outages,
         lags.row_lag_features,
         lags.dense_panel_repair,
         lags.lag_noise,
         scaling.complete_column_selection,
         scaling.standardized_features,
+        scaling.feature_map,
         scaling.feature_quantile_bins,
     ),
     "Profiles as of a cutoff": (
@@ -81,6 +83,7 @@ JOBS_BY_TOPIC = {
         training.feature_importance_ranking,
         training.boosted_parameter_search,
         training.feature_group_ablation,
+        training.learning_target_comparison,
         recursive.recursive_forest_forecast,
         walk_forward.walk_forward_boosted,
         walk_forward.walk_forward_forest,

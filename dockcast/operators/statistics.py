@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,28 @@ def standardize(frame: DataFrame, columns: Sequence[str], prefix: str = "z_") ->
     return frame.withColumns(scaled)
 
 
+def principal_components(
+    frame: DataFrame, columns: Sequence[str], outputs: Sequence[str]
+) -> DataFrame:
+    """Add each row's place along the main axes of some complete columns, once standardized.
+
+    Only the matrix of their correlations leaves the executors. An axis points the way of its
+    largest weight. Axes beyond the number of varying columns are 0.
+    """
+    varies = frame.agg(F.struct(*(F.min(name) < F.max(name) for name in columns))).first()[0]
+    varying = [name for name, differs in zip(columns, varies) if differs]
+    places = dict.fromkeys(outputs, F.lit(0.0))
+    if not varying:
+        return frame.withColumns(places)
+    scaled, scores = standardize(frame, varying, "_z_"), [F.col(f"_z_{name}") for name in varying]
+    vectors = scaled.select(array_to_vector(F.array(*scores)).alias("scores"))
+    correlations = Correlation.corr(vectors, "scores").first()[0].toArray()
+    for output, axis in zip(outputs, np.linalg.eigh(correlations).eigenvectors.T[::-1]):
+        weights = (axis * np.sign(axis[np.argmax(np.abs(axis))])).tolist()
+        places[output] = sum(score * weight for score, weight in zip(scores, weights))
+    return scaled.withColumns(places).select(*frame.columns, *outputs)
+
+
 def quantile_edges(
     frame: DataFrame, columns: Sequence[str], n_bins: int, weight: Column | None = None
 ) -> DataFrame:

@@ -50,6 +50,10 @@ INPUT_GROUPS = {
 MODEL_INPUTS = tuple(name for group in INPUT_GROUPS.values() for name in group)
 BIKE_COUNT = Task(KEY, LABEL, MODEL_INPUTS, categorical=("station_id", "holiday"))
 
+# Where a model of the day's change starts: the opening count, or else the last known one, or else
+# the station's mean.
+DAY_START = (OPENING, lag_name(1), "target_enc_sid")
+
 _PANEL_COLUMNS = (
     *("ts", "date", "predict", LABEL, OPENING, "installation_date", *LAG_COLUMNS),
     *(name for name in MODEL_INPUTS if name not in (*LAG_COLUMNS, *CUTOFF_FEATURES)),

@@ -7,6 +7,7 @@ it through its first update.
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,9 @@ class LagTable:
     """A saved table of filled counts and lags that grows by appending newer readings.
 
     Each append is a part of its own, so earlier rows are never rewritten, and a half-written part
-    is simply replaced by the next attempt.
+    is simply replaced by the next attempt. A part ends with its `tails`: every station's last rows
+    so far, as many as the longest lag reaches. They are all the history that the next append needs,
+    since their counts are already filled.
     """
 
     _SOURCE_COLUMNS = (*KEY, "date", "month_start", "predict", LABEL, OPENING)
@@ -115,54 +118,51 @@ class LagTable:
 
     def read(self) -> DataFrame:
         """All rows of the finished parts."""
-        return load_together(self._finished_parts() or [self._part(0)])
+        if not (n_parts := self._n_parts()):
+            raise FileNotFoundError(f"{self.folder} holds no finished part")
+        return load_together([self._stage(part, "rows") for part in range(n_parts)])
 
     def append(self, status: DataFrame) -> None:
         """Add the raw readings that are not saved yet, with the values of a full rebuild.
 
         A reading older than its station's last saved one would change saved rows, and is refused.
         """
-        parts = self._finished_parts()
-        rows = series_rows(station_days(status))
-        rows = rows.select(*self._SOURCE_COLUMNS, F.lit(True).alias("is_new"))
-        if parts:
-            saved = load_together(parts)
-            new = self._unsaved(rows, saved)
+        part = self._n_parts()
+        new = series_rows(station_days(status)).select(*self._SOURCE_COLUMNS)
+        tails = new.limit(0)
+        if part:
+            new, tails = self._unsaved(new), self._stage(part - 1, "tails").load()
             if new.isEmpty():
                 return
-            rows = new.unionByName(self._context(new, saved))
-        rows = with_lags(rows).withColumn(OPENING, STATION_SERIES.first_of_day(OPENING))
-        self._part(len(parts)).save(rows.where("is_new").drop("is_new"))
+            self._refuse_late(new, tails)
 
-    def _unsaved(self, rows: DataFrame, saved: DataFrame) -> DataFrame:
+        rows = new.withColumn("is_new", F.lit(True)).unionByName(tails, allowMissingColumns=True)
+        rows = STATION_SERIES.gather(rows).withColumn(OPENING, STATION_SERIES.first_of_day(OPENING))
+        saved = self._stage(part, "rows").save(with_lags(rows).where("is_new").drop("is_new"))
+
+        recent = tails.unionByName(saved.select(*self._SOURCE_COLUMNS))
+        latest = first_per_group(recent, ["station_id"], [F.desc("ts")], max(ALL_LAGS), "age")
+        self._stage(part, "tails").save(latest.drop("age"))
+
+    def _unsaved(self, rows: DataFrame) -> DataFrame:
         first_day = rows.agg(F.min("date")).first()[0]
-        overlap = saved.where(F.col("date") >= first_day).select(*KEY)
+        overlap = self.read().where(F.col("date") >= first_day).select(*KEY)
         return materialize(rows.join(overlap, list(KEY), "left_anti"), "new-readings")
 
-    def _context(self, new: DataFrame, saved: DataFrame) -> DataFrame:
-        """The last saved rows of each station with new ones, as many as the longest lag reaches.
-
-        Saved counts are already filled, so these rows also carry the last known count.
-        """
+    @staticmethod
+    def _refuse_late(new: DataFrame, tails: DataFrame) -> None:
         starts = new.groupBy("station_id").agg(F.min("ts").alias("first_new"))
-        narrow = saved.select(*self._SOURCE_COLUMNS)
-        tails = first_per_group(narrow, ["station_id"], [F.desc("ts")], max(ALL_LAGS), "age")
-        tails = materialize(tails.join(starts, "station_id"), "saved-tails")
-        if late := tails.where(F.col("ts") > F.col("first_new")).first():
+        if late := tails.join(starts, "station_id").where(F.col("ts") > F.col("first_new")).first():
             raise ValueError(
                 f"station {late.station_id} has a new reading at {late.first_new}, before saved "
                 "ones; rebuild the table to include it"
             )
-        return tails.select(*self._SOURCE_COLUMNS, F.lit(False).alias("is_new"))
 
-    def _part(self, number: int) -> Stage:
-        return Stage(self.spark, f"{self.folder}/part-{number:05d}")
+    def _stage(self, part: int, name: str) -> Stage:
+        return Stage(self.spark, f"{self.folder}/append-{part:05d}/{name}")
 
-    def _finished_parts(self) -> list[Stage]:
-        parts = []
-        while (part := self._part(len(parts))).is_finished():
-            parts.append(part)
-        return parts
+    def _n_parts(self) -> int:
+        return next(part for part in count() if not self._stage(part, "tails").is_finished())
 
 
 class RollingFlowProfile:

@@ -78,6 +78,23 @@ def label_gap_fill(spark: SparkSession, input_dir: str) -> DataFrame:
     return filled.select(*KEY, "predict", LABEL, "source_ts")
 
 
+def sensor_outages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each stretch in which a station lost its counts, and the count that stands in for them.
+
+    An outage lasts until the next count, across absent and withheld hours. `stale_hours` is how
+    old the stand-in has become by its end; before a station's first count there is none.
+    """
+    lost = label_gap_fill(spark, input_dir).where(F.col("predict") == MISSING)
+    outages = lost.groupBy("station_id", "source_ts", LABEL).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_missing")
+    )
+    return outages.select(
+        *("station_id", "first_ts", "last_ts", "n_missing"),
+        F.col(LABEL).alias("filled_with"),
+        F.timestamp_diff("hour", "source_ts", "last_ts").alias("stale_hours"),
+    )
+
+
 def row_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lag the filled count by 1, 2, 3, 23, 24 and 25 rows, back-filling a station's first rows.
 

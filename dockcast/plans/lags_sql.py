@@ -33,6 +33,18 @@ ASOF LEFT JOIN (FROM readings WHERE bikes_available IS NOT NULL) counted
     ON readings.station_id = counted.station_id AND readings.ts >= counted.ts
 """
 
+SENSOR_OUTAGES_SQL = f"""
+WITH {READINGS},
+stretches AS (
+    SELECT *, count(bikes_available) OVER (PARTITION BY station_id ORDER BY ts) AS counts_so_far
+    FROM readings
+)
+SELECT station_id, min(ts) FILTER (flag = -1) AS first_ts, max(ts) FILTER (flag = -1) AS last_ts,
+       count(*) FILTER (flag = -1) AS n_missing, max(bikes_available) AS filled_with,
+       datediff('hour', min(ts) FILTER (bikes_available IS NOT NULL), last_ts) AS stale_hours
+FROM stretches GROUP BY station_id, counts_so_far HAVING n_missing > 0
+"""
+
 DENSE_PANEL_SQL = f"""
 WITH {READINGS},
 grid AS (

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from dockcast import study
 from dockcast.operators.folds import TRAIN
 from dockcast.operators.joins import lookup_join
-from dockcast.operators.statistics import missing_counts, quantile_edges, standardize
+from dockcast.operators.statistics import (
+    missing_counts,
+    principal_components,
+    quantile_edges,
+    standardize,
+)
 from dockcast.plans.features import station_features, temperature_difference
 from dockcast.plans.readings import KEY, dated, hourly_rows, logged_hours, station_days
 from dockcast.plans.stations import with_station
@@ -79,6 +84,20 @@ def standardized_features(
     return scaled.select(*KEY, *(f"z_{name}" for name in SCALED_COLUMNS))
 
 
+def feature_map(
+    spark: SparkSession, input_dir: str, period: tuple[date, date] = TRAINING_PERIOD
+) -> DataFrame:
+    """Place every section row on a two-dimensional map, to spot clusters and outliers.
+
+    `x` and `y` are the two principal components of the columns that are never missing. The station
+    id is left out, since it measures nothing.
+    """
+    section = _saved_section(Inputs(spark, input_dir), period)
+    _, missing = missing_counts(section, CANDIDATE_COLUMNS)
+    complete = [name for name, n_missing in missing.items() if not n_missing and name not in KEY]
+    return principal_components(section, complete, ["x", "y"]).select(*KEY, "x", "y")
+
+
 def feature_quantile_bins(
     spark: SparkSession,
     input_dir: str,

@@ -5,6 +5,7 @@ import math
 from datetime import datetime
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from dockcast.plans.lags import lag_noise
 from dockcast.plans.lags_sql import ROW_LAGS_SQL
 from dockcast.plans.panel import merged_panel_build
 from dockcast.plans.readings import readings
-from dockcast.plans.scaling import complete_column_selection
+from dockcast.plans.scaling import complete_column_selection, feature_map
+from dockcast.plans.scaling_sql import SECTION_SQL
 from dockcast.plans.trips import trip_log_prepare
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.stages import Stage
@@ -111,6 +113,19 @@ def test_the_section_is_saved_with_its_complete_columns_only(spark, awkward_dir,
     assert saved.dropna().count() == report[0].n_rows
 
 
+@pytest.mark.parametrize("inputs", ["tiny_dir", "awkward_dir"])
+def test_the_feature_map_equals_a_decomposition_of_the_whole_section(spark, request, inputs):
+    folder, key = request.getfixturevalue(inputs), ["station_id", "ts"]
+    section = run_sql(SECTION_SQL, folder).to_pandas().set_index(key).sort_index().dropna(axis=1)
+    scaled = ((section - section.mean()) / section.std(ddof=0)).loc[:, section.nunique() > 1]
+    rows, spread, _ = np.linalg.svd(scaled, full_matrices=False)
+
+    places = feature_map(spark, folder).toArrow().to_pandas().set_index(key).sort_index()
+    assert places.index.equals(section.index)
+    for axis, expected in zip("xy", (rows * spread).T):
+        assert np.allclose(places[axis], expected) or np.allclose(places[axis], -expected)
+
+
 def test_lag_noise_hits_a_fifth_of_training_lags_independently(spark, small_dir):
     noisy = lag_noise(spark, small_dir)
     clean = (F.col(f"clean_{k}").alias(f"bikes_available_{k}hour_lag") for k in (1, 2, 3))

@@ -1,16 +1,18 @@
 """Incremental updates can be repeated, touch only what they must, and equal a full rebuild."""
 
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockcast.plans.incremental import FlowPanel, LagTable, RollingFlowProfile
+from dockcast.plans.incremental_sql import APPENDED_FEATURES_SQL
 from dockcast.plans.readings import dated
 from dockcast.sources import schemas
 from dockcast.sources.inputs import Inputs
 from dockcast.workspace import small_table
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.made_up_inputs import hourly, reading
 
 JULY, AUGUST = date(2015, 7, 1), date(2015, 8, 1)
@@ -51,13 +53,13 @@ def test_a_delivery_corrects_old_hours_once_however_often_it_is_merged(spark, tm
 def test_appending_again_adds_nothing_and_rewrites_nothing(spark, awkward_dir, tmp_path):
     status, table = Inputs(spark, awkward_dir).status, LagTable(spark, str(tmp_path))
     table.append(dated(status, end=AUGUST))
-    earlier = data_files(tmp_path, "*")
+    earlier = data_files(tmp_path, "*/*")
     table.append(dated(status, start=JULY))
-    appended = data_files(tmp_path, "*")
+    appended = data_files(tmp_path, "*/*")
     table.append(dated(status, start=AUGUST))
 
     assert earlier.items() < appended.items()
-    assert data_files(tmp_path, "*") == appended
+    assert data_files(tmp_path, "*/*") == appended
     assert table.read().count() == status.distinct().count()
 
 
@@ -66,7 +68,7 @@ def test_an_append_within_a_day_replaces_a_half_written_part(spark, tmp_path):
     table, rebuilt = LagTable(spark, f"{tmp_path}/grown"), LagTable(spark, f"{tmp_path}/rebuilt")
     table.append(status_of(spark, rows[:9]))
     table.append(status_of(spark, rows[9:11]))
-    (tmp_path / "grown" / "part-00001" / "_SUCCESS").unlink()
+    (tmp_path / "grown" / "append-00001" / "tails" / "_SUCCESS").unlink()
     table.append(status_of(spark, rows[9:]))
 
     rebuilt.append(status_of(spark, rows))
@@ -74,6 +76,15 @@ def test_an_append_within_a_day_replaces_a_half_written_part(spark, tmp_path):
     assert_same_rows(table.read().where(appended), rebuilt.read().where(appended))
 
 
+def test_several_appends_equal_a_full_rebuild_for_returning_stations(spark, awkward_dir, tmp_path):
+    status, table = Inputs(spark, awkward_dir).status, LagTable(spark, str(tmp_path))
+    for start, end in pairwise([None, date(2014, 12, 31), JULY, AUGUST, None]):
+        table.append(dated(status, start, end))
+    expected = run_sql(APPENDED_FEATURES_SQL, awkward_dir)
+    appended = table.read().where(F.col("date") >= AUGUST)
+    assert_same_rows(appended.select(expected.column_names), expected)
+
+
 def test_a_reading_older_than_saved_ones_is_refused(spark, tmp_path):
     first, second = hourly(1, datetime(2015, 7, 1), [1.0, 2.0])
     table = LagTable(spark, str(tmp_path))

@@ -13,7 +13,12 @@ from dockcast.operators.folds import HOLDOUT, TRAIN, Fold, FoldPlan, assign_fold
 from dockcast.operators.joins import lookup_join, measured_bytes, salted_join
 from dockcast.operators.nearest import nearest_site
 from dockcast.operators.ordering import first_per_group, with_position, with_running_total
-from dockcast.operators.statistics import missing_counts, quantile_edges, standardize
+from dockcast.operators.statistics import (
+    missing_counts,
+    principal_components,
+    quantile_edges,
+    standardize,
+)
 from dockcast.workspace import small_table
 from tests.comparison import executed_plan, tuples
 from tests.made_up_inputs import AWKWARD_TEXT, NAN
@@ -112,6 +117,13 @@ def test_standardizing_keeps_nulls_and_zeroes_constants(spark):
     assert missing_counts(frame, frame.columns) == (3, {"varied": 1, "constant": 0, "absent": 3})
 
 
+def test_principal_components_need_varying_columns(spark):
+    frame = small_table(spark, [(1, 7), (3, 7)], "varied int, constant int")
+    placed = principal_components(frame, frame.columns, ["x", "y"])
+    assert tuples(placed) == [(1, 7, -1.0, 0.0), (3, 7, 1.0, 0.0)]
+    assert tuples(principal_components(frame.limit(1), frame.columns, ["x"])) == [(1, 7, 0.0)]
+
+
 @pytest.mark.parametrize("n_rows", [1, 3, 500])
 def test_quantile_edges_are_exact_under_weights(spark, many_partitions, n_rows):
     draw = random.Random(n_rows)
