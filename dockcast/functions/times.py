@@ -68,6 +68,11 @@ def clock_hour(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + hour * F.expr("INTERVAL 1 HOUR")
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """The distance between two clock hours. `timestamp_diff` would apply daylight saving."""
+    return F.datediff(end, start).cast("bigint") * 24 + F.hour(end) - F.hour(start)
+
+
 def month_start(day: Column) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(day.cast("date"), "month")

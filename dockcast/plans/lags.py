@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast import study
-from dockcast.functions.times import in_period, month_start
+from dockcast.functions.times import hours_between, in_period, month_start
 from dockcast.operators.folds import TRAIN
 from dockcast.plans.readings import (
     KEY,
@@ -91,7 +91,7 @@ def sensor_outages(spark: SparkSession, input_dir: str) -> DataFrame:
     return outages.select(
         *("station_id", "first_ts", "last_ts", "n_missing"),
         F.col(LABEL).alias("filled_with"),
-        F.timestamp_diff("hour", "source_ts", "last_ts").alias("stale_hours"),
+        hours_between(F.col("source_ts"), F.col("last_ts")).alias("stale_hours"),
     )
 
 

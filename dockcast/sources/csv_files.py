@@ -28,6 +28,8 @@ def read_options(schema: StructType, *, header: bool = True, keep_empty_text: bo
         "header": header,
         "enforceSchema": False,
         "mode": "FAILFAST",
+        # "NaN" is always understood; this adds the spelling of Python and NumPy.
+        "nanValue": "nan",
         # Only text can hold line breaks; files without any can be split among tasks.
         "multiLine": any(isinstance(field.dataType, StringType) for field in schema),
     }

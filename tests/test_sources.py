@@ -16,7 +16,7 @@ from dockcast.sources.schemas import INPUT_TABLES
 from dockcast.sources.stages import Stage
 from dockcast.workspace import concurrently, materialize, shared_folder, small_table
 from tests.comparison import assert_same_rows, tuples
-from tests.made_up_inputs import AWKWARD_TEXT, NAN, awkward_tables
+from tests.made_up_inputs import AWKWARD_TEXT, awkward_tables
 
 JANUARY, FEBRUARY = date(2015, 1, 1), date(2015, 2, 1)
 STATION_HEADER = "station_id,lat,long,dock_count,city,installation_date"
@@ -26,8 +26,8 @@ def test_csv_from_another_writer_is_ingested_without_loss(spark, awkward_dir, tm
     rows = awkward_tables()
     for table in INPUT_TABLES:
         with open(tmp_path / f"{table.name}.csv", "w", encoding="utf-8", newline="") as file:
-            lines = [["NaN" if v is NAN else v for v in row] for row in rows[table.name]]
-            csv.writer(file).writerows([list(table.columns), *lines] if table.header else lines)
+            header = [list(table.columns)] if table.header else []
+            csv.writer(file).writerows(header + rows[table.name])
 
     figures = ingest_csv(spark, str(tmp_path), f"{tmp_path}/typed")
 
@@ -58,6 +58,11 @@ def test_a_file_that_does_not_fit_its_schema_is_refused(spark, tmp_path, content
         Inputs(spark, str(tmp_path)).stations.collect()
 
 
+def test_a_byte_order_mark_and_both_spellings_of_nan_are_understood(spark, tmp_path):
+    (tmp_path / "stations.csv").write_text(f"{STATION_HEADER}\n1,NaN,nan,4,nan,\n", "utf-8-sig")
+    assert tuples(Inputs(spark, str(tmp_path)).stations) == [(1, None, None, 4, "nan", None)]
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="weather.parquet nor weather.csv"):
         Inputs(spark, str(tmp_path)).weather.collect()
