@@ -28,6 +28,10 @@ class Task:
     categorical: tuple[str, ...] = ()
 
 
+class NoTrainingRows(ValueError):
+    """Raised by a learner that cannot be fitted to an empty training set."""
+
+
 class Model(ABC):
     """A fitted model."""
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.models.base import ArrayModel, InputLayout, Task
+from dockcast.models.base import ArrayModel, InputLayout, NoTrainingRows, Task
 from dockcast.sources import files
 
 MLLIB_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
@@ -54,7 +54,7 @@ def training_set(
     groups = train.groupBy(*candidates).count()
     n_rows, *n_values = groups.agg(F.sum("count"), *map(F.count_distinct, candidates)).first()
     if not n_rows:
-        raise ValueError("there are no rows to train on")
+        raise NoTrainingRows("there are no rows to train on")
     # MLlib also needs a training row for every code, including the one for unseen values.
     limit = min(max_categories, n_rows - 1)
     few = [name for name, n in zip(candidates, n_values) if 0 < n <= limit]

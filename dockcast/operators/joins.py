@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# The session setting that limits a broadcast lookup table, and its default.
+BROADCAST_LIMIT = "spark.dockcast.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = str(64 * 1024 * 1024)
 
 # A key is hot if it fills this share of the rows, so there are at most a thousand hot keys.
 _HOT_SHARE = 0.001
@@ -32,14 +34,14 @@ def lookup_join(
     *,
     match_nulls: bool = False,
     key_source: DataFrame | None = None,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join a table that is usually small, without ever gathering a hot key in one task.
 
     The table is measured first, so it should be cheap to read twice. If it fits it is broadcast
     and `frame` is not shuffled. Otherwise this is a `salted_join`.
     """
-    if measured_bytes(table) <= max_broadcast_bytes:
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT, _DEFAULT_BROADCAST_LIMIT))
+    if measured_bytes(table) <= limit:
         return _left_join(frame, F.broadcast(table), on, match_nulls)
     return salted_join(frame, table, on, match_nulls=match_nulls, key_source=key_source)
 

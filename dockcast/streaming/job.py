@@ -24,7 +24,10 @@ def read_arrivals(
     file_format: FileFormat = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the files that appear in or below `inbox`, under the table's declared schema."""
+    """Stream the files that appear in or below `inbox`, under the table's declared schema.
+
+    In CSV files with CRLF line endings, Spark reads CRLF within quoted text as a plain line feed.
+    """
     reader = spark.readStream.format(file_format).schema(table.schema)
     reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch:

@@ -71,7 +71,7 @@ def concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
-    After a failure no further task starts, and the error is raised once running ones have ended.
+    The first error in that order cancels the waiting tasks, and is raised once the others ended.
     """
     # Each task is wrapped separately so that it gets its own copy of the caller's job properties.
     inheriting = [inheritable_thread_target(spark)(task) for task in tasks]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,11 +31,28 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, int], None]]:
+    """Changes a setting that the session leaves at its default, for one test."""
+    changed = []
+
+    def change(key: str, value: int) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_partitions(configure) -> None:
     """Keeps Spark from merging the partitions of small test data into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def no_automatic_broadcast(configure) -> None:
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(scope="session")

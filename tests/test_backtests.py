@@ -96,13 +96,14 @@ def test_counts_of_the_test_month_do_not_affect_the_fit(spark, awkward_dir, tmp_
     assert_same_rows(changed, original)
 
 
-def test_a_fold_without_train_rows_is_forecast_but_not_scored(spark, tmp_path):
+def test_a_fold_without_train_rows_is_forecast_but_gives_trees_no_score(spark, tmp_path):
     day = datetime(2015, 8, 3)
     status = [*hourly(1, day, [4.0, 6.0]), reading(1, day.replace(hour=2), None, 1)]
     inputs = Inputs(spark, write_inputs(tmp_path, station_status=status))
-    backtest = walk_forward(inputs, [QUICK_BOOSTING], plan=LAST_MONTH)
-    report = backtest.reports().first()
-    assert tuples(backtest.predictions(SCORE).select("prediction")) == [(4.0,)]
+    backtest = walk_forward(inputs, [QUICK_BOOSTING, SlotChange()], plan=LAST_MONTH)
+    report, profile_report = backtest.reports().orderBy("model").collect()
+    assert tuples(backtest.predictions(SCORE).select("prediction")) == [(4.0,), (4.0,)]
+    assert profile_report.holdout_rmse == 2
     assert (report.n_train, report.n_holdout) == (0, 1)
     assert (report.holdout_rmse, report.baseline_rmse, report.score) == (None, None, None)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.encoding import code_table, label_encode, one_hot
 from dockcast.operators.folds import HOLDOUT, TRAIN, Fold, FoldPlan, assign_folds, cutoffs_of
-from dockcast.operators.joins import lookup_join, measured_bytes, salted_join
+from dockcast.operators.joins import BROADCAST_LIMIT, lookup_join, measured_bytes, salted_join
 from dockcast.operators.nearest import nearest_site
 from dockcast.operators.ordering import first_per_group, with_position, with_running_total
 from dockcast.operators.statistics import (
@@ -24,23 +24,18 @@ from tests.comparison import executed_plan, tuples
 from tests.made_up_inputs import AWKWARD_TEXT, NAN
 
 
-@pytest.fixture
-def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("fits", [False, True])
-def test_lookup_is_broadcast_only_if_it_fits(spark, no_automatic_broadcast, fits, match_nulls):
+def test_lookup_is_broadcast_only_if_it_fits(
+    spark, configure, no_automatic_broadcast, fits, match_nulls
+):
     keys = ["hot"] * 50 + ["cold", "unknown", None]
     frame = small_table(spark, enumerate(keys), "id int, key string")
     codes = {"hot": 1, "cold": 2, "unused": 3, None: 4}
     table = small_table(spark, codes.items(), "key string, code int")
-    limit = measured_bytes(table) - (not fits)
+    configure(BROADCAST_LIMIT, measured_bytes(table) - (not fits))
 
-    joined = lookup_join(frame, table, ["key"], match_nulls=match_nulls, max_broadcast_bytes=limit)
+    joined = lookup_join(frame, table, ["key"], match_nulls=match_nulls)
 
     expected = [(n, k, codes.get(k) if k or match_nulls else None) for n, k in enumerate(keys)]
     assert sorted(tuples(joined)) == expected
