@@ -43,11 +43,22 @@ def require_replaceable(
             raise FileExistsError(f"{folder} is not replaced, because it holds {name}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short UTF-8 file."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     with closing(system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short UTF-8 file."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
