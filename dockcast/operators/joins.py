@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,6 +27,12 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def content_hash(frame: DataFrame) -> Column:
+    """A hash of all of a row's columns, whatever their names, except those that hold maps."""
+    names = (name.replace("`", "``") for name, kind in frame.dtypes if "map<" not in kind)
+    return F.xxhash64(*(f"`{name}`" for name in names))
+
+
 def lookup_join(
     frame: DataFrame,
     table: DataFrame,
@@ -64,7 +70,7 @@ def salted_join(
     hot = keys.freqItems(["key"], _HOT_SHARE).first()[0]
     salts = F.when(key_hash.isin(hot), _SALTS).otherwise(1).cast("bigint")
     # The salt comes from the row's content, so a retried task sends each row to the same place.
-    spread = frame.withColumn(_SALT, F.pmod(F.xxhash64(*frame.columns), salts))
+    spread = frame.withColumn(_SALT, F.pmod(content_hash(frame), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
     return _left_join(spread, copied, [*on, _SALT], match_nulls).drop(_SALT)
 

@@ -50,7 +50,8 @@ def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
     spark = frame.sparkSession
     folder = f"{scratch_folder(spark, purpose)}/rows"
     frame.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+    saved = spark.read.schema(frame.schema).parquet(folder)
+    return saved.select(*frame.columns) if partition_by else saved
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
