@@ -1,6 +1,6 @@
 """Each corpus operator applied, with production settings, to its whole table in an input folder.
 
-The results are audit tables: they hold counts and checksums in place of texts, ids and payloads.
+Most results are audit tables, with counts and checksums in place of texts, ids and payloads.
 """
 
 from __future__ import annotations
@@ -11,11 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm import web_archives
+from dockcast.llm.chat import format_chats
+from dockcast.llm.decontamination import flag_contamination
+from dockcast.llm.embedding_duplicates import embedding_duplicate_groups
+from dockcast.llm.minmax_hashing import MinMaxHashing
+from dockcast.llm.near_duplicates import near_duplicate_groups
 from dockcast.llm.packing import pack_documents
 from dockcast.llm.secret_scan import GENERIC_RULES, find_secrets, span_list
 from dockcast.llm.sharding import assign_shards
 from dockcast.llm.token_files import read_token_files, write_token_files
 from dockcast.llm.tokenizing import Tokenization
+from dockcast.llm.toxicity import score_toxicity, train_toxicity
 from dockcast.workspace import scratch_folder
 
 
@@ -44,6 +50,11 @@ def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def minhash_near_duplicates(spark: SparkSession, input_dir: str, percent: int = 85) -> DataFrame:
+    """Every document's group of near duplicates by five-word shingles, and whether it is kept."""
+    return near_duplicate_groups(read_table(spark, input_dir, "documents"), MinMaxHashing(percent))
+
+
 def ring_sharding(spark: SparkSession, input_dir: str, shards: int = 24) -> DataFrame:
     """Every document's shard and slot, with its stored size and the checksum of its text.
 
@@ -60,20 +71,20 @@ def ring_sharding(spark: SparkSession, input_dir: str, shards: int = 24) -> Data
     return assign_shards(measured, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
-    )
-
-
 def sequence_packing(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document, ended by id 1, lies in sequences of 2048 tokens."""
     docs = read_table(spark, input_dir, "documents")
-    return piece_checksums(pack_documents(docs, word_tokenization(1, tokenizer_dir)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(docs, word_tokenization(1, tokenizer_dir)).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
+    return embedding_duplicate_groups(read_table(spark, input_dir, "embeddings"))
 
 
 def token_file_round_trip(
@@ -87,6 +98,40 @@ def token_file_round_trip(
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
 
 
+def chat_formatting(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation, repaired and rendered, with the places of its messages."""
+    return format_chats(read_table(spark, input_dir, "conversations"))
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document overlaps the benchmark: with how many items, and for how many words."""
+    docs, benchmark = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs.select("doc_id", "text"), benchmark).selectExpr(
+        "doc_id",
+        "contamination IS NOT NULL AS contaminated",
+        "coalesce(contamination.n_items, 0) AS n_items",
+        "coalesce(contamination.longest_overlap, 0) AS longest_overlap",
+        "contamination.first_item_id",
+    )
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences.
+
+    A fifth of the ids is `held_out` of training, so that their labels can judge the model.
+    """
+    docs = read_table(spark, input_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = train_toxicity(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+        F.col("toxicity.sentences").alias("offending_sentences"),
+    )
+
+
 def web_archive_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all pages into ZIP-packaged archives, and describe each record as it is read back."""
     folder = scratch_folder(spark, "web-archives")

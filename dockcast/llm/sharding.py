@@ -14,9 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from dockcast.llm.columns import named, unused_name
+from dockcast.operators.joins import content_hash
 from dockcast.operators.ordering import with_position
 
 # The ring is part of the query plan, so its size has a bound.
@@ -68,12 +68,8 @@ def assign_shards(
     if slack < 0:
         raise ValueError("slack must not be negative")
     node_hashes, owners = zip(*ring_nodes(frame.sparkSession, shards, virtual_nodes))
-    plain = (NumericType, StringType, BinaryType)
-    content = [named(field.name) for field in frame.schema if isinstance(field.dataType, plain)]
     spot, tie, place = (unused_name(frame, name) for name in ("_spot", "_tie", "_place"))
-    hashed = frame.withColumns(
-        {spot: F.xxhash64(named(key)), tie: F.xxhash64(named(key), *content)}
-    )
+    hashed = frame.withColumns({spot: F.xxhash64(named(key)), tie: content_hash(frame)})
     ordered, rows = with_position(hashed, [spot, tie], place)
 
     arc = _count_up_to(node_hashes, F.col(spot)).alias("arc")

@@ -21,7 +21,7 @@ from dockcast.sources import files
 from dockcast.workspace import scratch_folder
 
 # Text handled at once. The working arrays of a slice take some tens of times as much.
-SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 
 _contexts_with_package = weakref.WeakSet()
 
@@ -56,6 +56,12 @@ def slices_within(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[pa.Array]:
+    """Whole texts, none of them null, in slices of at most `limit` bytes or of a single text."""
+    for rows in slices_within(offsets_of(pc.binary_length(texts).to_numpy()), limit):
+        yield texts[rows].cast(pa.string())
+
+
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One list for each run of the values."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -80,9 +86,7 @@ def from_text(
     arrow_type = to_arrow_type(spark_type)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        offsets = offsets_of(pc.binary_length(texts).to_numpy())
-        parts = [texts[rows].cast(pa.string()) for rows in slices_within(offsets, SLICE_BYTES)]
-        results = [compute(part).cast(arrow_type) for part in parts]
+        results = [compute(part).cast(arrow_type) for part in text_slices(texts)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # The result is repeatable; the mark only keeps Spark from computing it again for a filter.
@@ -107,3 +111,26 @@ def map_batches(
                 yield pa.RecordBatch.from_pylist(result, arrow_schema)
 
     return frame.mapInArrow(typed, fields)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches that are sorted by some keys so that no group is split; give its offsets too.
+
+    Many small groups thus share the cost of one batch. A group must fit in memory.
+    """
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        changes = np.zeros(len(rows) - 1, bool)
+        for key in keys:
+            before, after = rows[key][:-1], rows[key][1:]
+            one_is_null = pc.xor(before.is_null(), after.is_null())
+            changes |= np.asarray(pc.coalesce(pc.not_equal(before, after), one_is_null))
+        starts = np.concatenate([[0], np.flatnonzero(changes) + 1])
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts
+        unfinished = [rows.slice(starts[-1])]
+    for rows in unfinished:
+        yield rows, np.array([0, len(rows)])

@@ -19,13 +19,12 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm import storage
 from dockcast.llm.columns import named, text_or_empty
-from dockcast.llm.tasks import SLICE_BYTES, binaries_of, map_batches, offsets_of, slices_within
+from dockcast.llm.tasks import binaries_of, map_batches, slices_within, text_slices
 from dockcast.llm.tokenizing import ID_TYPE, Tokenization
 from dockcast.sources import files
 from dockcast.workspace import small_table
@@ -83,9 +82,7 @@ def _write_part(
             doc_ids.write(batch["doc_id"].fill_null(0).to_numpy().astype(_DOC_ID))
             n_docs += len(batch)
             n_without_id += batch["doc_id"].null_count
-            text_offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-            for rows in slices_within(text_offsets, SLICE_BYTES):
-                ids, bounds = tokenization.encode(batch["text"][rows].cast(pa.string()))
+            for ids, bounds in map(tokenization.encode, text_slices(batch["text"])):
                 tokens.write(ids.astype(token_type))
                 offsets.write((bounds[1:] + n_tokens).astype(_OFFSET))
                 n_tokens += len(ids)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
-from dockcast.llm.tasks import binaries_of, from_text, offsets_of, slices_within
+from dockcast.llm.tasks import binaries_of, from_text, offsets_of, text_slices
 from dockcast.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
@@ -72,8 +72,8 @@ class _Encoder:
 
     def _directly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, lengths = [np.empty(0, ID_TYPE)], []
-        for rows in slices_within(offsets_of(pc.binary_length(texts).to_numpy()), _ENCODE_BYTES):
-            strings = texts[rows].to_numpy(zero_copy_only=False).tolist()
+        for some in text_slices(texts, _ENCODE_BYTES):
+            strings = some.to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
             lengths.extend(map(len, ids))
