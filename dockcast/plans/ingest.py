@@ -44,7 +44,8 @@ def ingest_csv(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
 
     def ingest(table: InputTable) -> DataFrame:
         stage = Stage(spark, f"{output_dir}/{table.name}.parquet")
-        return describe_columns(stage.save(read_csv_input(spark, csv_dir, table)), table.name)
+        rows = read_csv_input(spark, csv_dir, table).hint("rebalance")
+        return describe_columns(stage.save(rows), table.name)
 
     described = concurrently(spark, [partial(ingest, table) for table in INPUT_TABLES])
     return reduce(DataFrame.unionByName, described)

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from dockcast.sources import files
 
+# The session setting that declares, if false, that no quoted text in an input spans lines.
+QUOTED_LINE_BREAKS = "spark.dockcast.csv.quotedLineBreaks"
+
+# File names have five digits, so no more files than this sort in partition order.
+MAX_ORDERED_FILES = 100_000
+
+# Spark's own parsers would take `2014` and `2014-03-05 junk` for dates, and `72F` for a number.
+_STRICT_FORMS = {
+    DateType(): r"\d{4}-\d\d-\d\d",
+    DoubleType(): r"(?i)nan|[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)",
+}
+
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -28,8 +41,6 @@ def read_options(schema: StructType, *, header: bool = True, keep_empty_text: bo
         "header": header,
         "enforceSchema": False,
         "mode": "FAILFAST",
-        # "NaN" is always understood; this adds the spelling of Python and NumPy.
-        "nanValue": "nan",
         # Only text can hold line breaks; files without any can be split among tasks.
         "multiLine": any(isinstance(field.dataType, StringType) for field in schema),
     }
@@ -39,6 +50,36 @@ def read_options(schema: StructType, *, header: bool = True, keep_empty_text: bo
     return options
 
 
+def input_options(spark: SparkSession, schema: StructType, *, header: bool = True) -> dict:
+    """`read_options` for delivered files.
+
+    A file that may hold quoted line breaks is read by one task. Whether it does is never guessed:
+    files are split among tasks only if the session declares that none does.
+    """
+    options = read_options(schema, header=header)
+    options["multiLine"] &= spark.conf.get(QUOTED_LINE_BREAKS, "true").lower() != "false"
+    return options
+
+
+def raw_schema(schema: StructType) -> StructType:
+    """The schema under which to read a delivered file that `strictly_typed` then checks."""
+    return StructType(
+        [StructField(f.name, StringType()) if f.dataType in _STRICT_FORMS else f for f in schema]
+    )
+
+
+def strictly_typed(raw: DataFrame, schema: StructType) -> DataFrame:
+    """Give dates and doubles their types, and fail the job on any that lacks the exact form."""
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name)
+        fits = text.isNull() | text.rlike(rf"\A(?:{_STRICT_FORMS[field.dataType]})\z")
+        refusal = F.raise_error(F.concat(F.lit(f"Malformed {field.name}: "), text))
+        return F.when(fits, text.cast(field.dataType)).otherwise(refusal)
+
+    return raw.withColumns({f.name: typed(f) for f in schema if f.dataType in _STRICT_FORMS})
+
+
 def write_options(*, header: bool = True) -> dict:
     """Writer options for files that `read_options` reads back unchanged."""
     return {**_DIALECT, "header": header}
@@ -48,19 +89,20 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType, *, header: bool = True
 ) -> DataFrame:
     """Read a CSV file, or a folder of them with the same line endings, under a declared schema."""
-    options = read_options(schema, header=header)
+    options = input_options(spark, schema, header=header)
     if options["multiLine"] and header:
         # If Spark has to detect CRLF endings itself, it also rewrites CRLF within quoted text.
         first_line = spark.read.text(path, lineSep="\n").first()
         if first_line and first_line.value.endswith("\r"):
             options["lineSep"] = "\r\n"
-    return spark.read.schema(schema).options(**options).csv(path)
+    raw = spark.read.schema(raw_schema(schema)).options(**options).csv(path)
+    return strictly_typed(raw, schema)
 
 
 def write_csv(frame: DataFrame, folder: str, *, header: bool = True) -> None:
-    """Write one file per partition, replacing an earlier export.
-
-    File names have five digits, so they sort in partition order up to 100,000 partitions.
-    """
+    """Write one file per partition, with names in partition order, replacing an earlier export."""
     files.require_replaceable(frame.sparkSession, folder)
-    frame.write.mode("overwrite").options(**write_options(header=header)).csv(folder)
+    refusal = f"over {MAX_ORDERED_FILES} files would not sort by name; use fewer partitions"
+    sortable = F.assert_true(F.spark_partition_id() < MAX_ORDERED_FILES, refusal).isNull()
+    writer = frame.where(sortable).write.mode("overwrite")
+    writer.options(**write_options(header=header)).csv(folder)

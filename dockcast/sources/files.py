@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _TABLE_FILES = ("part-", "_")
 
@@ -26,6 +27,14 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes with the path, size or time of any data file; no content is read."""
+    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    figures = listing.agg(F.count("*"), F.sum("length"), digest).first()
+    return "".join(f"{line}\n" for line in (*paths, "{} files, {} bytes, {}".format(*figures)))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)

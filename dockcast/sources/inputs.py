@@ -12,6 +12,7 @@ from dockcast.functions.measures import nan_to_null
 from dockcast.sources import files, schemas
 from dockcast.sources.csv_files import read_csv
 from dockcast.sources.schemas import InputTable
+from dockcast.workspace import materialize
 
 
 def without_nan(frame: DataFrame) -> DataFrame:
@@ -35,16 +36,26 @@ def read_csv_input(spark: SparkSession, folder: str, table: InputTable) -> DataF
     return without_nan(with_required_values(rows, table))
 
 
-def read_input(spark: SparkSession, folder: str, table: InputTable) -> DataFrame:
-    """Read `<name>.parquet` from a folder if it is there, and `<name>.csv` otherwise."""
-    parquet = f"{folder}/{table.name}.parquet"
-    if files.exists(spark, parquet):
-        return without_nan(spark.read.schema(table.schema).parquet(parquet))
-    if files.exists(spark, f"{folder}/{table.name}.csv"):
-        return read_csv_input(spark, folder, table)
+def input_path(spark: SparkSession, folder: str, table: InputTable) -> str:
+    """A folder's `<name>.parquet` if it is there, and its `<name>.csv` otherwise."""
+    for path in (f"{folder}/{table.name}.parquet", f"{folder}/{table.name}.csv"):
+        if files.exists(spark, path):
+            return path
     raise FileNotFoundError(f"{folder} has neither {table.name}.parquet nor {table.name}.csv")
 
 
+def read_input(spark: SparkSession, folder: str, table: InputTable) -> DataFrame:
+    """Read a table from Parquet, or from CSV by way of a scratch table of evenly sized files.
+
+    A job may thus read an input as often, and with as many tasks, as it likes: CSV is parsed and
+    checked once, in all its columns.
+    """
+    path = input_path(spark, folder, table)
+    if path.endswith(".parquet"):
+        return without_nan(spark.read.schema(table.schema).parquet(path))
+    return materialize(read_csv_input(spark, folder, table).hint("rebalance"), table.name)
+
+
 class Inputs:
     """The tables of an input folder. A table is opened on first use and need not exist before."""
 
@@ -52,6 +63,11 @@ class Inputs:
         self.spark = spark
         self.folder = folder
 
+    def fingerprint(self, *tables: InputTable) -> str:
+        """A text that changes whenever the files of some tables do."""
+        paths = (input_path(self.spark, self.folder, table) for table in tables)
+        return files.fingerprint(self.spark, *paths)
+
     @cached_property
     def status(self) -> DataFrame:
         return read_input(self.spark, self.folder, schemas.STATUS)

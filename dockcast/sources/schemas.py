@@ -107,4 +107,5 @@ TEMPLATE = InputTable(
     "forecast_template", {"id": _LONG, "forecast": _DOUBLE}, required=("id",), header=False
 )
 
-INPUT_TABLES = (STATUS, TRIPS, WEATHER, STATIONS, RAIL_STATIONS, TEMPLATE)
+PANEL_TABLES = (STATUS, TRIPS, WEATHER, STATIONS, RAIL_STATIONS)
+INPUT_TABLES = (*PANEL_TABLES, TEMPLATE)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dockcast.sources import csv_files, files
+from dockcast.workspace import materialize
 
 FileFormat = Literal["parquet", "csv"]
 
@@ -53,12 +54,16 @@ class Stage:
         mine, theirs = (files.modified_at(self.spark, stage._marker) for stage in (self, other))
         return mine > theirs
 
+    def void(self) -> None:
+        """Make the stage count as unfinished."""
+        if files.exists(self.spark, self._marker):
+            files.write_text(self.spark, self._marker, "")
+
     def save(self, frame: DataFrame) -> DataFrame:
         """Replace the table with `frame` and return it as read back."""
         files.require_replaceable(self.spark, self.folder)
-        if files.exists(self.spark, self._marker):
-            # Replacing a folder is not atomic on object stores, so the marker is voided first.
-            files.write_text(self.spark, self._marker, "")
+        # Replacing a folder is not atomic on object stores.
+        self.void()
         writer = frame.write.mode("overwrite").format(self.file_format)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         if self.file_format == "csv":
@@ -74,6 +79,10 @@ class Stage:
             raise FileNotFoundError(f"{self.folder} holds no finished table")
         return self._read(schema)
 
+    def load_columnar(self) -> DataFrame:
+        """Like `load`, for several passes: CSV is parsed once, into a scratch table."""
+        return materialize(self.load(), "parsed") if self.file_format == "csv" else self.load()
+
     def _read(self, schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(schema)
         if self.file_format == "csv":
@@ -81,6 +90,15 @@ class Stage:
         return reader.load(self.folder)
 
 
+def latest_finished(in_format: Callable[[FileFormat], Stage]) -> Stage | None:
+    """Of a table that may be saved in any of the formats, the version that was finished last."""
+    latest = None
+    for stage in map(in_format, get_args(FileFormat)):
+        if stage.is_newer_than(latest) if latest else stage.is_finished():
+            latest = stage
+    return latest
+
+
 def load_together(stages: Sequence[Stage]) -> DataFrame:
     """Read finished Parquet stages of one schema in a single scan."""
     first = stages[0]

@@ -28,14 +28,15 @@ def read_arrivals(
 
     In CSV files with CRLF line endings, Spark reads CRLF within quoted text as a plain line feed.
     """
-    reader = spark.readStream.format(file_format).schema(table.schema)
+    reader = spark.readStream.format(file_format)
     reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "parquet":
-        return without_nan(reader.load(inbox))
-    reader.options(**csv_files.read_options(table.schema, header=table.header))
-    return without_nan(with_required_values(reader.load(inbox), table))
+        return without_nan(reader.schema(table.schema).load(inbox))
+    reader.options(**csv_files.input_options(spark, table.schema, header=table.header))
+    raw = reader.schema(csv_files.raw_schema(table.schema)).load(inbox)
+    return without_nan(with_required_values(csv_files.strictly_typed(raw, table.schema), table))
 
 
 class StreamJob(ABC):

@@ -22,5 +22,8 @@ DOCK_MARGIN = 3
 SHORT_LAGS = (1, 2, 3)
 DAY_LAGS = (23, 24, 25)
 
+# The share of short lags that the opening count replaces when a model trains for feedback.
+LAG_BLUR = 0.2
+
 # A chart of actual against predicted counts shows ten days of 23 forecast hours.
 TRACE_ROWS = 230
