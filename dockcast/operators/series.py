@@ -89,23 +89,35 @@ class Series:
             .select(*frame.columns)
         )
 
+    def monthly_values(self, runs: DataFrame, order: str, values: Column) -> DataFrame:
+        """Per series and month, all `values` in time order, from rows that each hold some."""
+        in_order = F.sort_array(F.collect_list(F.struct(order, values.alias("values"))))
+        return runs.groupBy(*self.block).agg(F.flatten(in_order["values"]).alias("values"))
+
     def fill_and_lag(
-        self, frame: DataFrame, value: str, lags: Mapping[str, int], *, back_fill: bool
+        self,
+        frame: DataFrame,
+        value: str,
+        lags: Mapping[str, int],
+        *,
+        back_fill: bool,
+        months: DataFrame | None = None,
     ) -> DataFrame:
         """Fill `value` forward and add one column per lag: the filled value that many rows earlier.
 
         Lags that reach before the first known value are null. With `back_fill` they take the next
         non-null value of their own column instead. That is always the first known value, and it
         exists if enough rows follow that value for the lag ever to reach it.
+
+        `months` are the frame's `monthly_values`, if there is a cheaper source of them than it.
         """
-        reach = max(lags.values())
-        in_month = self.within_month()
+        if months is None:
+            months = self.monthly_values(frame, self.time, F.array(value))
         rows = frame.withColumns(
             {
                 value: self.known_in_month(value),
                 **{name: self.known_in_month(value, lag) for name, lag in lags.items()},
-                "_row": F.row_number().over(in_month),
-                "_in_tail": F.lead(self.time, reach).over(in_month).isNull(),
+                "_row": F.row_number().over(self.within_month()),
             }
         )
 
@@ -119,27 +131,35 @@ class Series:
             return F.coalesce(lagged, F.when(F.col("_n_filled") > lag, F.col("_first")))
 
         return (
-            self.join_monthly(rows, self._lag_summary(rows, value, reach))
+            self.join_monthly(rows, self._lag_summary(months, max(lags.values())))
             .withColumns({name: completed(name, lag) for name, lag in lags.items()})
             .withColumn(value, F.coalesce(value, "_carried"))
             .select(*frame.columns, *lags)
         )
 
-    def _lag_summary(self, rows: DataFrame, value: str, reach: int) -> DataFrame:
-        """Per series and month, from rows already filled within their month:
+    def _lag_summary(self, months: DataFrame, reach: int) -> DataFrame:
+        """Per series and month, from its raw values:
 
         `_carried`, the value known when the month began; `_preceding`, the filled values before
         it, of which the last `reach` are consecutive; and, for the whole series, the `_first`
         known value and `_n_filled`, the number of rows from there on.
         """
-        known, time = F.col(value), F.col(self.time)
-        tail_row = F.when(F.col("_in_tail"), F.struct(time, known.alias("value")))
-        months = rows.groupBy(*self.block).agg(
-            F.count("*").alias("n_rows"),
-            F.count(known).alias("n_known"),
-            earliest_known(known, time).alias("first"),
-            latest_known(known, time).alias("last"),
-            F.sort_array(F.collect_list(tail_row))["value"].alias("tail"),
+        values, n_rows = F.col("values"), F.size("values")
+
+        def known_at(place: Column) -> Column:
+            last_known = F.try_element_at(F.array_compact(F.slice(values, 1, place)), F.lit(-1))
+            return F.coalesce(F.element_at(values, place), last_known)
+
+        first = F.coalesce(values[0], F.get(F.array_compact(values), 0))
+        tail_places = F.sequence(F.greatest(n_rows - reach + 1, F.lit(1)), n_rows)
+        months = months.withColumns(
+            {
+                "n_rows": n_rows,
+                "n_known": F.zeroifnull(n_rows - F.array_position(values, first) + 1),
+                "first": first,
+                "last": known_at(n_rows),
+                "tail": F.transform(tail_places, known_at),
+            }
         )
         months = months.withColumn("_carried", F.last("last", True).over(self.earlier_months()))
         tail = F.transform("tail", lambda item: F.coalesce(item, F.col("_carried")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from dockcast.plans.readings import (
 )
 from dockcast.plans.stations import with_station
 from dockcast.sources.inputs import Inputs
-from dockcast.sources.stages import FileFormat, Stage
-from dockcast.workspace import scratch_folder
+from dockcast.sources.stages import FileFormat, Stage, latest_finished
+from dockcast.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -102,20 +103,22 @@ def with_day_features(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
 def derive_features(merged: DataFrame, without: Collection[str] = ()) -> DataFrame:
     """The merged panel with its count filled and flagged, and the derived columns added.
 
-    The opening count and the change since then refer to raw counts, not filled ones. One shuffle
-    by station and month serves every window.
+    The opening count and the change since then refer to raw counts, not filled ones. The whole
+    rows are read, shuffled and sorted once. `merged` should be columnar, because two more passes
+    read a few of its columns: one for its months and categories, one for what lags carry over.
     """
     derived = feature_columns(without)
+    kinds = materialize(merged.select("year", "month", *CODED_COLUMNS).distinct(), "kinds")
+    merged = merged.withColumn("month_start", month_start(F.col("date")))
     rows = (
-        merged.withColumn("month_start", month_start(F.col("date")))
-        .transform(STATION_SERIES.gather)
+        STATION_SERIES.gather(merged)
         .withColumn(OPENING, STATION_SERIES.first_of_day(LABEL))
         .withColumn("fluctuation", F.col(LABEL) - F.col(OPENING))
-        .transform(with_day_features, merged)
-        .transform(with_lags)
+        .transform(with_lags, months=STATION_SERIES.monthly_values(merged, "ts", F.array(LABEL)))
+        .transform(with_day_features, kinds)
     )
     if "category_codes" not in without:
-        rows = label_encode(rows, CODED_COLUMNS, code_table(merged, list(CODED_COLUMNS)))
+        rows = label_encode(rows, CODED_COLUMNS, code_table(kinds, list(CODED_COLUMNS)))
     return rows.select(*MERGED_COLUMNS, *derived)
 
 
@@ -123,10 +126,14 @@ def derive_features(merged: DataFrame, without: Collection[str] = ()) -> DataFra
 class FeatureRun:
     """A saved feature table, and whether each stage was `built`, `loaded` or `unused` for it."""
 
-    table: DataFrame
+    saved: Stage
     merged_stage: str
     feature_stage: str
 
+    @property
+    def table(self) -> DataFrame:
+        return self.saved.load()
+
 
 def feature_stage(spark: SparkSession, stage_dir: str, file_format: FileFormat) -> Stage:
     """Where the feature table lies in a stage folder."""
@@ -144,24 +151,26 @@ def load_or_build_features(
 ) -> FeatureRun:
     """Return the saved feature table, building only the stages that are missing or out of date.
 
-    Saved features are out of date if they have other feature groups, or if the merged panel was
-    saved after them. Refreshing the merge therefore also rebuilds the features.
+    A finished stage is found in either format; `file_format` is that of newly built ones. Saved
+    features are out of date if they have other feature groups, or if the merged panel was saved
+    after them. Refreshing the merge therefore also rebuilds the features.
     """
-    merged = merged_stage(inputs.spark, stage_dir, file_format)
-    features = feature_stage(inputs.spark, stage_dir, file_format)
-    saved = features.saved_schema()
+    merged_in = partial(merged_stage, inputs.spark, stage_dir)
+    features_in = partial(feature_stage, inputs.spark, stage_dir)
+    merged, features = latest_finished(merged_in), latest_finished(features_in)
     current = (
-        saved is not None
-        and saved.names == [*MERGED_COLUMNS, *feature_columns(without)]
-        and not merged.is_newer_than(features)
+        features is not None
+        and features.saved_schema().names == [*MERGED_COLUMNS, *feature_columns(without)]
+        and not (merged and merged.is_newer_than(features))
     )
     if current and not (refresh_merge or refresh_features):
-        run = FeatureRun(features.load(), UNUSED, LOADED)
+        run = FeatureRun(features, UNUSED, LOADED)
     else:
-        reuse = merged.is_finished() and not refresh_merge
-        panel = merged.load() if reuse else save_merged(inputs, merged)
-        table = features.save(derive_features(panel, without))
-        run = FeatureRun(table, LOADED if reuse else BUILT, BUILT)
+        if must_merge := refresh_merge or merged is None:
+            merged = merged_in(file_format)
+            save_merged(inputs, merged)
+        run = FeatureRun(features_in(file_format), BUILT if must_merge else LOADED, BUILT)
+        run.saved.save(derive_features(merged.load_columnar(), without))
     log.info("merged stage %s, feature stage %s", run.merged_stage, run.feature_stage)
     return run
 

@@ -18,11 +18,14 @@ from dockcast.plans.readings import (
     OPENING,
     STATION_SERIES,
     flag_missing,
+    logged_span,
+    of_logged_hours,
     series_rows,
     station_days,
     with_absent_days,
 )
 from dockcast.sources.inputs import Inputs
+from dockcast.workspace import materialize
 
 ALL_LAGS = (*study.SHORT_LAGS, *study.DAY_LAGS)
 
@@ -38,20 +41,26 @@ LAG_COLUMNS = tuple(map(lag_name, ALL_LAGS))
 
 
 def with_lags(
-    rows: DataFrame, lags: Sequence[int] = ALL_LAGS, *, back_fill: bool = True
+    rows: DataFrame,
+    lags: Sequence[int] = ALL_LAGS,
+    *,
+    back_fill: bool = True,
+    months: DataFrame | None = None,
 ) -> DataFrame:
     """Flag missing counts, fill all null counts forward per station, and add row lags."""
-    columns = {lag_name(lag): lag for lag in lags}
-    return STATION_SERIES.fill_and_lag(flag_missing(rows), LABEL, columns, back_fill=back_fill)
+    columns, flagged = {lag_name(lag): lag for lag in lags}, flag_missing(rows)
+    return STATION_SERIES.fill_and_lag(flagged, LABEL, columns, back_fill=back_fill, months=months)
 
 
 def lagged_readings(status: DataFrame, lags: Sequence[int] = ALL_LAGS) -> DataFrame:
     """The distinct readings of a raw log, flagged, filled and with back-filled lags."""
-    return with_lags(series_rows(station_days(status)), lags)
+    days = station_days(status)
+    months = STATION_SERIES.monthly_values(days, "date", of_logged_hours("counts"))
+    return with_lags(series_rows(days), lags, months=months)
 
 
 def with_blurred_lags(
-    rows: DataFrame, period: tuple[date, date], probability: float = 0.2, seed: int = 0
+    rows: DataFrame, period: tuple[date, date], probability: float = study.LAG_BLUR, seed: int = 0
 ) -> DataFrame:
     """Within a period, replace each short lag by the opening count with some probability.
 
@@ -110,7 +119,7 @@ def dense_panel_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     status = Inputs(spark, input_dir).status
     logged = station_days(status).select("station_id", "date", "counts", "hour_flags")
-    days = with_absent_days(logged, status)
+    days = with_absent_days(materialize(logged, "station-days"), *logged_span())
     rows = (
         series_rows(days.withColumn("month_start", month_start(F.col("date"))), keep_absent=True)
         .where(F.col("ts").between(F.col("first_ts"), F.col("last_ts")))
@@ -125,7 +134,7 @@ def lag_noise(
     spark: SparkSession,
     input_dir: str,
     period: tuple[date, date] = study.LAST_FOLD.period(TRAIN),
-    probability: float = 0.2,
+    probability: float = study.LAG_BLUR,
     seed: int = 0,
 ) -> DataFrame:
     """Blur the short lags of training rows, so that a model copes with fed-back forecasts.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators.joins import lookup_join
@@ -14,7 +14,7 @@ from dockcast.plans.trips import has_unreadable_time, hourly_flow_columns, hourl
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.schemas import WEATHER_MEASURES
 from dockcast.sources.stages import FileFormat, Stage
-from dockcast.workspace import concurrently, scratch_folder
+from dockcast.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +42,13 @@ def with_surroundings(rows: DataFrame, inputs: Inputs) -> DataFrame:
     return lookup_join(with_station(rows, inputs, stations), weather, ["date"])
 
 
-def merge_inputs(inputs: Inputs) -> DataFrame:
+def merge_inputs(inputs: Inputs, parsed_trips: DataFrame) -> DataFrame:
     """The panel's `MERGED_COLUMNS`.
 
     Trips are reduced to station-hours first. Those are about as many as the readings, so the two
     are merged and neither is broadcast.
     """
-    flows = hourly_flows(parse_trips(inputs.trips))
+    flows = hourly_flows(parsed_trips)
     rows = readings(inputs.status).join(flows.hint("merge"), list(KEY), "left")
     rows = rows.withColumns(hourly_flow_columns())
     return with_surroundings(rows, inputs).select(*MERGED_COLUMNS)
@@ -60,11 +60,11 @@ def merged_stage(spark: SparkSession, stage_dir: str, file_format: FileFormat) -
 
 
 def save_merged(inputs: Inputs, stage: Stage) -> DataFrame:
-    """Build and save the panel, and log how many trips it could not place in time."""
-    unreadable = parse_trips(inputs.trips).where(has_unreadable_time())
-    panel, n_unreadable = concurrently(
-        inputs.spark, [lambda: stage.save(merge_inputs(inputs)), unreadable.count]
-    )
+    """Build and save the panel, and log how many trips that same pass could not place in time."""
+    seen = Observation()
+    trips = parse_trips(inputs.trips).observe(seen, F.count_if(has_unreadable_time()).alias("n"))
+    panel = stage.save(merge_inputs(inputs, trips))
+    n_unreadable = seen.get["n"]
     level = logging.WARNING if n_unreadable else logging.INFO
     log.log(level, "%d trips have an unreadable start or end time", n_unreadable)
     return panel

@@ -84,6 +84,11 @@ def logged_hours() -> Column:
     return F.bit_count("hour_flags").cast("bigint")
 
 
+def of_logged_hours(by_hour: str) -> Column:
+    """Of an array with an entry for each hour of a packed station-day, those that were logged."""
+    return F.expr(f"filter({by_hour}, (entry, hour) -> shiftright(hour_flags, 2 * hour) & 3 > 0)")
+
+
 def hourly_rows(days: DataFrame, *, keep_absent: bool = False) -> DataFrame:
     """Unpack station-days into `hour`, `ts`, `bikes_available` and `predict`.
 
@@ -123,22 +128,30 @@ def latest_counts(status: DataFrame) -> DataFrame:
     )
 
 
-def with_absent_days(days: DataFrame, status: DataFrame) -> DataFrame:
-    """Complete station-days to every `date` from a station's `first_ts` to its `last_ts`.
+def logged_span() -> list[Column]:
+    """Aggregates over packed station-days: their `first_ts` and their `last_ts`."""
+    hours = of_logged_hours(f"sequence(0, {HOURS_PER_DAY - 1})")
+    return [
+        F.min(clock_hour(F.col("date"), F.array_min(hours))).alias("first_ts"),
+        F.max(clock_hour(F.col("date"), F.array_max(hours))).alias("last_ts"),
+    ]
+
+
+def with_absent_days(days: DataFrame, *of_station: Column) -> DataFrame:
+    """Complete station-days to every `date` from a station's first to its last.
 
-    The other columns are null on the added days.
+    The aggregates `of_station` are added to all days. The other columns are null on the new ones.
     """
-    ts = clock_hour(status_date(), F.col("hour"))
-    spans = status.groupBy("station_id").agg(
-        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")
+    spans = days.groupBy("station_id").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), *of_station
     )
-    days_in = F.explode(F.sequence(F.lit(0), F.datediff("last_ts", "first_ts")))
+    days_in = F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day")))
     # The log compresses so well that its file size would pass the days off as fit to broadcast.
     return (
         spans.withColumn("days_in", days_in)
-        .withColumn("date", F.date_add(F.col("first_ts").cast("date"), "days_in"))
+        .withColumn("date", F.date_add("first_day", "days_in"))
         .join(days.hint("merge"), ["station_id", "date"], "left")
-        .drop("days_in")
+        .drop("first_day", "last_day", "days_in")
     )
 
 
