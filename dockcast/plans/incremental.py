@@ -6,16 +6,16 @@ it through its first update.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast import study
-from dockcast.functions.times import midnight, month_start, parse_hour
+from dockcast.functions.times import midnight, month_start, parse_hour, stated_months_since
 from dockcast.operators.ordering import first_per_group
-from dockcast.plans.flow_profiles import BY_SLOT, flow_profiles
+from dockcast.plans.flow_profiles import BY_SLOT
 from dockcast.plans.lags import ALL_LAGS, LAG_COLUMNS, with_lags
 from dockcast.plans.readings import (
     KEY,
@@ -29,15 +29,11 @@ from dockcast.plans.readings import (
     station_days,
 )
 from dockcast.plans.trips import SIDES, parse_trips, trip_legs
-from dockcast.sources import files
 from dockcast.sources.inputs import Inputs
-from dockcast.sources.ledger import DELIVERY, MONTH, Ledger, MonthlyTable
+from dockcast.sources.keyed_table import BULK, LIVE, KeyedTable, Layout
 from dockcast.sources.stages import Stage, load_together
 from dockcast.workspace import materialize, scratch_folder
 
-# The jobs apply their update twice, as a scheduler's retry would. The second time changes nothing.
-_ATTEMPTS = 2
-
 _RIDER_COUNTS = tuple(f"{side}_{rider}" for side in SIDES for rider in ("cus", "sub"))
 _HOUR_COUNTS = tuple(f"hour_{name}" for name in _RIDER_COUNTS)
 
@@ -45,51 +41,30 @@ _HOUR_COUNTS = tuple(f"hour_{name}" for name in _RIDER_COUNTS)
 class FlowPanel:
     """A saved panel of counts and hourly trip flows that deliveries are merged into.
 
-    What each delivery adds to a station-hour is kept in a ledger. So a late trip corrects an old
-    hour, and a trip that comes before its hour's reading is not lost.
+    A late trip corrects an old hour. A trip that comes before its hour's reading waits in a row
+    that is not shown until then.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        counts = ", ".join(f"{name} bigint" for name in _HOUR_COUNTS)
-        row = f"station_id bigint, ts timestamp_ntz, {LABEL} double, {counts}"
-        self._ledger = Ledger(spark, f"{folder}/ledger", f"{row}, logged boolean")
-        self._panel = MonthlyTable(
-            spark, f"{folder}/panel", f"{row}, added_in bigint, changed_in bigint"
-        )
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = LIVE):
+        counts = ", ".join(f"{name} bigint" for name in (*_HOUR_COUNTS, "added_in", "changed_in"))
+        columns = f"station_id bigint, ts timestamp_ntz, {LABEL} double, {counts}"
+        combine = {name: F.sum(name) for name in _HOUR_COUNTS} | {
+            LABEL: F.max(LABEL),
+            "added_in": F.min("added_in"),
+            "changed_in": F.max("changed_in"),
+        }
+        self._panel = KeyedTable(spark, f"{folder}/panel", columns, KEY, layout, "ts", combine)
 
     def merge(self, status: DataFrame, trips: DataFrame, delivery: int) -> None:
         """Merge raw readings and trips by station and hour, unless this delivery is already in.
 
-        Only the months that they touch are rewritten.
+        Only the partitions that they touch are read and rewritten.
         """
-        receipt = f"{self.folder}/merged-deliveries/{delivery}"
-        if files.exists(self.spark, receipt):
-            return
-        legs = trip_legs(parse_trips(trips)).select(*KEY, *_RIDER_COUNTS).toDF(*KEY, *_HOUR_COUNTS)
-        logged = readings(status).select(*KEY, LABEL, F.lit(True).alias("logged"))
-        merged = [
-            F.max(LABEL).alias(LABEL),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in _HOUR_COUNTS),
-        ]
-        contribution = (
-            logged.unionByName(legs, allowMissingColumns=True)
-            .groupBy(*KEY)
-            .agg(*merged, F.bool_or("logged").alias("logged"))
-            .withColumn(MONTH, month_start(F.col("ts")))
-        )
-        months = self._ledger.record(contribution, delivery)
-
-        adds_trips = F.greatest(*_HOUR_COUNTS) > 0
-        rows = self._ledger.read(months).groupBy(*KEY, MONTH)
-        rows = rows.agg(
-            *merged,
-            F.min(F.when(F.col("logged"), F.col(DELIVERY))).alias("added_in"),
-            F.max(F.when(adds_trips, F.col(DELIVERY))).alias("changed_in"),
-        )
-        self._panel.replace_months(rows.where(F.col("added_in").isNotNull()))
-        files.write_text(self.spark, receipt, "".join(f"{month}\n" for month in months))
+        legs = trip_legs(parse_trips(trips)).where(F.greatest(*_RIDER_COUNTS) > 0)
+        legs = legs.select(*KEY, *_RIDER_COUNTS, F.lit(delivery))
+        logged = readings(status).select(*KEY, LABEL, F.lit(delivery).alias("added_in"))
+        rows = logged.unionByName(legs.toDF(*KEY, *_HOUR_COUNTS, "changed_in"), True)
+        self._panel.merge(rows.fillna(0, _HOUR_COUNTS), delivery)
 
     def read(self, latest_delivery: int) -> DataFrame:
         """The panel, and whether the latest delivery `inserted`, `updated` or `kept` each row."""
@@ -98,7 +73,8 @@ class FlowPanel:
             .when(F.col("changed_in") == latest_delivery, "updated")
             .otherwise("kept")
         )
-        return self._panel.read().select(*KEY, LABEL, *_HOUR_COUNTS, outcome.alias("outcome"))
+        logged = self._panel.read().where(F.col("added_in").isNotNull())
+        return logged.select(*KEY, LABEL, *_HOUR_COUNTS, outcome.alias("outcome"))
 
 
 class LagTable:
@@ -166,49 +142,70 @@ class LagTable:
 
 
 class RollingFlowProfile:
-    """The saved 26-week counts of `starts` and `ends` per slot, moved from cutoff to cutoff.
+    """The saved 26-week counts of `starts` and `ends` per slot, moved from month to month.
 
-    A move first saves its changes, for consumers that keep a copy of the profile, and then applies
-    them. The changes come from counting the new window, not from adding and subtracting the weeks
-    at its edges: trips arrive months late, and would be subtracted without ever having been added.
+    Each trip is parsed once, on delivery, into partial counts by the first and the last monthly
+    cutoff that it serves. A late trip thus updates the same counts as a punctual one would have.
+    A move sums the counts that serve the new cutoff, and saves its changes for consumers that keep
+    a copy of the profile.
     """
 
     _COUNTS = ("starts", "ends")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BULK):
         self.spark = spark
         self.folder = folder
+        self._partial = KeyedTable(
+            spark,
+            f"{folder}/partial-counts",
+            "station_id bigint, week_num int, hour int, first_cutoff date, last_cutoff date, "
+            "starts bigint, ends bigint",
+            [*SLOT, "first_cutoff", "last_cutoff"],
+            layout,
+            day="last_cutoff",
+            combine={name: F.sum(name) for name in self._COUNTS},
+        )
+
+    def add(self, trips: DataFrame, delivery: int) -> None:
+        """Count a delivery of raw trips, however late, unless it is already in."""
+        last_day = F.date_add(F.col("start_ts").cast("date"), BY_SLOT.lookback_days)
+        served = {
+            "first_cutoff": F.add_months(month_start(F.col("end_ts")), 1),
+            "last_cutoff": month_start(last_day),
+        }
+        counted = F.expr("first_cutoff <= last_cutoff AND is_customer + is_subscriber > 0")
+        legs = trip_legs(parse_trips(trips).withColumns(served), only=counted)
+        slots = legs.withColumns({"week_num": F.weekday("ts"), "hour": F.hour("ts")})
+        sums = (F.sum(f"{side}_any").alias(name) for side, name in zip(SIDES, self._COUNTS))
+        self._partial.merge(slots.groupBy(*SLOT, *served).agg(*sums), delivery)
 
     def read(self, cutoff: date) -> DataFrame:
         """The saved profile of a cutoff."""
         return self._profile(cutoff).load()
 
-    def start(self, trips: DataFrame, cutoff: date) -> DataFrame:
-        """Count and save the profile of a first cutoff."""
-        return self._profile(cutoff).save(self._count(trips, cutoff))
+    def start(self, cutoff: date) -> DataFrame:
+        """Save the profile of a first cutoff."""
+        return self._profile(cutoff).save(self._count(cutoff))
 
-    def roll_forward(self, trips: DataFrame, cutoff: date, next_cutoff: date) -> DataFrame:
+    def roll_forward(self, cutoff: date, next_cutoff: date) -> DataFrame:
         """Reach `next_cutoff` unless that was done before, and return what changed in each slot."""
         saved, target = self.read(cutoff), self._profile(next_cutoff)
         change_log = Stage(self.spark, f"{self.folder}/changes-{cutoff}-to-{next_cutoff}")
-        if target.is_finished() and change_log.is_finished():
-            return change_log.load()
-        changes = change_log.save(self._changes(saved, self._count(trips, next_cutoff)))
-        outcome = F.col("outcome")
-        untouched = saved.join(changes.where(outcome != "kept"), list(SLOT), "left_anti")
-        upserts = changes.where(outcome.isin("inserted", "updated")).select(
-            *SLOT, *(F.col(f"new_{name}").alias(name) for name in self._COUNTS)
-        )
-        target.save(untouched.unionByName(upserts))
-        return changes
+        if not (target.is_finished() and change_log.is_finished()):
+            changes = change_log.save(self._changes(saved, self._count(next_cutoff)))
+            counts = (F.col(f"new_{name}").alias(name) for name in self._COUNTS)
+            target.save(changes.where(F.col("outcome") != "deleted").select(*SLOT, *counts))
+        return change_log.load()
 
     def _profile(self, cutoff: date) -> Stage:
         return Stage(self.spark, f"{self.folder}/profile-{cutoff}")
 
-    def _count(self, trips: DataFrame, cutoff: date) -> DataFrame:
-        profile = flow_profiles(trips, [cutoff], [BY_SLOT])
-        counts = profile.select(*SLOT, "start_total", "end_total").toDF(*SLOT, *self._COUNTS)
-        return counts.where(F.greatest(*self._COUNTS) > 0)
+    def _count(self, cutoff: date) -> DataFrame:
+        if cutoff.day != 1:
+            raise ValueError("a cutoff must be the first day of a month")
+        serves = F.lit(cutoff).between(F.col("first_cutoff"), F.col("last_cutoff"))
+        slots = self._partial.read(since=cutoff).where(serves).groupBy(*SLOT)
+        return slots.agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
     def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
         old, new = ([f"{age}_{name}" for name in self._COUNTS] for age in ("old", "new"))
@@ -227,17 +224,17 @@ def panel_flow_upsert(
     input_dir: str,
     output_dir: str | None = None,
     boundary: date = study.CUTOFF,
+    layout: Layout = BULK,
 ) -> DataFrame:
     """Save the panel as it was known on a day, then merge in all later readings and trips.
 
     A trip is known once it has ended. `outcome` shows which earlier hours the later trips correct.
     """
     inputs = Inputs(spark, input_dir)
-    panel = FlowPanel(spark, output_dir or scratch_folder(spark, "flow-panel"))
+    panel = FlowPanel(spark, output_dir or scratch_folder(spark, "flow-panel"), layout)
     ended = F.coalesce(parse_hour(F.col("end_date")) < midnight(boundary), F.lit(False))
     panel.merge(dated(inputs.status, end=boundary), inputs.trips.where(ended), delivery=1)
-    for _ in range(_ATTEMPTS):
-        panel.merge(dated(inputs.status, start=boundary), inputs.trips.where(~ended), delivery=2)
+    panel.merge(dated(inputs.status, start=boundary), inputs.trips.where(~ended), delivery=2)
     return panel.read(latest_delivery=2)
 
 
@@ -251,8 +248,7 @@ def feature_month_append(
     status = Inputs(spark, input_dir).status
     table = LagTable(spark, output_dir or scratch_folder(spark, "lag-table"))
     table.append(dated(status, end=boundary))
-    for _ in range(_ATTEMPTS):
-        table.append(dated(status, start=boundary))
+    table.append(dated(status, start=boundary))
     appended = table.read().where(F.col("date") >= boundary)
     return appended.select(*KEY, "predict", LABEL, OPENING, *LAG_COLUMNS)
 
@@ -267,7 +263,10 @@ def flow_profile_roll_forward(
     """Save the 26-week flow profile of a cutoff, move it to the next, and report each slot."""
     trips = Inputs(spark, input_dir).trips
     profile = RollingFlowProfile(spark, output_dir or scratch_folder(spark, "flow-profile"))
-    profile.start(trips, cutoff)
-    for _ in range(_ATTEMPTS):
-        changes = profile.roll_forward(trips, cutoff, next_cutoff)
-    return changes
+    first_day = cutoff - timedelta(BY_SLOT.lookback_days)
+    recent = trips.where(stated_months_since(F.col("start_date"), first_day) >= 0)
+    ended, ends = (stated_months_since(F.col("end_date"), day) < 0 for day in (cutoff, next_cutoff))
+    profile.add(recent.where(ended), delivery=1)
+    profile.start(cutoff)
+    profile.add(recent.where(~ended & ends), delivery=2)
+    return profile.roll_forward(cutoff, next_cutoff)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockcast import study
@@ -17,77 +17,118 @@ from dockcast.plans.readings import (
     HOURS_PER_DAY,
     KEY,
     LABEL,
+    OBSERVED,
     OPENING,
     SLOT,
     STATION_SERIES,
     dated,
     flag_missing,
-    series_rows,
+    hourly_rows,
     station_days,
     status_date,
 )
 from dockcast.sources import schemas
 from dockcast.sources.inputs import Inputs
-from dockcast.sources.ledger import DELIVERY, MONTH, Ledger, MonthlyTable
+from dockcast.sources.keyed_table import LIVE, KeyedTable, Layout
 from dockcast.sources.stages import Stage
 from dockcast.streaming.job import StreamJob
+from dockcast.workspace import cached
 
 _KEY_COLUMNS = "station_id bigint, ts timestamp_ntz"
+_STATION_DAY = ["station_id", "date"]
+_STATION_MONTH = ["station_id", "month_start"]
+_DAY_BIT = "shiftleft(1L, day - 1)"
+
+
+def _last_day(bits: Column) -> Column:
+    """The latest of the days of `month_start` that some bits stand for, if any."""
+    return F.when(bits > 0, F.date_add("month_start", F.length(F.bin(bits)) - 1))
+
+
+def _first_day(bits: Column) -> Column:
+    return _last_day(bits.bitwiseAND(-bits))
 
 
 class GapFill(StreamJob):
     """Keeps `filled` current: every reading with its filled count and its day's opening count.
 
-    A late reading revises its own month, and later months only if it is now the last count before
-    them. To tell that without reading those months, each batch also records its `closings`: per
-    station and month, the last count that it brought.
+    A reading can revise its own day and the station's next ones, up to the next that has a count.
+    To find those without reading any, a `calendar` has a bit for each day of a station's month on
+    which it `logged`, and for each on which it `counted`.
     """
 
     source = schemas.STATUS
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = LIVE):
         super().__init__(spark, folder)
-        raw = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.source.schema)
-        self._arrived = Ledger(spark, f"{folder}/ledger", raw)
-        self._closings = Ledger(spark, f"{folder}/closings", f"{_KEY_COLUMNS}, count double")
-        self._filled = MonthlyTable(
+        self._calendar = KeyedTable(
             spark,
-            f"{folder}/filled",
-            f"{_KEY_COLUMNS}, predict int, {LABEL} double, {OPENING} double",
+            f"{folder}/calendar",
+            "station_id bigint, month_start date, logged bigint, counted bigint",
+            _STATION_MONTH,
+            layout,
+            combine={name: F.bit_or(name) for name in ("logged", "counted")},
         )
+        columns = f"{_KEY_COLUMNS}, predict int, {LABEL} double, {OPENING} double, raw double"
+        self._filled = KeyedTable(spark, f"{folder}/filled", columns, KEY, layout, day="ts")
 
     def save_batch(self, batch: DataFrame, number: int) -> None:
-        touched = self._arrived.record(batch.withColumn(MONTH, month_start(status_date())), number)
-        self._closings.record(self._closings_of(touched, number), number)
-
-        carried = self._carried_counts()
-        revised = carried.where(F.col("carried")[DELIVERY] == number).select(MONTH).distinct()
-        months = {*touched, *(month for (month,) in revised.collect())}
-        rows = (
-            flag_missing(series_rows(station_days(self._arrived.read(months))))
-            .withColumn(LABEL, STATION_SERIES.known_in_month(LABEL))
-            .transform(STATION_SERIES.join_monthly, carried)
-            .withColumn(LABEL, F.coalesce(LABEL, "carried.count"))
-        )
-        self._filled.replace_months(rows.select(*KEY, "predict", LABEL, OPENING, MONTH))
+        with cached(station_days(batch)) as days:
+            counted = f"if({OPENING} IS NULL, 0, {_DAY_BIT}) AS counted"
+            self._calendar.merge(days.selectExpr("*", f"{_DAY_BIT} AS logged", counted), number)
+            with cached(self._days_needed(days)) as needed:
+                self._filled.merge(self._changed_rows(days, needed), number)
 
     def read(self) -> DataFrame:
-        return self._filled.read().drop(MONTH)
-
-    def _closings_of(self, months: list[date], number: int) -> DataFrame:
-        count, ts = F.col(LABEL), clock_hour(status_date(), F.col("hour"))
-        batch = self._arrived.read(months).where(F.col(DELIVERY) == number)
-        return batch.groupBy("station_id", MONTH).agg(
-            F.max(F.when(count.isNotNull(), ts)).alias("ts"), latest_known(count, ts).alias("count")
+        return self._filled.read().drop("raw")
+
+    def _days_needed(self, arrived: DataFrame) -> DataFrame:
+        """The station-days that may be `revised`, and the last one with a count before each run."""
+        calendar, counted, bit = self._calendar.read(), F.col("counted"), F.expr(_DAY_BIT)
+        backwards = Window.partitionBy("station_id").orderBy(F.desc("month_start"))
+        later_months = backwards.rowsBetween(Window.unboundedPreceding, -1)
+        source = F.coalesce(_last_day(counted.bitwiseAND(bit - 1)), "last_before")
+        until = F.coalesce(_first_day(counted.bitwiseAND(-2 * bit)), "first_after", F.lit(date.max))
+        runs = (
+            calendar.withColumns(
+                {
+                    "last_before": F.max(_last_day(counted)).over(STATION_SERIES.earlier_months()),
+                    "first_after": F.min(_first_day(counted)).over(later_months),
+                }
+            )
+            .join(arrived, _STATION_MONTH)
+            .groupBy("station_id", until.alias("until"))
+            .agg(F.min("date").alias("since"), F.min_by(source, "date").alias("source"))
         )
-
-    def _carried_counts(self) -> DataFrame:
-        """Per station and month: the last count before it, and the delivery that brought that."""
-        closing = F.when(F.col("ts").isNotNull(), F.struct("ts", "count", DELIVERY))
-        closings = self._closings.read().groupBy("station_id", MONTH)
-        carried = F.max("closing").over(STATION_SERIES.earlier_months())
-        return closings.agg(F.max(closing).alias("closing")).select(
-            "station_id", MONTH, carried.alias("carried")
+        revised = (
+            runs.join(calendar, "station_id")
+            .where(F.col("month_start").between(month_start(F.col("since")), F.col("until")))
+            .selectExpr("*", "explode(sequence(1, 31)) AS day")
+            .where(f"logged & {_DAY_BIT} > 0")
+            .withColumn("date", F.date_add("month_start", F.col("day") - 1))
+            .where("date BETWEEN since AND until")
+        )
+        sources = runs.select("station_id", "source", F.lit(False)).dropna()
+        return revised.select(*_STATION_DAY, F.lit(True).alias("revised")).union(sources)
+
+    def _changed_rows(self, arrived: DataFrame, needed: DataFrame) -> DataFrame:
+        stored = self._filled.read_around(needed.withColumnRenamed("date", "ts"))
+        before = stored.withColumn("date", F.col("ts").cast("date"))
+        before = before.join(needed, _STATION_DAY, "left_semi")
+        as_sent = {LABEL: F.col("raw"), "predict": F.greatest("predict", F.lit(OBSERVED))}
+        columns = [*KEY, "date", "predict", LABEL]
+        rows = before.withColumns(as_sent).select(columns)
+        return (
+            rows.union(hourly_rows(arrived).select(columns))
+            .withColumn("month_start", month_start(F.col("date")))
+            .transform(STATION_SERIES.gather)
+            .distinct()
+            .withColumns({"raw": F.col(LABEL), OPENING: STATION_SERIES.first_of_day(LABEL)})
+            .transform(flag_missing)
+            .transform(STATION_SERIES.fill_forward, LABEL)
+            .join(needed.where("revised"), _STATION_DAY, "left_semi")
+            .select(stored.columns)
+            .subtract(before.select(stored.columns))
         )
 
 
@@ -95,16 +136,22 @@ class StationState(StreamJob):
     """Keeps `state` current: each station's latest count, and whether it is near empty or full.
 
     The state is one row per station, so it lives in Spark's state store. It is a maximum over
-    clock time, which a late or resent row cannot displace.
+    clock time, which a late or resent row cannot displace. Only the stations of a batch are saved.
     """
 
     source = schemas.STATUS
-    output_mode = "complete"
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, stations: DataFrame, layout: Layout = LIVE
+    ):
         super().__init__(spark, folder)
         self._capacities = stations.select("station_id", "dock_count")
-        self._state = Stage(spark, f"{folder}/state")
+        columns = (
+            "station_id bigint, last_seen timestamp_ntz, last_counted timestamp_ntz, "
+            f"{LABEL} double, near_empty boolean, near_full boolean"
+        )
+        self._state = KeyedTable(spark, f"{folder}/state", columns, ["station_id"], layout)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         count, ts = F.col(LABEL), F.col("ts")
@@ -121,10 +168,13 @@ class StationState(StreamJob):
         )
 
     def save_batch(self, batch: DataFrame, number: int) -> None:
-        self._state.save(batch)
+        # Even a batch that is already merged must be computed, or the state store would miss it.
+        with cached(batch):
+            batch.count()
+            self._state.merge(batch, number)
 
     def read(self) -> DataFrame:
-        return self._state.load()
+        return self._state.read()
 
 
 class DayAheadForecast(StreamJob):
@@ -135,20 +185,18 @@ class DayAheadForecast(StreamJob):
 
     source = schemas.STATUS
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model, cutoff: date):
+    def __init__(
+        self, spark: SparkSession, folder: str, model: Model, cutoff: date, layout: Layout = LIVE
+    ):
         super().__init__(spark, folder)
         self._model = model
         self._cutoff = cutoff
-        self._issued = Ledger(
-            spark, f"{folder}/issued", f"station_id bigint, date date, {OPENING} double"
-        )
-        self._forecasts = Ledger(
-            spark, f"{folder}/forecasts", f"{_KEY_COLUMNS}, opening double, prediction double"
-        )
+        columns = f"{_KEY_COLUMNS}, opening double, prediction double"
+        self._forecasts = KeyedTable(spark, f"{folder}/forecasts", columns, KEY, layout, day="ts")
 
     @classmethod
     def from_history(
-        cls, inputs: Inputs, folder: str, cutoff: date = study.CUTOFF
+        cls, inputs: Inputs, folder: str, cutoff: date = study.CUTOFF, layout: Layout = LIVE
     ) -> DayAheadForecast:
         """Forecast by each slot's mean change in the 13 weeks before a cutoff.
 
@@ -158,33 +206,23 @@ class DayAheadForecast(StreamJob):
         if not profile.is_finished():
             totals = read_slot_totals(inputs, [cutoff])
             profile.save(totals.select(*SLOT, mean_change().alias("mean_change")))
-        return cls(inputs.spark, folder, SlotChangeModel(profile.load()), cutoff)
+        return cls(inputs.spark, folder, SlotChangeModel(profile.load()), cutoff, layout)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         counted_midnight = (F.col("hour") == 0) & F.col(LABEL).isNotNull()
         midnights = dated(arrivals, start=self._cutoff).where(counted_midnight)
-        return midnights.select(
-            "station_id",
-            status_date().alias("date"),
-            F.col(LABEL).alias(OPENING),
-            month_start(status_date()).alias(MONTH),
-        )
+        opening = F.col(LABEL).alias(OPENING)
+        return midnights.select("station_id", status_date().alias("date"), opening)
 
     def save_batch(self, batch: DataFrame, number: int) -> None:
-        unseen = self._issued.unseen(batch.distinct(), ["station_id", "date"], number)
-        months = self._issued.record(unseen, number)
-        days = self._issued.read(months).where(F.col(DELIVERY) == number)
-        hours = days.withColumn("week_num", F.weekday("date")).withColumn(
-            "hour", F.explode(F.sequence(F.lit(1), F.lit(HOURS_PER_DAY - 1)))
-        )
-        forecasts = self._model.predict(hours).select(
-            "station_id",
-            clock_hour(F.col("date"), F.col("hour")).alias("ts"),
-            F.col(OPENING).alias("opening"),
-            "prediction",
-            MONTH,
+        hours = (
+            batch.distinct()
+            .withColumn("week_num", F.weekday("date"))
+            .withColumn("hour", F.explode(F.sequence(F.lit(1), F.lit(HOURS_PER_DAY - 1))))
+            .withColumn("ts", clock_hour(F.col("date"), F.col("hour")))
         )
-        self._forecasts.record(forecasts, number)
+        forecasts = self._model.predict(hours).withColumnRenamed(OPENING, "opening")
+        self._forecasts.merge(forecasts, number)
 
     def read(self) -> DataFrame:
-        return self._forecasts.read().drop(MONTH, DELIVERY)
+        return self._forecasts.read()

@@ -2,29 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.functions.times import month_start
 from dockcast.plans.readings import KEY
-from dockcast.plans.trips import (
-    FLOW_COUNTS,
-    hourly_flow_columns,
-    hourly_flows,
-    parse_trips,
-    summed_flows,
-)
+from dockcast.plans.trips import FLOW_COUNTS, hourly_flow_columns, hourly_flows, parse_trips
 from dockcast.sources import schemas
-from dockcast.sources.ledger import MONTH, Ledger, MonthlyTable
+from dockcast.sources.keyed_table import LIVE, KeyedTable, Layout
 from dockcast.streaming.job import StreamJob
+from dockcast.workspace import cached
 
 ACCEPTED = "accepted"
 
-# The month under which trips without a readable start are filed.
-_UNDATED = date(1970, 1, 1)
-
 _TYPED_TRIP = {
     "trip_id": "bigint",
     "start_time": "timestamp_ntz",
@@ -41,35 +30,24 @@ class TripIngest(StreamJob):
     """Lands each trip exactly once: sound ones in `accepted`, the others in `quarantine`.
 
     Quarantined trips keep their raw text and say what is wrong with them. Copies of a trip have
-    the same start, so a resent trip is looked for in that month only.
+    the same start, so a resent trip is looked for in one partition only.
     """
 
     source = schemas.TRIPS
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = LIVE):
         super().__init__(spark, folder)
         typed = ", ".join(f"{name} {kind}" for name, kind in _TYPED_TRIP.items())
         raw = ", ".join(f"{name} string" for name in _RAW_TIMES)
-        self.accepted = Ledger(spark, f"{folder}/accepted", typed)
-        self.quarantine = Ledger(spark, f"{folder}/quarantine", f"{typed}, {raw}")
+        filing = {"key": ["trip_id"], "layout": layout, "day": "start_time"}
+        self.accepted = KeyedTable(spark, f"{folder}/accepted", typed, **filing)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", f"{typed}, {raw}", **filing)
 
     def save_batch(self, batch: DataFrame, number: int) -> None:
-        filing = {
-            "verdict": F.coalesce("problem", F.lit(ACCEPTED)),
-            MONTH: F.coalesce(month_start(F.col("start_time")), F.lit(_UNDATED)),
-        }
-        trips = parse_trips(batch.distinct()).withColumns(filing)
-        trips = trips.select(*_TYPED_TRIP, *_RAW_TIMES, MONTH).persist()
-        sound = F.col("verdict") == ACCEPTED
-        destinations = {
-            self.accepted: trips.where(sound).drop(*_RAW_TIMES),
-            self.quarantine: trips.where(~sound),
-        }
-        try:
-            for table, rows in destinations.items():
-                table.record(table.unseen(rows, ["trip_id"], number), number)
-        finally:
-            trips.unpersist()
+        judged = parse_trips(batch).withColumn("verdict", F.coalesce("problem", F.lit(ACCEPTED)))
+        with cached(judged.select(*_TYPED_TRIP, *_RAW_TIMES)) as trips:
+            self.accepted.merge(trips.where(F.col("verdict") == ACCEPTED), number)
+            self.quarantine.merge(trips.where(F.col("verdict") != ACCEPTED), number)
 
     def read(self) -> DataFrame:
         """Every trip that has arrived, from either table, with its `verdict`."""
@@ -82,19 +60,15 @@ class HourlyFlows(StreamJob):
 
     source = schemas.TRIPS
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = LIVE):
         super().__init__(spark, folder)
-        key = "station_id bigint, ts timestamp_ntz"
         counts = ", ".join(f"{name} bigint" for name in FLOW_COUNTS)
-        flows = ", ".join(f"{name} bigint" for name in hourly_flow_columns())
-        self._ledger = Ledger(spark, f"{folder}/ledger", f"{key}, {counts}")
-        self._flows = MonthlyTable(spark, f"{folder}/flows", f"{key}, {flows}")
+        columns = f"station_id bigint, ts timestamp_ntz, {counts}"
+        sums = {name: F.sum(name) for name in FLOW_COUNTS}
+        self._flows = KeyedTable(spark, f"{folder}/flows", columns, KEY, layout, "ts", sums)
 
     def save_batch(self, batch: DataFrame, number: int) -> None:
-        counts = hourly_flows(parse_trips(batch)).withColumn(MONTH, month_start(F.col("ts")))
-        months = self._ledger.record(counts, number)
-        totals = self._ledger.read(months).groupBy(*KEY, MONTH).agg(*summed_flows())
-        self._flows.replace_months(totals.withColumns(hourly_flow_columns()).drop(*FLOW_COUNTS))
+        self._flows.merge(hourly_flows(parse_trips(batch)), number)
 
     def read(self) -> DataFrame:
-        return self._flows.read().drop(MONTH)
+        return self._flows.read().withColumns(hourly_flow_columns()).drop(*FLOW_COUNTS)

@@ -6,9 +6,10 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from dockcast.plans.flow_profiles import flow_profile_slot
 from dockcast.plans.incremental import FlowPanel, LagTable, RollingFlowProfile
 from dockcast.plans.incremental_sql import APPENDED_FEATURES_SQL
-from dockcast.plans.readings import dated
+from dockcast.plans.readings import SLOT, dated
 from dockcast.sources import schemas
 from dockcast.sources.inputs import Inputs
 from dockcast.workspace import small_table
@@ -36,18 +37,16 @@ def test_a_delivery_corrects_old_hours_once_however_often_it_is_merged(spark, tm
     ahead_of_its_reading = (1, "7/1/2015 8:00", 1, None, None, "Customer")
     late = (2, "6/1/2015 8:00", 1, "7/1/2015 8:10", 1, "Subscriber")
     panel.merge(status_of(spark, [may, june]), trips_of(spark, [ahead_of_its_reading]), 1)
-    untouched = data_files(tmp_path, "panel/*=2015-05-01")
+    untouched = data_files(tmp_path, "panel/period=2015-05-01/*")
 
-    for receipt_lost in (False, False, True):
-        if receipt_lost:
-            (tmp_path / "merged-deliveries" / "2").unlink()
+    for _ in range(2):
         panel.merge(status_of(spark, [june, july]), trips_of(spark, [late, late]), 2)
         assert tuples(panel.read(2).orderBy("ts").drop("station_id", "ts")) == [
             (5.0, 0, 0, 0, 0, "kept"),
             (5.0, 0, 2, 0, 0, "updated"),
             (5.0, 1, 0, 0, 2, "inserted"),
         ]
-    assert untouched and data_files(tmp_path, "panel/*=2015-05-01") == untouched
+    assert untouched and data_files(tmp_path, "panel/period=2015-05-01/*") == untouched
 
 
 def test_appending_again_adds_nothing_and_rewrites_nothing(spark, awkward_dir, tmp_path):
@@ -96,12 +95,16 @@ def test_a_reading_older_than_saved_ones_is_refused(spark, tmp_path):
 def test_a_rolled_profile_equals_a_fresh_one_despite_late_trips(spark, awkward_dir, tmp_path):
     trips = Inputs(spark, awkward_dir).trips
     profile = RollingFlowProfile(spark, f"{tmp_path}/rolled")
-    profile.start(trips.where("trip_id % 5 > 0"), JULY)
-    changes = profile.roll_forward(trips, JULY, AUGUST).toArrow()
+    profile.add(trips.where("trip_id % 5 > 0"), 1)
+    profile.start(JULY)
+    for _ in range(2):
+        profile.add(trips.where("trip_id % 5 = 0"), 2)
+    changes = profile.roll_forward(JULY, AUGUST).toArrow()
     saved = data_files(tmp_path, "rolled/*")
 
     assert set(changes["outcome"].to_pylist()) == {"inserted", "updated", "deleted", "kept"}
-    assert_same_rows(profile.roll_forward(trips, JULY, AUGUST), changes)
+    assert_same_rows(profile.roll_forward(JULY, AUGUST), changes)
     assert data_files(tmp_path, "rolled/*") == saved
-    fresh = RollingFlowProfile(spark, f"{tmp_path}/fresh").start(trips, AUGUST)
-    assert_same_rows(profile.read(AUGUST), fresh)
+    fresh = flow_profile_slot(spark, awkward_dir, AUGUST)
+    fresh = fresh.selectExpr(*SLOT, "wh_start_total AS starts", "wh_end_total AS ends")
+    assert_same_rows(profile.read(AUGUST), fresh.where("starts + ends > 0"))

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast.plans.ingest import ingest_csv
-from dockcast.sources.csv_files import write_csv
-from dockcast.sources.inputs import Inputs, read_input
-from dockcast.sources.ledger import Ledger, MonthlyTable
-from dockcast.sources.schemas import INPUT_TABLES
+from dockcast.sources import csv_files
+from dockcast.sources.csv_files import QUOTED_LINE_BREAKS, write_csv
+from dockcast.sources.inputs import Inputs, read_csv_input, read_input
+from dockcast.sources.keyed_table import BULK, LIVE, KeyedTable
+from dockcast.sources.schemas import INPUT_TABLES, TRIPS, WEATHER
 from dockcast.sources.stages import Stage
 from dockcast.workspace import concurrently, materialize, shared_folder, small_table
 from tests.comparison import assert_same_rows, tuples
@@ -58,6 +59,38 @@ def test_a_file_that_does_not_fit_its_schema_is_refused(spark, tmp_path, content
         Inputs(spark, str(tmp_path)).stations.collect()
 
 
+# These values are made up, and malformed on purpose.
+@pytest.mark.parametrize(
+    "start", ["2014,72", "2014-03,72", "2014-03-05 junk,72", "2014-02-30,72", "2014-03-05,72F"]
+)
+def test_a_date_or_number_that_spark_would_guess_at_is_refused(spark, tmp_path, start):
+    (tmp_path / "weather.csv").write_text(f"{','.join(WEATHER.columns)}\n{start}{',' * 9}\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        Inputs(spark, str(tmp_path)).weather.select("events").collect()
+
+
+def test_one_csv_file_is_landed_in_many_and_split_only_by_declaration(spark, configure, tmp_path):
+    lines = (f"{n},7/1/2015 8:00,{n},7/1/2015 8:05,2,Customer" for n in range(20_000))
+    (tmp_path / "trips.csv").write_text("\n".join([",".join(TRIPS.columns), *lines]))
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 10_000)
+    landed = Inputs(spark, str(tmp_path)).trips
+    assert len(landed.inputFiles()) > 1 and landed.inputFiles()[0].endswith(".parquet")
+    assert read_csv_input(spark, str(tmp_path), TRIPS).rdd.getNumPartitions() == 1
+
+    configure(QUOTED_LINE_BREAKS, False)
+    split = read_csv_input(spark, str(tmp_path), TRIPS)
+    assert split.rdd.getNumPartitions() > 8
+    assert_same_rows(split, landed)
+
+
+def test_an_export_of_more_files_than_sort_by_name_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_ORDERED_FILES", 3)
+    write_csv(spark.range(9, numPartitions=3), f"{tmp_path}/fits")
+    with pytest.raises(Exception, match="would not sort by name"):
+        write_csv(spark.range(9, numPartitions=4), f"{tmp_path}/too-many")
+
+
 def test_a_byte_order_mark_and_both_spellings_of_nan_are_understood(spark, tmp_path):
     (tmp_path / "stations.csv").write_text(f"{STATION_HEADER}\n1,NaN,nan,4,nan,\n", "utf-8-sig")
     assert tuples(Inputs(spark, str(tmp_path)).stations) == [(1, None, None, 4, "nan", None)]
@@ -105,30 +138,45 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_a_ledger_counts_a_repeated_delivery_once(spark, tmp_path):
-    def delivery(*rows):
-        return small_table(spark, rows, "key int, month_start date")
+COUNTS = "key int, day date, n bigint"
+
+
+def counts_table(spark, folder, layout=LIVE):
+    return KeyedTable(spark, str(folder), COUNTS, ["key", "day"], layout, "day", {"n": F.sum("n")})
+
+
+def test_a_merge_counts_once_and_rewrites_one_day_of_one_bucket(spark, tmp_path):
+    table = counts_table(spark, tmp_path / "table")
+    assert table.read().isEmpty()
+    first = [(key, day, 1) for key in range(40) for day in (JANUARY, JANUARY.replace(day=2))]
+    table.merge(small_table(spark, first, COUNTS), 0)
+    before = set(tmp_path.glob("table/period=*/*/*.parquet"))
+
+    n_files = []
+    for delivery in (2, 2, 1, 3, 2, 4):
+        table.merge(small_table(spark, [(7, JANUARY, 10)], COUNTS), delivery)
+        n_files.append(len(list(tmp_path.rglob("*"))))
+    table.merge(small_table(spark, [], COUNTS), 5)
 
-    ledger = Ledger(spark, f"{tmp_path}/ledger", "key int")
-    assert ledger.read().isEmpty()
-    assert ledger.record(delivery((1, JANUARY), (2, FEBRUARY)), 0) == [JANUARY, FEBRUARY]
-    for _ in range(2):
-        unseen = ledger.unseen(delivery((2, FEBRUARY), (3, FEBRUARY)), ["key"], 1)
-        assert ledger.record(unseen, 1) == [FEBRUARY]
+    assert tuples(table.read().where("n > 1")) == [(7, JANUARY, 41)]
+    assert table.read().count() == 80
+    assert len(before) == 16 and sum(path.exists() for path in before) == 15
+    assert len(set(n_files)) == 1
+    with pytest.raises(ValueError, match="was made with"):
+        counts_table(spark, tmp_path / "table", BULK).read()
 
-    assert ledger.record(delivery(), 2) == []
-    assert tuples(ledger.read().select("key", "delivery"), "key") == [(1, 0), (2, 0), (3, 1)]
-    assert tuples(ledger.read([JANUARY]).select("key")) == [(1,)]
 
+def test_a_merge_that_stops_while_replacing_partitions_is_read_whole(spark, tmp_path):
+    table, stopping = counts_table(spark, tmp_path), counts_table(spark, tmp_path)
+    table.merge(small_table(spark, [(1, JANUARY, 1), (1, FEBRUARY, 1)], COUNTS), 0)
+    stopping._put_in_place = lambda: None
+    stopping.merge(small_table(spark, [(1, JANUARY, 1)], COUNTS), 1)
+    (replaced,) = tmp_path.glob(f"period={JANUARY}/*/*.parquet")
+    replaced.unlink()
 
-def test_replacing_a_month_leaves_the_others_files_alone(spark, tmp_path):
-    table = MonthlyTable(spark, f"{tmp_path}/table", "n int")
-    schema = "n int, month_start date"
-    table.replace_months(small_table(spark, [(1, JANUARY), (2, FEBRUARY)], schema))
-    january_files = table.read([JANUARY]).inputFiles()
-    table.replace_months(small_table(spark, [(3, FEBRUARY)], schema))
-    assert tuples(table.read(), "n") == [(1, JANUARY), (3, FEBRUARY)]
-    assert table.read([JANUARY]).inputFiles() == january_files
+    assert tuples(table.read(), "day") == [(1, JANUARY, 2), (1, FEBRUARY, 1)]
+    table.merge(small_table(spark, [(1, FEBRUARY, 5)], COUNTS), 2)
+    assert tuples(table.read(), "day") == [(1, JANUARY, 2), (1, FEBRUARY, 6)]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
