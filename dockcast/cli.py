@@ -12,14 +12,16 @@ from pyspark.sql import SparkSession
 
 from dockcast import study
 from dockcast.jobs import JOBS, JOBS_BY_TOPIC
-from dockcast.models.boosted import FULL_BOOSTING, QUICK_BOOSTING
-from dockcast.models.forest import FULL_FOREST, QUICK_FOREST
+from dockcast.models.boosted import FULL_BOOSTING, QUICK_BOOSTING, STANDARD_BOOSTING
+from dockcast.models.forest import FULL_FOREST, QUICK_FOREST, STANDARD_FOREST
 from dockcast.operators.folds import FoldPlan
 from dockcast.plans.features import FEATURE_GROUPS, describe_features, load_or_build_features
 from dockcast.plans.ingest import ingest_csv
 from dockcast.plans.submission import run_forecast
 from dockcast.session import build_session
+from dockcast.sources.csv_files import QUOTED_LINE_BREAKS
 from dockcast.sources.inputs import Inputs
+from dockcast.sources.keyed_table import LIVE, Layout
 from dockcast.sources.stages import Stage
 from dockcast.streaming.job import read_arrivals
 from dockcast.streaming.readings import DayAheadForecast, GapFill, StationState
@@ -30,6 +32,7 @@ _SHOWN_ROWS = 64
 
 _LEARNERS = {
     "quick": {"boosted": QUICK_BOOSTING, "forest": QUICK_FOREST},
+    "standard": {"boosted": STANDARD_BOOSTING, "forest": STANDARD_FOREST},
     "full": {"boosted": FULL_BOOSTING, "forest": FULL_FOREST},
 }
 
@@ -53,6 +56,7 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> int:
+    window = {"train_months": options.train_months, "expanding": options.expanding}
     written = run_forecast(
         spark,
         options.input,
@@ -60,8 +64,10 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> int:
         options.output,
         learners=[_LEARNERS[options.settings][name] for name in options.models],
         n_seeds=options.seeds,
-        learn_change=options.learn_change,
-        plan=FoldPlan(options.first_test_month, options.folds, options.train_months),
+        learn_change=options.learn == "change",
+        feedback=options.learn == "next-hour",
+        lag_blur=options.lag_blur,
+        plan=FoldPlan(options.first_test_month, options.folds, **window),
         backtest_dir=options.backtest,
         refresh_merge=options.refresh_merge,
         refresh_features=options.refresh_features,
@@ -88,12 +94,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     inputs, folder = Inputs(spark, options.input), options.output
     if options.job in ("station-state", "day-ahead") and not options.input:
         raise SystemExit(f"{options.job} also needs --input")
+    layout = Layout(options.partition_days, options.buckets)
     job = {
-        "trips": lambda: TripIngest(spark, folder),
-        "flows": lambda: HourlyFlows(spark, folder),
-        "gap-fill": lambda: GapFill(spark, folder),
-        "station-state": lambda: StationState(spark, folder, inputs.stations),
-        "day-ahead": lambda: DayAheadForecast.from_history(inputs, folder, options.cutoff),
+        "trips": lambda: TripIngest(spark, folder, layout),
+        "flows": lambda: HourlyFlows(spark, folder, layout),
+        "gap-fill": lambda: GapFill(spark, folder, layout),
+        "station-state": lambda: StationState(spark, folder, inputs.stations, layout),
+        "day-ahead": lambda: DayAheadForecast.from_history(inputs, folder, options.cutoff, layout),
     }[options.job]()
     arrivals = read_arrivals(
         spark, options.inbox, job.source, options.format, options.files_per_batch
@@ -112,6 +119,11 @@ def _job_list() -> str:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockcast", description=__doc__)
+    parser.add_argument(
+        "--no-quoted-line-breaks",
+        action="store_true",
+        help="declare that no CSV input has any, so that many tasks can read one file",
+    )
     commands = parser.add_subparsers(required=True)
 
     raw = argparse.ArgumentParser(add_help=False)
@@ -135,11 +147,16 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--output", required=True, help="folder for the forecast files")
     forecast.add_argument("--backtest", help="folder that keeps each fold, to resume from")
     forecast.add_argument("--models", nargs="+", choices=_LEARNERS["quick"], default=["boosted"])
-    forecast.add_argument("--settings", choices=_LEARNERS, default="quick")
+    forecast.add_argument("--settings", choices=_LEARNERS, default="standard")
     forecast.add_argument("--seeds", type=int, default=1, help="fits to average per model")
     forecast.add_argument(
-        "--learn-change", action="store_true", help="learn the change since the day opened"
+        "--learn",
+        choices=("change", "count", "next-hour"),
+        default="change",
+        help="the change since the day opened, the count, or each hour from the forecasts before",
     )
+    forecast.add_argument("--lag-blur", type=float, default=study.LAG_BLUR, help="for next-hour")
+    forecast.add_argument("--expanding", action="store_true", help="keep the first train start")
     forecast.add_argument("--folds", type=int, default=plan.n_folds)
     forecast.add_argument("--train-months", type=int, default=plan.train_months)
     forecast.add_argument(
@@ -169,6 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", choices=_FORMATS, default="parquet", help="of arriving files")
     stream.add_argument("--cutoff", type=date.fromisoformat, default=study.CUTOFF)
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--partition-days", type=int, default=LIVE.days)
+    stream.add_argument("--buckets", type=int, default=LIVE.buckets, help="partitions per period")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.set_defaults(command=_stream)
     return parser
@@ -179,4 +198,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dockcast").setLevel(logging.INFO)
-    return options.command(build_session(), options)
+    settings = {QUOTED_LINE_BREAKS: "false"} if options.no_quoted_line_breaks else {}
+    return options.command(build_session(settings), options)

@@ -4,6 +4,7 @@ from dockcast.plans import (
     baselines,
     cutoff_features,
     dataset,
+    drift,
     encodings,
     exports,
     features,
@@ -49,6 +50,7 @@ JOBS_BY_TOPIC = {
     ),
     "Profiles as of a cutoff": (
         cutoff_features.cutoff_feature_build,
+        cutoff_features.train_window_features,
         flow_profiles.trailing_trips,
         flow_profiles.flow_profile_slot,
         flow_profiles.flow_profile_weekday,
@@ -75,6 +77,7 @@ JOBS_BY_TOPIC = {
     ),
     "Tree models": (
         dataset.fold_dataset_build,
+        drift.model_input_drift,
         training.boosted_tree_fit,
         training.random_forest_fit,
         training.seed_ensemble_forecast,
@@ -88,6 +91,8 @@ JOBS_BY_TOPIC = {
         walk_forward.walk_forward_boosted,
         walk_forward.walk_forward_forest,
         walk_forward.walk_forward_model_scores,
+        walk_forward.walk_forward_feedback_run,
+        walk_forward.walk_forward_training_report,
     ),
     "Exports": (
         exports.panel_sorted_export,

@@ -8,12 +8,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import add
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.models.summary import TrainSummary
+
+FIT_RECORD_SCHEMA = (
+    "settings map<string, double>, categorical array<string>, n_tasks int, n_trees int, "
+    "train_curve array<double>, valid_curve array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Task:
@@ -28,6 +35,29 @@ class Task:
     categorical: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Hints:
+    """What a caller already knows about a fit. It saves work, and never changes the model."""
+
+    train_summary: TrainSummary | None = None
+    expected_trees: int | None = None
+
+
+class FitRecord(NamedTuple):
+    """How trees were really fitted, and how many were kept.
+
+    `categorical` names the inputs that were treated as such. A boosted fit has the RMSE of all
+    train rows and all valid rows after each tree, including those beyond the ones kept.
+    """
+
+    settings: dict[str, float]
+    categorical: list[str]
+    n_tasks: int
+    n_trees: int
+    train_curve: Sequence[float] = ()
+    valid_curve: Sequence[float] = ()
+
+
 class NoTrainingRows(ValueError):
     """Raised by a learner that cannot be fitted to an empty training set."""
 
@@ -43,6 +73,10 @@ class Model(ABC):
         """Each input's share in what the model learned; empty if the model cannot tell."""
         return {}
 
+    def fit_records(self) -> list[FitRecord]:
+        """A record for each fit of trees behind this model."""
+        return []
+
 
 class Learner(Protocol):
     """Settings that can be fitted. Their `repr` identifies them in logs and saved results."""
@@ -51,7 +85,7 @@ class Learner(Protocol):
     def name(self) -> str:
         """A short name for reports, folders and files."""
 
-    def fit(self, task: Task, train: DataFrame, valid: DataFrame) -> Model:
+    def fit(self, task: Task, train: DataFrame, valid: DataFrame, hints: Hints = ...) -> Model:
         """Learn from `train`. `valid` may only decide when to stop."""
 
 

@@ -3,34 +3,47 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from typing import ClassVar, Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.models.base import ArrayModel, InputLayout, NoTrainingRows, Task
+from dockcast.models.base import ArrayModel, FitRecord, Hints, InputLayout, NoTrainingRows, Task
+from dockcast.models.summary import MAX_CATEGORIES, summarize_by
 from dockcast.sources import files
+from dockcast.workspace import cached
+
+log = logging.getLogger(__name__)
 
 MLLIB_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
 _FEATURES, _LABEL, _PREDICTION = MLLIB_COLUMNS.values()
 
 _MODEL_FILES = ("data", "metadata", "treesMetadata", "inputs.json")
 
-_MAX_ROWS_PER_TASK = 1_000_000
-_ROWS_WORTH_A_TASK = 5_000
+# Every tree level is a Spark job, so a task needs many rows to be worth starting.
+ROWS_PER_TASK = 100_000
 
 TreeEnsemble = GBTRegressionModel | RandomForestRegressionModel
 
 
-def _n_partitions(n_rows: int) -> int:
-    """Every tree level is a Spark job, so small training sets are split less than in proportion."""
-    balanced = math.sqrt(n_rows / _ROWS_WORTH_A_TASK)
-    return max(round(balanced), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+class TrainingSet(NamedTuple):
+    """Cached rows in the form that MLlib reads, their layout, and the number of their tasks."""
+
+    examples: DataFrame
+    layout: InputLayout
+    n_tasks: int
+
+    def record(self, learner: object, n_trees: int, *curves: list[float]) -> FitRecord:
+        """The record of a fit to these rows, which is also logged."""
+        categorical = list(self.layout.categories)
+        log.info("kept %d trees of %s; categorical inputs: %s", n_trees, learner, categorical)
+        return FitRecord(asdict(learner), categorical, self.n_tasks, n_trees, *curves)
 
 
 def labelled_vectors(rows: DataFrame, layout: InputLayout, label: str) -> DataFrame:
@@ -40,43 +53,55 @@ def labelled_vectors(rows: DataFrame, layout: InputLayout, label: str) -> DataFr
 
 @contextmanager
 def training_set(
-    task: Task, train: DataFrame, missing: float, max_categories: int = 0
-) -> Iterator[tuple[InputLayout, DataFrame]]:
-    """Derive the input layout from the training rows, and keep them ready for MLlib's passes.
-
-    A categorical input with more than `max_categories` values is treated as a number.
+    task: Task,
+    train: DataFrame,
+    hints: Hints,
+    *,
+    missing: float,
+    rows_per_task: int,
+    max_categories: int = 0,
+) -> Iterator[TrainingSet]:
+    """Derive the input layout, and keep the rows ready for MLlib's passes.
+
+    With a summary among the hints, `train` is computed exactly once. A categorical input with more
+    than `max_categories` values is treated as a number, with a warning.
 
     MLlib samples rows by position and pairs them with their residuals by position. The rows are
     therefore partitioned and sorted by their key, which makes a fit repeatable and lets a lost
-    partition be recomputed exactly as it was.
+    partition be recomputed exactly as it was. Like the seed, `rows_per_task` affects the samples.
     """
     candidates = [name for name in task.categorical if name in task.inputs and max_categories]
-    groups = train.groupBy(*candidates).count()
-    n_rows, *n_values = groups.agg(F.sum("count"), *map(F.count_distinct, candidates)).first()
-    if not n_rows:
+    summary = hints.train_summary or summarize_by(train, F.lit(""), task.label, candidates)[""]
+    if not summary.size:
         raise NoTrainingRows("there are no rows to train on")
     # MLlib also needs a training row for every code, including the one for unseen values.
-    limit = min(max_categories, n_rows - 1)
-    few = [name for name, n in zip(candidates, n_values) if 0 < n <= limit]
-    known = groups.agg(*(F.sort_array(F.collect_set(name)) for name in few)).first() if few else ()
-    layout = InputLayout(task.inputs, missing, dict(zip(few, known)))
+    limit = min(max_categories, MAX_CATEGORIES, summary.size - 1)
+    categories = {}
+    for name in candidates:
+        if len(values := summary.values.get(name, ())) > limit:
+            log.warning("%s has over %d values, so it is treated as a number", name, limit)
+        elif values:
+            categories[name] = sorted(values)
+    layout = InputLayout(task.inputs, missing, categories)
 
-    ordered = train.repartition(_n_partitions(n_rows), *task.key).sortWithinPartitions(*task.key)
-    examples = labelled_vectors(ordered, layout, task.label).persist()
-    try:
-        yield layout, examples
-    finally:
-        examples.unpersist()
+    n_tasks = math.ceil(summary.size / rows_per_task)
+    ordered = train.repartition(n_tasks, *task.key).sortWithinPartitions(*task.key)
+    with cached(labelled_vectors(ordered, layout, task.label)) as examples:
+        yield TrainingSet(examples, layout, n_tasks)
 
 
 @dataclass(frozen=True)
 class TreeModel(ArrayModel):
-    """Fitted MLlib trees, together with the layout of their inputs."""
+    """Fitted MLlib trees, together with the layout of their inputs. Loaded ones have no record."""
 
     mllib_class: ClassVar[type[TreeEnsemble]]
 
     layout: InputLayout
     trees: TreeEnsemble
+    record: FitRecord | None = None
+
+    def fit_records(self) -> list[FitRecord]:
+        return [self.record] if self.record else []
 
     def score(self, rows: DataFrame, values: Column, output: str) -> DataFrame:
         scored = self.trees.transform(rows.select("*", self.layout.vector(values, _FEATURES)))

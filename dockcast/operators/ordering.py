@@ -45,7 +45,7 @@ def with_position(frame: DataFrame, order: Sequence[str | Column], name: str) ->
 def with_running_total(
     frame: DataFrame, group: str, order: Sequence[str | Column], weight: Column
 ) -> DataFrame:
-    """Add `running_total`, the whole-number weight up to and including a row, and `group_total`.
+    """Add `running_total`, the weight up to and including a row, and `group_total`.
 
     `group` is a text column with a handful of values, such as column names, each of which may
     have any number of rows. The order must have no ties within a group.
@@ -53,16 +53,17 @@ def with_running_total(
     ranged = checkpoint(
         frame.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     )
-    range_totals = ranged.groupBy(group, "_range").agg(F.sum(weight)).collect()
+    range_totals = ranged.groupBy(group, "_range").agg(F.sum(weight))
+    _, kind = range_totals.dtypes[-1]
     totals, before = Counter(), []
-    for name, range_no, total in sorted(range_totals):
+    for name, range_no, total in sorted(range_totals.collect()):
         before.append((name, range_no, totals[name]))
         totals[name] += total
     # One row per range, and one more wherever a range straddles two groups.
     offsets = small_table(
         frame.sparkSession,
         [(name, range_no, offset, totals[name]) for name, range_no, offset in before],
-        f"{group} string, _range int, _before bigint, group_total bigint",
+        f"{group} string, _range int, _before {kind}, group_total {kind}",
     )
     so_far = Window.partitionBy(group, "_range").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -42,17 +42,24 @@ def standardize(frame: DataFrame, columns: Sequence[str], prefix: str = "z_") ->
 def principal_components(
     frame: DataFrame, columns: Sequence[str], outputs: Sequence[str]
 ) -> DataFrame:
-    """Add each row's place along the main axes of some complete columns, once standardized.
+    """Add each row's place along the main axes of some columns, once standardized.
 
-    Only the matrix of their correlations leaves the executors. An axis points the way of its
-    largest weight. Axes beyond the number of varying columns are 0.
+    A missing value counts as its column's mean. Only the matrix of the correlations leaves the
+    executors. An axis points the way of its largest weight. Axes beyond the number of varying
+    columns are 0.
     """
-    varies = frame.agg(F.struct(*(F.min(name) < F.max(name) for name in columns))).first()[0]
-    varying = [name for name, differs in zip(columns, varies) if differs]
+    summaries = (F.when(F.min(name) < F.max(name), F.avg(name)) for name in columns)
+    means = dict(zip(columns, frame.agg(*summaries).first()))
+    complete = {
+        f"_{name}": F.coalesce(F.col(name).cast("double"), F.lit(mean))
+        for name, mean in means.items()
+        if mean is not None
+    }
     places = dict.fromkeys(outputs, F.lit(0.0))
-    if not varying:
+    if not complete:
         return frame.withColumns(places)
-    scaled, scores = standardize(frame, varying, "_z_"), [F.col(f"_z_{name}") for name in varying]
+    scaled = standardize(frame.withColumns(complete), list(complete), "_z")
+    scores = [F.col(f"_z{name}") for name in complete]
     vectors = scaled.select(array_to_vector(F.array(*scores)).alias("scores"))
     correlations = Correlation.corr(vectors, "scores").first()[0].toArray()
     for output, axis in zip(outputs, np.linalg.eigh(correlations).eigenvectors.T[::-1]):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dockcast import study
 from dockcast.functions.measures import rmse
-from dockcast.models.base import Model, Task
+from dockcast.models.base import Hints, Model, Task
 from dockcast.operators.folds import (
     HOLDOUT,
     SCORE,
@@ -76,7 +76,9 @@ class SlotChange:
 
     name: ClassVar[str] = "opening_plus_change"
 
-    def fit(self, task: Task, train: DataFrame, valid: DataFrame | None = None) -> SlotChangeModel:
+    def fit(
+        self, task: Task, train: DataFrame, valid: DataFrame | None = None, hints: Hints = Hints()
+    ) -> SlotChangeModel:
         change = F.avg(F.col(task.label) - F.col(OPENING)).alias("mean_change")
         return SlotChangeModel(train.groupBy(*SLOT).agg(change))
 

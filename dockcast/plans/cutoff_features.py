@@ -6,15 +6,17 @@ per station and cutoff, and the far larger panel is joined just once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast import study
+from dockcast.operators.folds import FoldPlan, cutoffs_of
 from dockcast.operators.joins import lookup_join
-from dockcast.plans.encodings import logged_stations, per_cutoff, with_encodings
+from dockcast.plans.encodings import logged_stations, with_encodings
 from dockcast.plans.flow_profiles import (
     BY_SLOT,
     BY_STATION,
@@ -25,14 +27,19 @@ from dockcast.plans.flow_profiles import (
 )
 from dockcast.plans.occupancy import (
     CITY_SLOT,
+    LOOKBACK,
+    Lookback,
     city_profiles,
+    per_lookback,
+    read_history,
     read_slot_totals,
+    slot_totals,
     station_slot_features,
     with_city,
 )
 from dockcast.plans.readings import HOURS_PER_DAY, KEY, SLOT, readings
 from dockcast.sources.inputs import Inputs
-from dockcast.workspace import concurrently, materialize
+from dockcast.workspace import concurrently, materialize, small_table
 
 FLOW_FEATURES = tuple(name for grain in GRAINS for name in grain.columns)
 MEAN_FEATURES = (
@@ -50,7 +57,14 @@ OCCUPANCY_FEATURES = (
     "var_sid_bikes_available",
     "var_city_bikes_available",
 )
-CUTOFF_FEATURES = (*FLOW_FEATURES, *MEAN_FEATURES, *ENCODING_FEATURES, *OCCUPANCY_FEATURES)
+HISTORY_FEATURES = (*MEAN_FEATURES, *ENCODING_FEATURES, *OCCUPANCY_FEATURES)
+CUTOFF_FEATURES = (*FLOW_FEATURES, *HISTORY_FEATURES)
+
+TRAIN_WINDOWS = {
+    "rolling_1": replace(study.FOLD_PLAN, train_months=1),
+    "rolling_3": replace(study.FOLD_PLAN, train_months=3),
+    "expanding": replace(study.FOLD_PLAN, expanding=True),
+}
 
 
 def saved_flow_profiles(trips: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
@@ -62,23 +76,28 @@ def _each(frame: DataFrame, name: str, n: int) -> DataFrame:
     return frame.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
 
 
+def _with_city_features(slots: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the city's profile to slots that already have their station's.
+
+    `var_city_bikes_available` repeats the station's variance, as the established model inputs have
+    it; `city_profiles` has the city's.
+    """
+    slots = lookup_join(slots, city_profiles(totals).drop("n_rows"), [*LOOKBACK, *CITY_SLOT])
+    return slots.withColumn("var_city_bikes_available", F.col("var_sid_bikes_available"))
+
+
 def slot_features(members: DataFrame, totals: DataFrame, flows: DataFrame) -> DataFrame:
-    """The `CUTOFF_FEATURES` per cutoff, station, weekday and hour.
+    """The `CUTOFF_FEATURES` per lookback, station, weekday and hour.
 
-    `members` lists the wanted `cutoff`, `station_id` and `city`. `totals` are saved occupancy
-    totals with a city, and `flows` saved flow profiles. `var_city_bikes_available` repeats the
-    station's variance, as the established model inputs have it; `city_profiles` has the city's.
+    `members` lists each wanted lookback, `station_id` and `city`. `totals` are saved occupancy
+    totals with a city, and `flows` saved flow profiles, which depend on the cutoff alone.
     """
     stations = with_flow_profile(with_encodings(members, totals), flows, BY_STATION)
     weekdays = with_flow_profile(_each(stations, "week_num", 7), flows, BY_WEEKDAY)
     slots = with_flow_profile(_each(weekdays, "hour", HOURS_PER_DAY), flows, BY_SLOT)
-    own = totals.select("cutoff", *SLOT, *station_slot_features())
-    slots = slots.join(own, ["cutoff", *SLOT], "left")
-    return (
-        lookup_join(slots, city_profiles(totals), ["cutoff", *CITY_SLOT])
-        .withColumn("var_city_bikes_available", F.col("var_sid_bikes_available"))
-        .select("cutoff", *SLOT, *CUTOFF_FEATURES)
-    )
+    own = totals.select(*LOOKBACK, *SLOT, *station_slot_features())
+    slots = slots.join(own, [*LOOKBACK, *SLOT], "left")
+    return _with_city_features(slots, totals).select(*LOOKBACK, *SLOT, *CUTOFF_FEATURES)
 
 
 def read_slot_features(inputs: Inputs, cutoffs: Sequence[date]) -> DataFrame:
@@ -91,7 +110,8 @@ def read_slot_features(inputs: Inputs, cutoffs: Sequence[date]) -> DataFrame:
             lambda: saved_flow_profiles(inputs.trips, cutoffs),
         ],
     )
-    members = per_cutoff(logged_stations(inputs.status, inputs.stations), cutoffs)
+    stations = logged_stations(inputs.status, inputs.stations)
+    members = per_lookback(stations, list(map(Lookback.before, cutoffs)))
     return slot_features(members, saved_totals, flows)
 
 
@@ -105,3 +125,34 @@ def cutoff_feature_build(
     inputs = Inputs(spark, input_dir)
     features = read_slot_features(inputs, [cutoff])
     return readings(inputs.status).join(features, list(SLOT), "left").select(*KEY, *CUTOFF_FEATURES)
+
+
+def train_window_features(
+    spark: SparkSession, input_dir: str, schemes: Mapping[str, FoldPlan] = TRAIN_WINDOWS
+) -> DataFrame:
+    """Build each fold's occupancy features and encodings from its own train start on.
+
+    This shows what short and expanding training windows do to the features. The log is read once,
+    and folds whose history covers the same days share their profiles.
+    """
+    inputs = Inputs(spark, input_dir)
+    uses = [
+        (scheme, fold.number, fold.train_start, *Lookback.before(cutoff, fold.train_start))
+        for scheme, plan in schemes.items()
+        for fold in plan.folds()
+        for cutoff in cutoffs_of([fold])
+    ]
+    lookbacks = [Lookback(*use[-2:]) for use in uses]
+    history = read_history(inputs, [lookback.cutoff for lookback in lookbacks])
+    totals = materialize(with_city(slot_totals(history, lookbacks), inputs.stations), "slot-totals")
+
+    encoded = with_encodings(totals.select(*LOOKBACK, "station_id", "city").distinct(), totals)
+    slots = totals.select(*LOOKBACK, *SLOT, "n_rows", *station_slot_features())
+    slots = _with_city_features(slots.join(encoded, [*LOOKBACK, "station_id"]), totals)
+    # Two rows per scheme and fold.
+    folds = small_table(
+        spark, uses, "scheme string, fold int, train_start date, cutoff date, history_start date"
+    )
+    return slots.join(F.broadcast(folds), list(LOOKBACK)).select(
+        "scheme", "fold", "cutoff", *SLOT, "train_start", "n_rows", *HISTORY_FEATURES
+    )

@@ -4,7 +4,7 @@ from dockcast.plans.encodings_sql import ENCODINGS
 from dockcast.plans.flow_profiles_sql import FLOW_PROFILES, grain_features
 from dockcast.plans.occupancy_sql import OCCUPANCY
 from dockcast.plans.readings_sql import READINGS
-from dockcast.plans.splits_sql import ONE_CUTOFF
+from dockcast.plans.splits_sql import FOLDS, ONE_CUTOFF
 from dockcast.plans.stations_sql import REGISTER
 from dockcast.plans.trips_sql import RIDES
 
@@ -23,7 +23,7 @@ def _with_defaults(grain: str) -> str:
 CUTOFF_FEATURES = f"""
 {FLOW_PROFILES}, {OCCUPANCY}, {ENCODINGS},
 cutoff_features AS (
-    SELECT station_id, ts,
+    SELECT cutoff, station_id, ts,
            {_with_defaults("wh")}, {_with_defaults("week")}, {_with_defaults("sid")},
            mean_sid_fluctuation, mean_city_fluctuation, mean_sid_level, mean_city_level,
            target_enc_sid, target_enc_city, fluc_enc_sid, fluc_enc_city,
@@ -44,5 +44,52 @@ cutoff_features AS (
 CUTOFF_FEATURES_SQL = f"""
 WITH {READINGS}, {REGISTER}, {RIDES}, {ONE_CUTOFF},
 wanted AS (SELECT * FROM readings, cutoffs), {CUTOFF_FEATURES}
-SELECT * FROM cutoff_features
+SELECT * EXCLUDE (cutoff) FROM cutoff_features
+"""
+
+
+def _window_encoding(target: str, key: str, window: str) -> str:
+    enough = f"{key} IS NOT NULL AND count({target}) OVER {window} >= 2"
+    return f"if({enough}, avg({target}) OVER {window}, avg({target}) OVER whole)"
+
+
+def _of_city_slot(aggregate: str) -> str:
+    return f"CASE WHEN city IS NOT NULL THEN {aggregate} OVER city_slot END"
+
+
+TRAIN_WINDOW_FEATURES_SQL = f"""
+WITH {READINGS}, {REGISTER}, {FOLDS},
+windows AS (
+    SELECT scheme, fold, unnest([valid_start, test_start]) AS cutoff,
+           coalesce(valid_start - to_months(months), DATE '2013-09-01')::DATE AS train_start
+    FROM folds, (VALUES ('rolling_1', 1), ('rolling_3', 3), ('expanding', NULL)) s(scheme, months)
+),
+history AS (
+    SELECT *, filled AS level, filled - opening AS change
+    FROM readings JOIN register USING (station_id)
+    JOIN windows ON date >= greatest(train_start, cutoff - 91) AND date < cutoff
+    WHERE date >= installation_date AND filled IS NOT NULL AND flag <> -1
+)
+SELECT scheme, fold, cutoff, station_id, week_num, hour, train_start, count(*) OVER slot AS n_rows,
+       avg(change) OVER slot AS mean_sid_fluctuation,
+       {_of_city_slot("avg(change)")} AS mean_city_fluctuation,
+       avg(level) OVER slot AS mean_sid_level,
+       {_of_city_slot("avg(level)")} AS mean_city_level,
+       {_window_encoding("level", "station_id", "station")} AS target_enc_sid,
+       {_window_encoding("level", "city", "town")} AS target_enc_city,
+       {_window_encoding("change", "station_id", "station")} AS fluc_enc_sid,
+       {_window_encoding("change", "city", "town")} AS fluc_enc_city,
+       count(*) FILTER (level < 3) OVER slot AS sid_empty_count,
+       count(*) FILTER (level > dock_count - 3) OVER slot AS sid_full_count,
+       {_of_city_slot("count(*) FILTER (level < 3)")} AS city_empty_count,
+       {_of_city_slot("count(*) FILTER (level > dock_count - 3)")} AS city_full_count,
+       var_samp(level) OVER slot AS var_sid_bikes_available,
+       var_samp(level) OVER slot AS var_city_bikes_available
+FROM history
+WINDOW whole AS (PARTITION BY scheme, fold, cutoff),
+       town AS (PARTITION BY scheme, fold, cutoff, city),
+       station AS (PARTITION BY scheme, fold, cutoff, station_id),
+       city_slot AS (PARTITION BY scheme, fold, cutoff, city, week_num, hour),
+       slot AS (PARTITION BY scheme, fold, cutoff, station_id, week_num, hour)
+QUALIFY ts = min(ts) OVER slot
 """

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast import study
-from dockcast.functions.times import in_period
+from dockcast.functions.times import in_period, month_start
 from dockcast.models.base import Task
-from dockcast.operators.folds import Fold, cutoffs_of, span_of
+from dockcast.models.summary import TrainSummary, summarize_by
+from dockcast.operators.folds import TRAIN, Fold, cutoffs_of, span_of
 from dockcast.plans.cutoff_features import (
     CUTOFF_FEATURES,
     ENCODING_FEATURES,
@@ -21,12 +23,19 @@ from dockcast.plans.cutoff_features import (
     saved_flow_profiles,
     slot_features,
 )
-from dockcast.plans.encodings import per_cutoff
 from dockcast.plans.features import with_day_features
 from dockcast.plans.lags import LAG_COLUMNS, lag_name, lagged_readings
-from dockcast.plans.occupancy import LOOKBACK_DAYS, history_of, slot_totals, with_city
+from dockcast.plans.occupancy import (
+    LOOKBACK,
+    Lookback,
+    history_of,
+    history_span,
+    per_lookback,
+    slot_totals,
+    with_city,
+)
 from dockcast.plans.panel import with_surroundings
-from dockcast.plans.readings import KEY, LABEL, OPENING, SLOT
+from dockcast.plans.readings import KEY, LABEL, OPENING, SLOT, is_labelled
 from dockcast.plans.splits import SPLITS, split_rows
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.schemas import WEATHER_MEASURES
@@ -53,65 +62,93 @@ BIKE_COUNT = Task(KEY, LABEL, MODEL_INPUTS, categorical=("station_id", "holiday"
 # Where a model of the day's change starts: the opening count, or else the last known one, or else
 # the station's mean.
 DAY_START = (OPENING, lag_name(1), "target_enc_sid")
+# Such a model also sees that start, and how its slot usually changes.
+BIKE_COUNT_FROM_START = replace(BIKE_COUNT, inputs=(*MODEL_INPUTS, OPENING, "mean_sid_fluctuation"))
 
 _PANEL_COLUMNS = (
-    *("ts", "date", "predict", LABEL, OPENING, "installation_date", *LAG_COLUMNS),
+    *("ts", "date", "month_start", "predict", LABEL, OPENING, "installation_date", *LAG_COLUMNS),
     *(name for name in MODEL_INPUTS if name not in (*LAG_COLUMNS, *CUTOFF_FEATURES)),
 )
 
 
-@dataclass(frozen=True)
 class Dataset:
-    """A saved panel and, for models that need them, the saved slot features of some cutoffs.
+    """A saved panel and, for models that need them, the saved slot features of some lookbacks.
 
-    The panel is stored once however many folds there are. A fold's rows are a filter and one join.
+    The panel is stored once, by month, however many folds there are. A fold's rows are a scan of
+    its own months and one join. One pass, made here, summarises the train rows of every fold.
     """
 
-    panel: DataFrame
-    slots: DataFrame | None = None
-    cutoffs: Sequence[date] = ()
+    def __init__(
+        self, panel: DataFrame, slots: DataFrame | None = None, lookbacks: Sequence[Lookback] = ()
+    ):
+        self.panel, self.slots, self._lookbacks = panel, slots, set(lookbacks)
+        self._categorical = [name for name in BIKE_COUNT.categorical if name in panel.columns]
+        labelled = panel.where(is_labelled())
+        self._months = summarize_by(labelled, F.col("month_start"), LABEL, self._categorical)
+
+    def train_summary(self, fold: Fold, task: Task = BIKE_COUNT) -> TrainSummary:
+        """The summary of a fold's train rows. Only a task on other columns needs a new pass."""
+        if task.label != LABEL or set(task.categorical) - set(BIKE_COUNT.categorical):
+            return summarize_by(self.rows(fold, TRAIN), F.lit(""), task.label, task.categorical)[""]
+        start, end = fold.period(TRAIN)
+        months = (summary for month, summary in self._months.items() if start <= month < end)
+        return sum(months, TrainSummary())
 
     def rows(self, fold: Fold, *splits: str, cutoff: date | None = None) -> DataFrame:
         """Some splits of a fold, with the features of each split's own cutoff or of `cutoff`."""
         rows = split_rows(self.panel, fold, *splits)
         if self.slots is None:
             return rows
-        needed = [cutoff] if cutoff else cutoffs_of([fold], splits)
-        if absent := set(needed) - set(self.cutoffs):
-            raise ValueError(f"the dataset has no features for the cutoff {min(absent)}")
+        needed = lookbacks_of([fold], splits)
         if cutoff:
+            needed = [Lookback.before(cutoff, fold.train_start)]
             rows = rows.withColumn("cutoff", F.lit(cutoff))
-        return rows.join(self.slots.where(F.col("cutoff").isin(needed)), ["cutoff", *SLOT], "left")
-
+        if absent := set(needed) - self._lookbacks:
+            raise ValueError(f"the dataset has no features for the cutoff {min(absent).cutoff}")
+        slots = reduce(DataFrame.union, map(self._slots_of, needed))
+        return rows.join(slots, ["cutoff", *SLOT], "left")
 
-def _history_period(cutoffs: Sequence[date]) -> tuple[date, date]:
-    return min(cutoffs) - timedelta(LOOKBACK_DAYS), max(cutoffs)
+    def _slots_of(self, lookback: Lookback) -> DataFrame:
+        """With the cutoff as a constant, Spark does not scan the panel to find its partition."""
+        partition = self.slots.where(F.struct(*LOOKBACK) == F.expr(lookback.literal()))
+        return partition.drop(*LOOKBACK).withColumn("cutoff", F.lit(lookback.cutoff))
 
 
-def _saved_totals(panel: DataFrame, cities: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    history = history_of(panel.where(in_period(F.col("date"), *_history_period(cutoffs))))
-    return materialize(with_city(slot_totals(history, cutoffs), cities), "slot-totals")
+def lookbacks_of(folds: Sequence[Fold], splits: Sequence[str] = SPLITS) -> list[Lookback]:
+    """The distinct histories behind some splits. A fold's never begins before its train start."""
+    each = (Lookback.before(f.cutoff(split), f.train_start) for f in folds for split in splits)
+    return sorted(set(each))
 
 
-def _with_slots(
-    panel: DataFrame, cities: DataFrame, totals: DataFrame, flows: DataFrame, cutoffs: list[date]
+def _saved_dataset(
+    features: DataFrame,
+    stations: DataFrame,
+    trips: DataFrame,
+    folds: Sequence[Fold],
+    splits: Sequence[str],
 ) -> Dataset:
-    slots = slot_features(per_cutoff(cities, cutoffs), totals, flows)
-    return Dataset(panel, materialize(slots, "slot-features", partition_by=["cutoff"]), cutoffs)
+    lookbacks = lookbacks_of(folds, splits)
 
+    def save_panel_and_totals() -> tuple[DataFrame, DataFrame]:
+        rows = features.where(in_period(F.col("month_start"), *span_of(folds)))
+        panel = materialize(rows.select(*_PANEL_COLUMNS), "panel", partition_by=["month_start"])
+        history = history_of(panel.where(in_period(F.col("date"), *history_span(lookbacks))))
+        return panel, materialize(with_city(slot_totals(history, lookbacks), stations), "totals")
 
-def dataset_from_features(features: DataFrame, trips: DataFrame, folds: Sequence[Fold]) -> Dataset:
-    """The dataset of some folds, from a saved feature table and the raw trips."""
-    cutoffs = cutoffs_of(folds)
-    cities = features.select("station_id", "city").distinct()
-    totals, flows = concurrently(
+    (panel, totals), flows = concurrently(
         features.sparkSession,
-        [
-            lambda: _saved_totals(features, cities, cutoffs),
-            lambda: saved_flow_profiles(trips, cutoffs),
-        ],
+        [save_panel_and_totals, lambda: saved_flow_profiles(trips, cutoffs_of(folds, splits))],
     )
-    return _with_slots(features, cities, totals, flows, cutoffs)
+    members = per_lookback(with_city(panel.select("station_id").distinct(), stations), lookbacks)
+    slots = slot_features(members, totals, flows)
+    return Dataset(panel, materialize(slots, "slot-features", partition_by=LOOKBACK), lookbacks)
+
+
+def dataset_from_features(features: DataFrame, trips: DataFrame, folds: Sequence[Fold]) -> Dataset:
+    """The dataset of some folds, from a saved columnar feature table and the raw trips."""
+    cities = materialize(features.select("station_id", "city").distinct(), "cities")
+    features = features.withColumn("month_start", month_start(F.col("date")))
+    return _saved_dataset(features, cities, trips, folds, SPLITS)
 
 
 def read_dataset(inputs: Inputs, folds: Sequence[Fold], splits: Sequence[str] = SPLITS) -> Dataset:
@@ -120,21 +157,9 @@ def read_dataset(inputs: Inputs, folds: Sequence[Fold], splits: Sequence[str] =
     It equals the one from a saved feature table, but skips the columns that no model reads and
     lags the counts while the rows are still narrow.
     """
-    cutoffs = cutoffs_of(folds, splits)
-    start, end = span_of(folds)
-    first_month = min(start, _history_period(cutoffs)[0]).replace(day=1)
-    needed = in_period(F.col("month_start"), first_month, end)
-
-    def save_panel_and_totals() -> tuple[DataFrame, DataFrame]:
-        rows = with_surroundings(lagged_readings(inputs.status).where(needed), inputs)
-        panel = materialize(with_day_features(rows, inputs.status).select(*_PANEL_COLUMNS), "panel")
-        return panel, _saved_totals(panel, inputs.stations, cutoffs)
-
-    (panel, totals), flows = concurrently(
-        inputs.spark, [save_panel_and_totals, lambda: saved_flow_profiles(inputs.trips, cutoffs)]
-    )
-    cities = with_city(panel.select("station_id").distinct(), inputs.stations)
-    return _with_slots(panel, cities, totals, flows, cutoffs)
+    rows = with_surroundings(lagged_readings(inputs.status), inputs)
+    features = with_day_features(rows, inputs.status)
+    return _saved_dataset(features, inputs.stations, inputs.trips, folds, splits)
 
 
 def fold_dataset_build(

@@ -5,16 +5,21 @@ from dockcast.plans.features_sql import FEATURES
 from dockcast.plans.splits_sql import FOLD_ROWS, FOLDS, LAST_TWO_CUTOFFS
 from dockcast.sources.schemas import WEATHER_MEASURES
 
+MODEL_INPUTS = f"""
+station_id, month, day, hour, week_num, holiday, holiday_1day_lag, yr_month,
+lat, long, dock_count, from_installation_date, station_distance,
+{", ".join(WEATHER_MEASURES)}, temperature_difference, ratio_at0, COLUMNS('_2.hour_lag$'),
+COLUMNS('_enc_'), COLUMNS('^(wh|week|sid)_(start|end|trip)_'),
+COLUMNS('_(empty|full)_count$'), COLUMNS('^var_')
+"""
+
 FOLD_DATASET_SQL = f"""
 WITH {FEATURES}, {FOLDS}, {FOLD_ROWS}, {LAST_TWO_CUTOFFS},
 wanted AS (SELECT * FROM fold_rows WHERE fold = 11), {CUTOFF_FEATURES}
-SELECT station_id, ts, split, cutoff, actual,
-       month, day, hour, week_num, holiday, holiday_1day_lag, yr_month,
-       lat, long, dock_count, from_installation_date, station_distance,
-       {", ".join(WEATHER_MEASURES)}, temperature_difference, ratio_at0, COLUMNS('_2.hour_lag$'),
-       COLUMNS('_enc_'), COLUMNS('^(wh|week|sid)_(start|end|trip)_'),
-       COLUMNS('_(empty|full)_count$'), COLUMNS('^var_')
-FROM (SELECT station_id, ts, split, cutoff, actual FROM wanted)
-JOIN features USING (station_id, ts)
-JOIN cutoff_features USING (station_id, ts)
+SELECT station_id, * EXCLUDE (station_id) FROM (
+    SELECT ts, split, cutoff, actual, {MODEL_INPUTS}
+    FROM (SELECT station_id, ts, split, cutoff, actual FROM wanted)
+    JOIN features USING (station_id, ts)
+    JOIN cutoff_features USING (cutoff, station_id, ts)
+)
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from itertools import chain
 
@@ -12,7 +11,15 @@ from pyspark.sql import functions as F
 from dockcast import study
 from dockcast.functions.measures import group_mean, mean_of_others
 from dockcast.operators.joins import lookup_join
-from dockcast.plans.occupancy import read_history, read_slot_totals, slot_totals, with_city
+from dockcast.plans.occupancy import (
+    LOOKBACK,
+    Lookback,
+    per_lookback,
+    read_history,
+    read_slot_totals,
+    slot_totals,
+    with_city,
+)
 from dockcast.plans.readings import KEY
 from dockcast.sources.inputs import Inputs
 from dockcast.workspace import materialize
@@ -27,22 +34,17 @@ def logged_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return with_city(rows.select("station_id").distinct(), stations)
 
 
-def per_cutoff(frame: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Repeat each row for every `cutoff`."""
-    return frame.withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
-
-
 def _with_scope_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the sums and counts of each member's station (`sid_*`), `city_*` and of `all_*` rows."""
 
     def scope(name: str, *keys: str) -> DataFrame:
         sums = (F.sum(part).alias(f"{name}_{part}") for part in chain(*_TARGETS.values()))
-        return totals.groupBy("cutoff", *keys).agg(*sums)
+        return totals.groupBy(*LOOKBACK, *keys).agg(*sums)
 
-    members = members.join(scope("sid", "station_id"), ["cutoff", "station_id"], "left")
-    members = lookup_join(members, scope("city", "city"), ["cutoff", "city"])
-    # One row per cutoff.
-    return members.join(F.broadcast(scope("all")), "cutoff", "left")
+    members = members.join(scope("sid", "station_id"), [*LOOKBACK, "station_id"], "left")
+    members = lookup_join(members, scope("city", "city"), [*LOOKBACK, "city"])
+    # One row per lookback.
+    return members.join(F.broadcast(scope("all")), list(LOOKBACK), "left")
 
 
 def _sum_and_count(scope: str, target: str) -> tuple[Column, Column]:
@@ -55,7 +57,7 @@ def _overall_mean(target: str) -> Column:
 
 
 def with_encodings(members: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the four encodings to rows of `cutoff`, `station_id` and `city`.
+    """Add the four encodings to rows of a lookback, a `station_id` and its `city`.
 
     `totals` are saved `slot_totals` with a `city`. A station or city with fewer than two values,
     and an unknown city, get the mean over all history.
@@ -72,8 +74,9 @@ def target_encodings(spark: SparkSession, input_dir: str, cutoff: date = study.C
     """Encode each logged station and its city by the mean level and change of the last 13 weeks."""
     inputs = Inputs(spark, input_dir)
     totals = with_city(read_slot_totals(inputs, [cutoff]), inputs.stations)
-    members = per_cutoff(logged_stations(inputs.status, inputs.stations), [cutoff])
-    return with_encodings(members, materialize(totals, "slot-totals")).drop("cutoff", "city")
+    stations = logged_stations(inputs.status, inputs.stations)
+    members = per_lookback(stations, [Lookback.before(cutoff)])
+    return with_encodings(members, materialize(totals, "slot-totals")).drop(*LOOKBACK, "city")
 
 
 def leave_one_out_encodings(
@@ -87,8 +90,9 @@ def leave_one_out_encodings(
     inputs = Inputs(spark, input_dir)
     columns = (*KEY, "date", "week_num", "hour", "dock_count", *_TARGETS)
     history = materialize(read_history(inputs, [cutoff]).select(*columns), "history")
-    totals = materialize(with_city(slot_totals(history, [cutoff]), inputs.stations), "slot-totals")
-    members = totals.select("cutoff", "station_id", "city").distinct()
+    totals = with_city(slot_totals(history, [Lookback.before(cutoff)]), inputs.stations)
+    totals = materialize(totals, "slot-totals")
+    members = totals.select(*LOOKBACK, "station_id", "city").distinct()
     groups = _with_scope_totals(members, totals)
     encodings = (
         mean_of_others(F.col(target), *_sum_and_count(scope, target), _overall_mean(target)).alias(

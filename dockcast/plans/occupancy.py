@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,35 @@ CITY_SLOT = ("city", "week_num", "hour")
 TOTALS = ("n_rows", "level_sum", "level_squares", "n_changes", "change_sum", "n_empty", "n_full")
 
 
+class Lookback(NamedTuple):
+    """The days that a profile covers: from `history_start`, and before `cutoff`."""
+
+    cutoff: date
+    history_start: date
+
+    @classmethod
+    def before(cls, cutoff: date, earliest: date = date.min) -> Lookback:
+        """The 13 weeks before a cutoff, or the part of them from an earliest day on."""
+        return cls(cutoff, max(earliest, cutoff - timedelta(LOOKBACK_DAYS)))
+
+    def literal(self) -> str:
+        return f"struct(DATE '{self.cutoff}' cutoff, DATE '{self.history_start}' history_start)"
+
+
+LOOKBACK = Lookback._fields
+
+
+def history_span(lookbacks: Sequence[Lookback]) -> tuple[date, date]:
+    """The first day that any lookback covers, and the day after the last."""
+    return min(each.history_start for each in lookbacks), max(each.cutoff for each in lookbacks)
+
+
+def per_lookback(frame: DataFrame, lookbacks: Sequence[Lookback]) -> DataFrame:
+    """Repeat each row for every distinct `cutoff` and `history_start`."""
+    literals = ", ".join(lookback.literal() for lookback in sorted(set(lookbacks)))
+    return frame.selectExpr("*", f"inline(array({literals}))")
+
+
 def history_of(filled: DataFrame, *, observed_only: bool = False) -> DataFrame:
     """The history among rows that are flagged, filled and joined with their station.
 
@@ -75,18 +105,16 @@ def read_history(
     return history_of(filled, observed_only=observed_only).where(in_period(F.col("date"), start))
 
 
-def slot_totals(history: DataFrame, cutoffs: Sequence[date] | Column) -> DataFrame:
-    """Per `cutoff`, station, weekday and hour: the `TOTALS` of the history.
+def slot_totals(history: DataFrame, lookbacks: Sequence[Lookback]) -> DataFrame:
+    """Per lookback, station, weekday and hour: the `TOTALS` of the history that it covers."""
+    return _covered_totals(per_lookback(history, lookbacks))
 
-    `cutoffs` is a list, or an array column with each row's candidates. A row serves those whose
-    lookback holds its day.
-    """
-    candidates = cutoffs if isinstance(cutoffs, Column) else F.lit(sorted(set(cutoffs)))
-    level = F.col("level")
+
+def _covered_totals(candidates: DataFrame) -> DataFrame:
+    level, day = F.col("level"), F.col("date")
     return (
-        history.withColumn("cutoff", F.explode(candidates))
-        .where(F.datediff("cutoff", "date").between(1, LOOKBACK_DAYS))
-        .groupBy("cutoff", *SLOT)
+        candidates.where((F.col("history_start") <= day) & (day < F.col("cutoff")))
+        .groupBy(*LOOKBACK, *SLOT)
         .agg(
             F.count("*").alias("n_rows"),
             F.sum(level).alias("level_sum"),
@@ -101,7 +129,7 @@ def slot_totals(history: DataFrame, cutoffs: Sequence[date] | Column) -> DataFra
 
 def read_slot_totals(inputs: Inputs, cutoffs: Sequence[date]) -> DataFrame:
     """The `slot_totals` of some cutoffs, straight from the raw inputs."""
-    return slot_totals(read_history(inputs, cutoffs), cutoffs)
+    return slot_totals(read_history(inputs, cutoffs), list(map(Lookback.before, cutoffs)))
 
 
 def with_city(frame: DataFrame, stations: DataFrame) -> DataFrame:
@@ -138,11 +166,11 @@ def station_slot_features() -> list[Column]:
 
 
 def city_profiles(totals: DataFrame) -> DataFrame:
-    """Pool `slot_totals` with a `city` into profiles per cutoff, named city, weekday and hour."""
+    """Pool `slot_totals` with a `city` into profiles per lookback, named city, weekday and hour."""
     named = totals.where(F.col("city").isNotNull())
-    pooled = named.groupBy("cutoff", *CITY_SLOT).agg(*(F.sum(name).alias(name) for name in TOTALS))
+    pooled = named.groupBy(*LOOKBACK, *CITY_SLOT).agg(*(F.sum(name).alias(name) for name in TOTALS))
     return pooled.select(
-        "cutoff",
+        *LOOKBACK,
         *CITY_SLOT,
         "n_rows",
         mean_level().alias("mean_city_level"),
@@ -186,7 +214,7 @@ def city_slot_profile(
     """
     inputs = Inputs(spark, input_dir)
     totals = with_city(read_slot_totals(inputs, [cutoff]), inputs.stations)
-    return city_profiles(totals).drop("cutoff")
+    return city_profiles(totals).drop(*LOOKBACK)
 
 
 def leak_free_monthly_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -198,7 +226,11 @@ def leak_free_monthly_features(spark: SparkSession, input_dir: str) -> DataFrame
     inputs = Inputs(spark, input_dir)
     months_ahead = range(1, LOOKBACK_DAYS // 28 + 2)
     next_months = F.array(*(F.add_months("month_start", n) for n in months_ahead))
-    totals = slot_totals(read_history(inputs), next_months)
+    totals = _covered_totals(
+        read_history(inputs)
+        .withColumn("cutoff", F.explode(next_months))
+        .withColumn("history_start", F.date_sub("cutoff", LOOKBACK_DAYS))
+    )
     rows = readings(inputs.status).withColumnRenamed("month_start", "cutoff")
     return rows.join(totals, ["cutoff", *SLOT], "left").select(
         *KEY, "cutoff", *station_slot_features()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast import study
-from dockcast.operators.folds import TRAIN
+from dockcast.operators.folds import TRAIN, Fold
 from dockcast.operators.joins import lookup_join
 from dockcast.operators.statistics import (
     missing_counts,
@@ -19,8 +19,9 @@ from dockcast.operators.statistics import (
     quantile_edges,
     standardize,
 )
+from dockcast.plans.dataset import MODEL_INPUTS, read_dataset
 from dockcast.plans.features import station_features, temperature_difference
-from dockcast.plans.readings import KEY, dated, hourly_rows, logged_hours, station_days
+from dockcast.plans.readings import KEY, LABEL, dated, hourly_rows, logged_hours, station_days
 from dockcast.plans.stations import with_station
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.schemas import WEATHER_MEASURES
@@ -84,18 +85,16 @@ def standardized_features(
     return scaled.select(*KEY, *(f"z_{name}" for name in SCALED_COLUMNS))
 
 
-def feature_map(
-    spark: SparkSession, input_dir: str, period: tuple[date, date] = TRAINING_PERIOD
-) -> DataFrame:
-    """Place every section row on a two-dimensional map, to spot clusters and outliers.
+def feature_map(spark: SparkSession, input_dir: str, fold: Fold = study.LAST_FOLD) -> DataFrame:
+    """Place every train row of a fold on a two-dimensional map, to spot clusters and outliers.
 
-    `x` and `y` are the two principal components of the columns that are never missing. The station
-    id is left out, since it measures nothing.
+    `x` and `y` are the two principal components of the count and the model inputs, with their lags,
+    encodings, flows and occupancy. The station id is left out, since it measures nothing.
     """
-    section = _saved_section(Inputs(spark, input_dir), period)
-    _, missing = missing_counts(section, CANDIDATE_COLUMNS)
-    complete = [name for name, n_missing in missing.items() if not n_missing and name not in KEY]
-    return principal_components(section, complete, ["x", "y"]).select(*KEY, "x", "y")
+    rows = read_dataset(Inputs(spark, input_dir), [fold], [TRAIN]).rows(fold, TRAIN)
+    measures = [name for name in (LABEL, *MODEL_INPUTS) if name not in KEY]
+    rows = materialize(rows.select(*KEY, *measures), "train-rows")
+    return principal_components(rows, measures, ["x", "y"]).select(*KEY, "x", "y")
 
 
 def feature_quantile_bins(

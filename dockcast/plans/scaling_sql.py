@@ -29,8 +29,6 @@ CASE WHEN min({0}) OVER () = max({0}) OVER () THEN {0} * 0
 
 _VALUES = "SELECT '{0}' AS feature, {0}::DOUBLE AS edge FROM section WHERE {0} IS NOT NULL"
 
-SECTION_SQL = f"WITH {_SECTION} SELECT ts, {', '.join(CANDIDATE_COLUMNS)} FROM section"
-
 COMPLETE_COLUMNS_SQL = f"""
 WITH {_SECTION} {" UNION ALL ".join(map(_MISSING_VALUES.format, CANDIDATE_COLUMNS))}
 """

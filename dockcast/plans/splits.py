@@ -37,7 +37,7 @@ def actual() -> Column:
 def split_rows(panel: DataFrame, fold: Fold, *splits: str) -> DataFrame:
     """The rows of some splits of one fold, with their `split`, its `cutoff` and `actual`."""
     belongs = {
-        split: in_period(F.col("date"), *fold.period(split))
+        split: in_period(F.col("month_start"), *fold.period(split))
         & (is_withheld() if split == SCORE else is_labelled())
         for split in splits
     }

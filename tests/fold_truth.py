@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from dockcast.plans.lags_sql import ROW_LAGS_SQL
 from dockcast.plans.splits_sql import FOLD_LABELS_SQL
 from tests.comparison import run_sql
 
@@ -32,3 +33,13 @@ def assert_covers(result: pd.DataFrame, truth: pd.DataFrame, *splits: str) -> No
     )
     pd.testing.assert_frame_equal(got, wanted)
     assert np.isfinite(result.prediction).all()
+
+
+def assert_fed_back(result: pd.DataFrame, input_dir: str) -> None:
+    """Require each short lag to be that day's earlier prediction if there is one, else stored."""
+    rows = result.merge(run_sql(ROW_LAGS_SQL, input_dir).to_pandas(), on=KEY)
+    for k in (1, 2, 3):
+        feeds = rows[rows.ts.dt.hour < 24 - k]
+        feeds = feeds.assign(ts=feeds.ts + pd.Timedelta(hours=k), fed=feeds.prediction)
+        fed = rows.merge(feeds[[*KEY, "fed"]], on=KEY, how="left").fed
+        assert rows[f"lag_{k}"].equals(fed.fillna(rows[f"bikes_available_{k}hour_lag"]).fillna(-1))

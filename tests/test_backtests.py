@@ -14,20 +14,22 @@ from dockcast.models.forest import QUICK_FOREST
 from dockcast.operators.folds import HOLDOUT, SCORE, TRAIN, VALID, FoldPlan
 from dockcast.plans.baselines import SlotChange, forecast_error_quantiles
 from dockcast.plans.baselines_sql import SORTED_ERRORS_BY_HOUR_SQL, TRAIN_WINDOWS_SQL
-from dockcast.plans.dataset import Dataset
+from dockcast.plans.dataset import Dataset, read_dataset
 from dockcast.plans.splits import SPLITS, rolling_fold_splits, split_rows, usable_rows
 from dockcast.plans.walk_forward import (
     Backtest,
     walk_forward,
     walk_forward_boosted,
+    walk_forward_feedback_run,
     walk_forward_forest,
     walk_forward_model_scores,
+    walk_forward_training_report,
 )
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.stages import Stage
 from dockcast.workspace import materialize
 from tests.comparison import assert_same_rows, run_sql, tuples
-from tests.fold_truth import assert_covers, fold_truth, rmse, to_pandas
+from tests.fold_truth import assert_covers, assert_fed_back, fold_truth, rmse, to_pandas
 from tests.made_up_inputs import awkward_tables, hourly, reading, write_inputs
 
 LAST_MONTH = FoldPlan(date(2015, 8, 1), n_folds=1)
@@ -76,9 +78,10 @@ def test_every_fold_reports_importances_and_incomplete_hours(spark, small_dir, r
 
 def test_traces_carry_the_reported_errors(spark, results_dir, scores):
     backtest = Backtest(spark, results_dir, study.FOLD_PLAN.folds(), [QUICK_BOOSTING, QUICK_FOREST])
-    traced = to_pandas(backtest.trace("forest", n_rows=5)).query("split == 'valid'").groupby("fold")
+    traced = to_pandas(backtest.traces()).query("model == 'forest' and split == 'valid'")
+    traced = traced.groupby("fold")
     reported = scores.query("model == 'forest'").sort_values("fold")
-    assert set(traced.size()) == {5}
+    assert set(traced.size()) == {study.TRACE_ROWS}
     assert np.allclose(traced.split_rmse.first(), reported.valid_rmse)
 
 
@@ -137,12 +140,80 @@ def test_results_of_other_settings_are_not_reused(spark, results_dir, scores):
         Backtest(spark, results_dir, study.FOLD_PLAN.folds(), [changed]).pending()
 
 
-def test_folds_older_than_their_source_table_are_pending(spark, results_dir, scores, tmp_path):
-    source, folds = Stage(spark, f"{tmp_path}/features"), study.FOLD_PLAN.folds()
-    backtest = Backtest(spark, results_dir, folds, [QUICK_BOOSTING], source=source)
-    assert backtest.pending() == []
-    source.save(spark.range(1))
-    assert len(backtest.pending()) == len(folds)
+def test_a_used_folder_is_redone_for_changed_inputs_and_only_then(spark, tmp_path):
+    def write(count):
+        status = hourly(1, datetime(2015, 8, 3), [4.0, count])
+        return write_inputs(tmp_path / "in", station_status=status)
+
+    def run(folder):
+        done = walk_forward(Inputs(spark, folder), [SlotChange()], f"{tmp_path}/out", LAST_MONTH)
+        return tuples(done.reports().select("attempt", "holdout_rmse"))
+
+    assert run(write(6.0)) == run(f"{tmp_path}/in") == [(1, 2.0)]
+    assert run(write(9.0)) == [(2, 5.0)]
+    with pytest.raises(FileNotFoundError):
+        run(f"{tmp_path}/nowhere")
+
+
+def test_the_training_report_describes_the_models_that_predicted(
+    spark, small_dir, results_dir, scores
+):
+    records = walk_forward_training_report(spark, small_dir, results_dir).collect()
+    predicted = to_pandas(walk_forward_boosted(spark, small_dir, results_dir))
+    truth = fold_truth(small_dir).sort_values(["station_id", "ts"])
+    assert sorted(record.fold for record in records) == list(range(12))
+    for record in records:
+        valid = truth.query(f"fold == {record.fold} and split == 'valid'")
+        holdout = predicted.query(f"fold == {record.fold} and split == 'holdout'")
+        holdout = holdout.sort_values(["station_id", "ts"])[:230]
+        assert len(record.train_curve) == len(record.valid_curve) == record.round_limit
+        assert record.round_limit == QUICK_BOOSTING.max_trees and not record.stopped_early
+        assert record.best_round == np.argmin(record.valid_curve) + 1
+        assert record.valid_rmse == pytest.approx(min(record.valid_curve))
+        assert (record.n_valid, record.valid_actual) == (len(valid), list(valid.actual[:230]))
+        assert record.holdout_actual == list(holdout.actual)
+        assert record.holdout_predicted == list(holdout.prediction)
+
+
+def test_a_task_with_short_lags_is_scored_on_its_own_forecasts(spark, small_dir, tmp_path):
+    plan, truth = FoldPlan(date(2014, 9, 1), n_folds=2), fold_truth(small_dir).query("fold < 2")
+    rows = to_pandas(walk_forward_feedback_run(spark, small_dir, str(tmp_path), plan=plan))
+    morning = rows[rows.ts.dt.hour <= 6]
+    train_mean = morning.fold.map(truth.query("split == 'train'").groupby("fold").actual.mean())
+    assert_covers(rows, truth, HOLDOUT, SCORE)
+    assert_fed_back(rows, small_dir)
+    assert rmse(morning.prediction - morning.actual) <= 0.7 * rmse(train_mean - morning.actual)
+
+    first = rows.query("fold == 0")
+    report = Stage(spark, f"{tmp_path}/forest/fold-00/report").load().first()
+    valid = Stage(spark, f"{tmp_path}/forest/fold-00/predictions").load().where("split = 'valid'")
+    assert report.holdout_rmse == pytest.approx(rmse(first.prediction - first.actual))
+    assert_fed_back(to_pandas(valid), small_dir)
+
+
+def test_counts_before_the_train_start_stay_out_of_the_profiles(spark, tmp_path):
+    mondays = {datetime(2015, 5, 25): 100.0, datetime(2015, 6, 1): 2.0, datetime(2015, 7, 6): 4.0}
+    status = [row for day, count in mondays.items() for row in hourly(1, day, [0.0, count])]
+    status += [reading(1, datetime(2015, 8, 3, 1), None, 1)]
+    register = [(1, 0.0, 0.0, 15, "Town", "1/1/2015")]
+    inputs = Inputs(spark, write_inputs(tmp_path, station_status=status, stations=register))
+    folds = [replace(LAST_MONTH, train_months=months).folds()[0] for months in (1, 11)]
+    dataset = read_dataset(inputs, folds)
+    assert [dataset.rows(fold, VALID).first().mean_sid_level for fold in folds] == [2, 51]
+    assert [dataset.rows(fold, SCORE).first().mean_sid_level for fold in folds] == [3, 106 / 3]
+
+
+@pytest.mark.parametrize(("n_stations", "more"), [(149, ["station_id"]), (150, [])])
+def test_the_report_tells_whether_stations_were_categories(
+    spark, tmp_path, caplog, n_stations, more
+):
+    days = [datetime(2015, 1 + station % 6, 1) for station in range(n_stations)]
+    status = [row for n, day in enumerate(days) for row in hourly(n, day, [0.0, n % 7, n % 7])]
+    inputs = Inputs(spark, write_inputs(tmp_path, station_status=status))
+    backtest = walk_forward(inputs, [replace(QUICK_BOOSTING, max_trees=1)], plan=LAST_MONTH)
+    (fit,) = backtest.reports().first().fits
+    assert fit.categorical == [*more, "holiday"]
+    assert ("station_id has over 149 values" in caplog.text) == (not more)
 
 
 def test_later_jobs_can_select_a_folds_splits_from_the_saved_rows(spark, awkward_dir, tmp_path):

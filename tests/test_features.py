@@ -9,15 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dockcast.plans.dataset_sql import FOLD_DATASET_SQL
 from dockcast.plans.features import describe_features, feature_columns, load_or_build_features
 from dockcast.plans.lags import lag_noise
 from dockcast.plans.lags_sql import ROW_LAGS_SQL
 from dockcast.plans.panel import merged_panel_build
 from dockcast.plans.readings import readings
 from dockcast.plans.scaling import complete_column_selection, feature_map
-from dockcast.plans.scaling_sql import SECTION_SQL
 from dockcast.plans.trips import trip_log_prepare
 from dockcast.sources.inputs import Inputs
+from dockcast.sources.schemas import PANEL_TABLES
 from dockcast.sources.stages import Stage
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.made_up_inputs import awkward_tables, hourly, write_inputs
@@ -114,10 +115,12 @@ def test_the_section_is_saved_with_its_complete_columns_only(spark, awkward_dir,
 
 
 @pytest.mark.parametrize("inputs", ["tiny_dir", "awkward_dir"])
-def test_the_feature_map_equals_a_decomposition_of_the_whole_section(spark, request, inputs):
+def test_the_feature_map_equals_a_decomposition_of_all_train_rows(spark, request, inputs):
     folder, key = request.getfixturevalue(inputs), ["station_id", "ts"]
-    section = run_sql(SECTION_SQL, folder).to_pandas().set_index(key).sort_index().dropna(axis=1)
-    scaled = ((section - section.mean()) / section.std(ddof=0)).loc[:, section.nunique() > 1]
+    section = run_sql(FOLD_DATASET_SQL, folder).to_pandas().query("split == 'train'")
+    section = section.set_index(key).sort_index().drop(columns=["split", "cutoff"])
+    section = section.loc[:, section.nunique() > 1].fillna(section.mean())
+    scaled = (section - section.mean()) / section.std(ddof=0)
     rows, spread, _ = np.linalg.svd(scaled, full_matrices=False)
 
     places = feature_map(spark, folder).toArrow().to_pandas().set_index(key).sort_index()
@@ -126,6 +129,20 @@ def test_the_feature_map_equals_a_decomposition_of_the_whole_section(spark, requ
         assert np.allclose(places[axis], expected) or np.allclose(places[axis], -expected)
 
 
+def test_a_station_with_absurd_counts_lies_apart_on_the_feature_map(spark, small_dir, tmp_path):
+    station = run_sql(FOLD_DATASET_SQL, small_dir).to_pandas().station_id.mode()[0]
+    for table in PANEL_TABLES:
+        rows = spark.read.parquet(f"{small_dir}/{table.name}.parquet")
+        if "bikes_available" in rows.columns:
+            absurd = f"if(station_id = {station} AND bikes_available >= 0, 9999, bikes_available)"
+            rows = rows.withColumn("bikes_available", F.expr(absurd))
+        rows.write.parquet(f"{tmp_path}/{table.name}.parquet")
+    places = feature_map(spark, str(tmp_path)).toArrow().to_pandas()
+    planted, others = (places[(places.station_id == station) == it][["x", "y"]] for it in (1, 0))
+    outwards = planted.mean() - others.mean()
+    assert (planted @ outwards).quantile(0.05) > (others @ outwards).max()
+
+
 def test_lag_noise_hits_a_fifth_of_training_lags_independently(spark, small_dir):
     noisy = lag_noise(spark, small_dir)
     clean = (F.col(f"clean_{k}").alias(f"bikes_available_{k}hour_lag") for k in (1, 2, 3))
