@@ -7,6 +7,9 @@ share (Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distri
 Equal vectors are hashed and compared once. A full bucket is cut into blocks, and each pair of its
 blocks, a *tile*, is one matrix product. A pair counts only in the first table that brings it
 together, so a tile returns a count and one link per vector, and pairs are never listed.
+
+A crowd of near copies needs no products among its members. Vectors within half the threshold's
+angle of a full bucket's *pivot* are all linked, by the triangle inequality, and form its *clique*.
 """
 
 from __future__ import annotations
@@ -34,9 +37,11 @@ from dockcast.workspace import materialize
 _CELL_WIDTH_IN_RADII = 6.0
 _LEAST_PROJECTIONS = 8
 _UNRELATED_PER_BUCKET = 256
+# A clique is this much tighter than it need be, so that rounding cannot make a false link.
+_CLIQUE_MARGIN = 1e-9
 _BUCKET = ["dimensions", "table", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
-_FOUND = "digest binary, vec_id bigint, n_links bigint, linked_to bigint"
+_FOUND = "node bigint, vec_id bigint, n_links bigint, linked_to bigint"
 
 
 def same_cell_chance(distance: float, width: float) -> float:
@@ -115,16 +120,13 @@ def embedding_duplicate_groups(
         .toDF("digest", "vec_id", "copies", "vector")
     )
     schema = f"digest binary, vec_id bigint, copies bigint, vector {vector_type}, keys array<int>"
-    hashed = materialize(map_batches(distinct, partial(_hash, hashing), schema), "hashed-vectors")
-    tiles = _tiles(hashed, block_rows).repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-    found = materialize(map_batches(tiles, partial(_check_tiles, threshold), _FOUND), "close-ones")
-
-    own_copies = hashed.select("digest", "vec_id", (F.col("copies") - 1).alias("n_links"))
+    hashed = map_batches(distinct, partial(_hash, hashing), schema)
+    hashed = materialize(hashed.withColumn("node", F.monotonically_increasing_id()), "hashed")
+    found = materialize(_links_found(hashed, threshold, block_rows), "close-vectors")
     totals = materialize(
-        own_copies.where("n_links > 0")
-        .union(found.drop("linked_to"))
-        .groupBy("digest")
-        .agg(F.min("vec_id").alias("first"), F.sum("n_links").alias("n_links")),
+        hashed.join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
+        .selectExpr("digest", "vec_id AS first", "copies - 1 + zeroifnull(others) AS n_links")
+        .where("n_links > 0"),
         "link-counts",
     )
     counted = materialize(
@@ -141,69 +143,134 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _hash(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows whose vector has a direction, with its bucket in each table."""
+def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
-        for length in np.unique(lengths[lengths > 0]):
-            rows = batch.filter(lengths == length)
-            matrix = np.asarray(rows["vector"].flatten()).reshape(-1, length)
-            usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-            keys = hashing.buckets(_unit(matrix[usable]))
-            columns = dict(zip(rows.column_names, rows.filter(usable).columns))
-            offsets = np.arange(len(keys) + 1) * hashing.tables
-            yield columns | {"keys": lists_of(keys.ravel(), offsets)}
-
-
-def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector in each tile of its own block, with its `keys` in the earlier tables."""
-    members = hashed.select(
-        "*", F.size("vector").alias("dimensions"), F.posexplode("keys").alias("table", "bucket")
+        yield from (batch.filter(lengths == length) for length in np.unique(lengths[lengths > 0]))
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return np.asarray(lists.flatten()).reshape(len(lists), -1)
+
+
+def _hash(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows whose vector has a direction, with its bucket in each table."""
+    for rows in _of_equal_length(batches):
+        matrix = _matrix(rows["vector"])
+        usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+        keys = hashing.buckets(_unit(matrix[usable]))
+        columns = dict(zip(rows.column_names, rows.filter(usable).columns))
+        yield columns | {"keys": lists_of(keys.ravel(), np.arange(len(keys) + 1) * hashing.tables)}
+
+
+def _in_buckets(vectors: DataFrame) -> DataFrame:
+    place = F.size("vector").alias("dimensions"), F.posexplode("keys").alias("table", "bucket")
+    return vectors.select("*", *place)
+
+
+def _links_found(hashed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of `_FOUND`, whose counts add up to each node's links with other nodes."""
+    pivot = F.min_by("node", F.xxhash64("digest")).alias("clique")
+    full = _in_buckets(hashed).groupBy(*_BUCKET).agg(pivot, F.count("*").alias("size"))
+    full = materialize(full.where(F.col("size") > block_rows), "full-buckets")
+    cliques = materialize(_cliques(hashed, full, threshold), "cliques")
+    sizes = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("all")), "clique-sizes")
+    in_cliques = cliques.join(sizes, "clique").withColumn("n_links", F.expr("all - copies"))
+
+    placed = materialize(hashed.join(cliques.select("node", "clique"), "node", "left"), "placed")
+    tiles = _tiles(_in_buckets(placed.drop("digest")), full.select(*_BUCKET, "size"), block_rows)
+    tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+    in_tiles = map_batches(tiles, partial(_check_tiles, threshold), _FOUND)
+    return in_tiles.union(in_cliques.select(in_tiles.columns))
+
+
+def _cliques(hashed: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that are close to a pivot of theirs, each with the first such as its `clique`."""
+    least_cosine = math.sqrt((1 + threshold) / 2) + _CLIQUE_MARGIN
+
+    def close_to_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for rows in _of_equal_length(batches):
+            cosines = (_unit(_matrix(rows["vector"])) * _unit(_matrix(rows["pivot"]))).sum(axis=1)
+            yield dict(zip(rows.column_names, rows.filter(cosines >= least_cosine).columns))
+
+    pivots = hashed.select("node", "vector", "vec_id", F.xxhash64("digest"))
+    pairs = (
+        _in_buckets(hashed)
+        .join(full, _BUCKET)
+        .select("node", "clique")
+        .distinct()
+        .join(pivots.toDF("clique", "pivot", "linked_to", "rank"), "clique")
+        .join(hashed.drop("keys"), "node")
+    )
+    kept = ("node", "vec_id", "copies", "rank", "clique", "linked_to")
+    close = map_batches(pairs, close_to_pivot, ", ".join(f"{name} bigint" for name in kept))
+    first = F.min(F.struct("rank", "clique", "linked_to")).alias("first")
+    return close.groupBy("node", "vec_id", "copies").agg(first).select("*", "first.*").drop("first")
+
+
+def _tiles(members: DataFrame, full: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector in each tile of its own block, with its `keys` in the earlier tables.
+
+    A full bucket's largest clique has the blocks below 0, which meet only the other blocks.
+    """
+    largest = F.max(F.struct(F.expr("if(clique IS NULL, 0, count) AS n"), "clique")).alias("core")
+    splits = (
+        members.join(full, _BUCKET)
+        .groupBy(*full.columns, "clique")
+        .count()
+        .groupBy(*full.columns)
+        .agg(largest)
+        .selectExpr(
+            *_BUCKET,
+            "core.clique AS core",
+            f"int(ceil(core.n / {block_rows})) AS core_blocks",
+            f"int(greatest(ceil((size - core.n) / {block_rows}), 1)) AS blocks",
+        )
     )
-    blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
-    full = materialize(members.groupBy(*_BUCKET).agg(blocks).where("blocks > 1"), "full-buckets")
+    own = "if(clique = core, -1 - pmod(hash(node), core_blocks), pmod(hash(node), blocks))"
+    met = "sequence(if(clique = core, 0, -core_blocks), blocks - 1)"
     return (
-        lookup_join(members, full, _BUCKET)
-        .fillna(1, ["blocks"])
-        .withColumn("block", F.pmod(F.hash("digest"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lookup_join(members, materialize(splits, "bucket-blocks"), _BUCKET)
+        .fillna({"core_blocks": 0, "blocks": 1})
+        .selectExpr(*members.columns, f"{own} AS block", f"explode({met}) AS other")
         .withColumns(
             {
                 "low_block": F.least("block", "other"),
                 "high_block": F.greatest("block", "other"),
                 "keys": F.slice("keys", 1, F.col("table")),
+                "clique": F.coalesce("clique", -1 - F.col("node")),
             }
         )
-        .drop("blocks", "other")
+        .drop("other")
     )
 
 
 def _check_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for rows, offsets in whole_groups(batches, *_TILE):
-        ids, copies, blocks = (rows[name].to_numpy() for name in ("vec_id", "copies", "block"))
-        in_low, in_high = (blocks == rows[name].to_numpy() for name in ("low_block", "high_block"))
+        ids, copies, cliques = (rows[name].to_numpy() for name in ("vec_id", "copies", "clique"))
+        in_low, in_high = (np.equal(rows["block"], rows[name]) for name in _TILE[-2:])
         vectors, keys = rows["vector"], rows["keys"]
         n_links, linked_to = np.zeros_like(ids), ids.copy()
         for start, end in pairwise(offsets.tolist()):
-            if (size := end - start) < 2:
+            if end - start < 2:
                 continue
             tile = slice(start, end)
-            unit = _unit(vectors[tile].flatten().to_numpy().reshape(size, -1))
+            unit = _unit(_matrix(vectors[tile]))
             low, high = np.flatnonzero(in_low[tile]), np.flatnonzero(in_high[tile])
             close = (unit[low] @ unit[high].T >= threshold) & (low[:, None] < high)
             if not close.any():
                 continue
             a, b = np.nonzero(close)
             a, b = low[a], high[b]
-            for earlier in keys[tile].flatten().to_numpy().reshape(size, -1).T:
-                new = earlier[a] != earlier[b]
+            for counted_before in (cliques[tile], *_matrix(keys[tile]).T):
+                new = counted_before[a] != counted_before[b]
                 a, b = a[new], b[new]
             np.add.at(n_links[tile], a, copies[tile][b])
             np.add.at(n_links[tile], b, copies[tile][a])
-            linked_to[tile] = ids[tile][smallest_reachable(size, a, b)]
+            linked_to[tile] = ids[tile][smallest_reachable(end - start, a, b)]
         linked = n_links > 0
         yield {
-            "digest": rows["digest"].filter(linked),
+            "node": rows["node"].filter(linked),
             "vec_id": ids[linked],
             "n_links": n_links[linked],
             "linked_to": linked_to[linked],

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from dockcast.llm import embedding_duplicates
 from dockcast.llm.embedding_duplicates import (
     StableHashing,
     embedding_duplicate_groups,
@@ -48,6 +49,21 @@ def test_groups_equal_brute_force_with_whole_and_with_split_buckets(spark, tmp_p
     assert_same_rows(split, expected)
 
 
+def test_a_crowd_of_near_copies_travels_once_per_table(spark, monkeypatch):
+    travelled, tiles_of = [], embedding_duplicates._tiles
+
+    def counting(*arguments):
+        travelled.append((tiles := tiles_of(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", counting)
+    crowd = 1 + 0.03 * np.random.default_rng(2).normal(size=(2000, 32))
+    table = small_table(spark, enumerate(crowd.tolist()), "vec_id bigint, embedding array<float>")
+    groups = embedding_duplicate_groups(table, block_rows=50)
+    assert set(tuples(groups.select("n_links", "component_id"))) == {(1999, 0)}
+    assert travelled == [2000 * StableHashing.sized_for(2000, 0.95, 1e-4).tables]
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(useless), (None, [1.0, 1.0]), (20, [1e300, 1e300]), (21, [1e-300, 1e-300])]
