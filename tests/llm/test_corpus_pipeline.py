@@ -19,7 +19,8 @@ def planted_dir(spark, tmp_path_factory):
     rows += [(8, "my password: qqqqqqqqqqqqqqqq here"), (9, prose(9, 30_000))]
     folder = tmp_path_factory.mktemp("planted")
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
-    save(with_clashes(docs, "kept", "toxicity", "secrets", "_rows", "_original"), folder, "documents")
+    docs = with_clashes(docs, "kept", "toxicity", "secrets", "_rows", "_original")
+    save(docs, folder, "documents")
     labels = [(n, int(n in TOXIC)) for n in CLEAN[:50] + TOXIC[:20]]
     save(small_table(spark, labels, "doc_id bigint, toxic int"), folder, "labels")
     benchmark = small_table(spark, [(0, prose(0, 20))], "item_id bigint, text string")

@@ -36,7 +36,8 @@ def test_flags_equal_brute_force_under_random_substitutions(spark):
         passage = draw.choice(items).split()[draw.randrange(12) :][: draw.randint(9, 20)]
         changed = edited(passage, draw.sample(range(len(passage)), draw.randrange(6)))
         texts.append(f"{prose(100 + n, draw.choice([4, 9]))} {changed} {prose(900 + n, n % 3)}")
-    docs, benchmark = documents(spark, enumerate(texts)), small_table(spark, enumerate(items), ITEMS)
+    docs = documents(spark, enumerate(texts))
+    benchmark = small_table(spark, enumerate(items), ITEMS)
     expected = {
         (doc_id, item_id)
         for doc_id, text in enumerate(texts)
@@ -56,7 +57,8 @@ def test_an_overlap_without_five_equal_words_in_a_row_is_located(spark):
 
 def test_odd_rows(spark):
     leak, short = prose(1, 20), words(2, 9)
-    items = [(5, leak), (5, leak), (None, leak), (6, None), (7, ""), (8, " ".join(short)), (9, "a b")]
+    items = [(5, leak), (5, leak), (None, leak), (6, None), (7, "")]
+    items += [(8, " ".join(short)), (9, "a b")]
     rows = [(None, leak), (1, None), (2, ""), (3, f"{prose(3, 400_000)} {leak}"), (4, "a b")]
     rows += [(5, " ".join(short))] * 2 + [(6, edited(short, [8]))]
     rows += [(7, " ".join(leak.split()[:10])), (8, " ".join(leak.split()[10:]))]

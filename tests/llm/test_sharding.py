@@ -18,7 +18,7 @@ def ids(spark, count):
 
 def assert_balanced_without_gaps(rows, shards):
     loads = Counter(row.shard for row in rows)
-    assert {loads[shard] for shard in range(shards)} <= {len(rows) // shards, len(rows) // shards + 1}
+    assert {loads[shard] - len(rows) // shards for shard in range(shards)} <= {0, 1}
     slots = {(shard, slot) for shard, load in loads.items() for slot in range(load)}
     assert {(row.shard, row.slot) for row in rows} == slots
 
@@ -38,7 +38,8 @@ def test_each_row_goes_clockwise_to_the_first_shard_with_room(spark, many_partit
 
 
 def test_one_more_shard_moves_few_rows(spark):
-    before, after = (assign_shards(ids(spark, 50_001), n).sort("doc_id").collect() for n in (24, 25))
+    docs = ids(spark, 50_001)
+    before, after = (assign_shards(docs, n).sort("doc_id").collect() for n in (24, 25))
     assert_balanced_without_gaps(before, 24)
     assert_balanced_without_gaps(after, 25)
     assert sum(old.shard != new.shard for old, new in zip(before, after)) < 0.1 * len(before)

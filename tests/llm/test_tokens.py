@@ -72,8 +72,9 @@ def test_the_tournament_tree_finds_the_first_bin_with_room():
 
 def test_a_group_is_packed_by_decreasing_length(spark):
     docs = documents(spark, [(n, "a " * (n - 1)) for n in (2, 3, 4, 5, 7, 8)])
-    pieces = pack_documents(docs, word_tokenization(1), 10).select("sequence_id", "offset", "length")
-    assert sorted(tuples(pieces)) == [(0, 0, 8), (0, 8, 2), (1, 0, 7), (1, 7, 3), (2, 0, 5), (2, 5, 4)]
+    pieces = pack_documents(docs, word_tokenization(1), 10)
+    placed = sorted(tuples(pieces.select("sequence_id", "offset", "length")))
+    assert placed == [(0, 0, 8), (0, 8, 2), (1, 0, 7), (1, 7, 3), (2, 0, 5), (2, 5, 4)]
 
 
 def test_packing_odd_rows_in_many_groups(spark, encode, many_partitions):
@@ -134,7 +135,8 @@ def test_parts_of_odd_rows_form_one_flat_stream(
     # What a lost task left behind is not in the manifest.
     (folder / "part-00000000-999999.tokens").write_bytes(b"half")
     found = sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start)
-    assert [(row.doc_id, numbers(row.ids)) for row in found] == [(r[0], i) for r, i in zip(rows, ids)]
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
+    assert [numbers(row.ids) for row in found] == ids
     assert [row.start + row.n_tokens for row in found] == list(accumulate(map(len, ids)))
 
 

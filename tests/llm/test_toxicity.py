@@ -65,7 +65,7 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, small_dir,
 
 def test_scoring_odd_rows(spark):
     calm = "All is well. " * 300_000
-    rows = [(None, "grumpf"), (1, None), (2, ""), (3, calm), (4, calm + "grumpf"), (5, "."), (5, ".")]
+    rows = [(None, "grumpf"), (1, None), (2, ""), (3, calm), (4, calm + "grumpf")] + [(5, ".")] * 2
     docs = with_clashes(documents(spark, rows), "toxicity", "_toxicity")
     scored = score_toxicity(docs, MODEL).select(F.round("toxicity.score", 2), "doc_id")
     scores = [score for score, _ in tuples(scored, "doc_id")]
