@@ -18,17 +18,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dockcast.llm.tasks import lists_of, offsets_of, text_slices
+from dockcast.llm.tasks import lists_of, offsets_of
 from dockcast.llm.words import bare, split_words
 
 ASSESSMENT = (
     "struct<score: double, sentences: array<struct<start: bigint, end: bigint, score: double>>>"
 )
+CUE_PLACES = "array<struct<sentence: int, cue: int>>"
 
 _STEM_LENGTHS = (4, 5, 6)
 # Where the logistic curve starts. Being low, it lets weak cues count for more together than apart.
 _BASE_LOGIT = -4.0
-_STEPS, _STEP_SIZE = 400, 0.3
+_STEPS, _STEP_SIZE, _STEPS_TO_PRUNING = 400, 0.3, 100
 
 
 class _Sentences(NamedTuple):
@@ -66,13 +67,13 @@ def _cues(vocabulary: pa.Array) -> list[pa.Array]:
 
 
 def _occurrences(sentences: _Sentences, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sentence and the cue's number, for every occurrence of one of these cues."""
+    """The sentence and the cue's number, for every occurrence of one of these cues in turn."""
     words = split_words(sentences.texts)
     numbers = np.array([pc.index_in(own, cues).fill_null(-1) for own in _cues(words.vocabulary)])
     at = np.flatnonzero((numbers >= 0).any(axis=0)[words.codes])
-    found = numbers[:, words.codes[at]]
+    found = numbers.T[words.codes[at]]
     sentence = np.searchsorted(words.offsets, at, "right") - 1
-    return np.broadcast_to(sentence, found.shape)[found >= 0], found[found >= 0].astype(np.int64)
+    return np.repeat(sentence, (found >= 0).sum(axis=1)), found[found >= 0].astype(np.int64)
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -127,24 +128,32 @@ def cue_counts(texts: pa.Array) -> pa.Table:
     return pa.concat_tables(parts).drop_null()
 
 
+def cue_places(cues: list[str], texts: pa.Array) -> pa.Array:
+    """Each text's `CUE_PLACES`: the numbers of the sentence and of the cue, wherever one occurs."""
+    sentences = _split_sentences(texts)
+    sentence, cue = _occurrences(sentences, pa.array(cues, pa.string()))
+    bounds = np.searchsorted(sentence, sentences.first)
+    sentence -= np.repeat(sentences.first[:-1], np.diff(bounds))
+    return lists_of(pa.StructArray.from_arrays([sentence, cue], ["sentence", "cue"]), bounds)
+
+
 def fit_noisy_or(
     texts: pa.Array, labels: np.ndarray, importance: np.ndarray, costs: dict[str, float]
 ) -> NoisyOrModel:
     """Maximize the weighted likelihood of the labels, less each cue's cost per unit of weight.
 
-    The steps are those of Adam, cut off at zero. Without any texts, every score is 0.
+    `texts` are given by their `cue_places` alone, for the cues of `costs`.
+
+    The steps are those of Adam, cut off at zero. Cues that are at zero after the first quarter of
+    them, which are nearly all, are no longer counted. Without any texts, every score is 0.
     """
     if not len(texts):
         return NoisyOrModel({}, 0.0)
-    cues, parts, texts_before, sentences_before = pa.array(list(costs), pa.string()), [], 0, 0
-    for sentences in map(_split_sentences, text_slices(texts)):
-        sentence, cue = _occurrences(sentences, cues)
-        with_cues, sentence = np.unique(sentence, return_inverse=True)
-        owner = np.searchsorted(sentences.first, with_cues, "right") - 1
-        parts.append((sentence + sentences_before, cue, owner + texts_before))
-        sentences_before += len(with_cues)
-        texts_before += len(sentences.first) - 1
-    sentence, cue, owner = map(np.concatenate, zip(*parts))
+    sentence, cue = (field.to_numpy() for field in texts.flatten().flatten())
+    with_cues, sentence = np.unique(
+        texts.value_parent_indices().to_numpy() << 32 | sentence, return_inverse=True
+    )
+    owner = with_cues >> 32
 
     # The last parameter is the leak's logit; half a text of each label keeps it finite.
     parameters = np.append(np.zeros(len(costs)), _BASE_LOGIT)
@@ -163,6 +172,11 @@ def fit_noisy_or(
         square += 0.1 * (gradient**2 - square)
         parameters -= _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-9)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
+        if step == _STEPS_TO_PRUNING:
+            weighted = parameters[cue] > 0
+            sentence, cue = sentence[weighted], cue[weighted]
+            with_cues, sentence = np.unique(sentence, return_inverse=True)
+            owner = owner[with_cues]
     weights = {name: weight for name, weight in zip(costs, parameters.tolist()) if weight > 0}
     return NoisyOrModel(weights, float(_logistic(parameters[-1])))
 

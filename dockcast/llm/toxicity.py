@@ -1,21 +1,30 @@
 """Scoring documents for toxicity, and locating their offending sentences.
 
 The model is a `NoisyOrModel`, learned from labels of whole documents. Spark draws a sample of
-bounded size and ranks its words and stems by their association with the label; only the best of
-them get weights. Scoring covers every whole text and shuffles nothing.
+bounded size and ranks its words and stems by their association with the label; only the places
+of the best of them leave the executors. Scoring covers every whole text and shuffles nothing.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.columns import named, text_or_empty, unused_name
-from dockcast.llm.noisy_or import ASSESSMENT, NoisyOrModel, cue_counts, fit_noisy_or
+from dockcast.llm.noisy_or import (
+    ASSESSMENT,
+    CUE_PLACES,
+    NoisyOrModel,
+    cue_counts,
+    cue_places,
+    fit_noisy_or,
+)
 from dockcast.llm.tasks import from_text, map_batches, text_slices
 from dockcast.workspace import materialize
 
@@ -50,30 +59,37 @@ def train_toxicity(
         .agg(F.max("toxic").alias("toxic"))
     )
     texts = docs.select(key, named(text).alias("text"))
-    sample = materialize(_sample(texts, verdicts, documents_per_label, bytes_per_label), "sample")
-    rows = sample.toArrow().sort_by("draw")
-    is_toxic = rows["toxic"].to_numpy().astype(bool)
+    sample = _sample(texts, verdicts, documents_per_label, bytes_per_label)
+    labelled, sampled = (dict(of.groupBy("toxic").count().collect()) for of in (verdicts, sample))
+    costs = {}
+    if len(sampled) == 2:
+        ranked = _ranked_cues(sample, sampled[False], sampled[True]).take(max_cues)
+        costs = {cue: sparsity / ratio for cue, ratio in ranked}
 
-    sampled = np.bincount(is_toxic, minlength=2)
-    labelled = dict(verdicts.groupBy("toxic").count().collect())
-    importance = np.array([labelled[toxic] / sampled[int(toxic)] for toxic in is_toxic])
-    ranked = _ranked_cues(sample, *sampled.tolist()).take(max_cues) if sampled.all() else []
-    costs = {cue: sparsity / ratio for cue, ratio in ranked}
-    return fit_noisy_or(rows["text"].combine_chunks(), is_toxic, importance, costs)
+    places = from_text(sample, "text", partial(cue_places, list(costs)), CUE_PLACES)
+    rows = sample.select("draw", "toxic", places.alias("places")).toArrow().sort_by("draw")
+    is_toxic = rows["toxic"].to_numpy()
+    importance = np.array([labelled[toxic] / sampled[toxic] for toxic in is_toxic])
+    return fit_noisy_or(rows["places"].combine_chunks(), is_toxic, importance, costs)
 
 
 def _sample(texts: DataFrame, verdicts: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     drawn = verdicts.withColumn("draw", F.xxhash64("doc_id"))
     toxic, clean = (drawn.where(f).orderBy("draw").limit(max_rows) for f in ("toxic", "NOT toxic"))
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
-    return (
+    candidates = materialize(
         texts.join(F.broadcast(toxic.union(clean)), "doc_id")
         .groupBy(text_or_empty("text").alias("text"))
         .agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw"))
-        .where(F.octet_length("text") <= max_bytes)
-        .withColumn("bytes_so_far", bytes_so_far)
-        .where(F.col("bytes_so_far") <= max_bytes)
+        .withColumn("size", F.octet_length("text")),
+        "toxicity-sample",
     )
+    used, last_draws = Counter(), {}
+    for draw, label, size in sorted(candidates.select("draw", "toxic", "size").collect()):
+        used[label] += size if size <= max_bytes else 0
+        if used[label] <= max_bytes:
+            last_draws[label] = draw
+    last_draw = F.when(F.col("toxic"), last_draws.get(True)).otherwise(last_draws.get(False))
+    return candidates.where((F.col("draw") <= last_draw) & (F.col("size") <= max_bytes))
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -87,7 +103,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _ranked_cues(sample: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
-    """The cues that toxic texts hold more often, by falling log-likelihood ratio."""
+    """The cues that toxic texts hold at least twice as often, by falling log-likelihood ratio."""
 
     def likelihood(hits: Column, total: int) -> Column:
         return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (hits, total - hits))
@@ -99,7 +115,7 @@ def _ranked_cues(sample: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
         map_batches(spread, _count_cues, "cue string, toxic bigint, clean bigint")
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic * n_clean > clean * n_toxic)
+        .where(toxic * n_clean >= 2 * clean * n_toxic)
         .select("cue", (apart - likelihood(toxic + clean, n_toxic + n_clean)).alias("ratio"))
         .where("ratio > 0")
         .orderBy(F.desc("ratio"), "cue")
