@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from dockcast.functions.names import named, unused_name
+
 # The session setting that limits a broadcast lookup table, and its default.
 BROADCAST_LIMIT = "spark.dockcast.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = str(64 * 1024 * 1024)
@@ -15,7 +17,6 @@ _DEFAULT_BROADCAST_LIMIT = str(64 * 1024 * 1024)
 # A key is hot if it fills this share of the rows, so there are at most a thousand hot keys.
 _HOT_SHARE = 0.001
 _SALTS = 512
-_SALT = "_salt"
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -29,8 +30,7 @@ def measured_bytes(table: DataFrame) -> int:
 
 def content_hash(frame: DataFrame) -> Column:
     """A hash of all of a row's columns, whatever their names, except those that hold maps."""
-    names = (name.replace("`", "``") for name, kind in frame.dtypes if "map<" not in kind)
-    return F.xxhash64(*(f"`{name}`" for name in names))
+    return F.xxhash64(*(named(name) for name, kind in frame.dtypes if "map<" not in kind))
 
 
 def lookup_join(
@@ -65,20 +65,20 @@ def salted_join(
     Hot keys are found by a pass over `frame`, or over a `key_source` that has the same keys and is
     cheaper to read. Only their table rows are copied. Keys must have the same types everywhere.
     """
-    key_hash = F.xxhash64(*on)
+    key_hash, salt = F.xxhash64(*on), unused_name(frame, "_salt")
     keys = (frame if key_source is None else key_source).select(key_hash.alias("key"))
     hot = keys.freqItems(["key"], _HOT_SHARE).first()[0]
     salts = F.when(key_hash.isin(hot), _SALTS).otherwise(1).cast("bigint")
     # The salt comes from the row's content, so a retried task sends each row to the same place.
-    spread = frame.withColumn(_SALT, F.pmod(content_hash(frame), salts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
-    return _left_join(spread, copied, [*on, _SALT], match_nulls).drop(_SALT)
+    spread = frame.withColumn(salt, F.pmod(content_hash(frame), salts))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    return _left_join(spread, copied, [*on, salt], match_nulls).drop(salt)
 
 
 def _left_join(
     frame: DataFrame, table: DataFrame, on: Sequence[str], match_nulls: bool
 ) -> DataFrame:
-    renamed = {key: f"_table_{key}" for key in on}
+    renamed = {key: unused_name(frame, f"_table_{key}") for key in on}
     matches = [
         F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)
         for key, other in renamed.items()
