@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm.columns import unused_name
+from dockcast.functions.names import unused_name
 from dockcast.llm.decontamination import drop_contaminated
 from dockcast.llm.near_duplicates import drop_near_duplicates
 from dockcast.llm.packing import pack_documents
