@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.columns import named, text_or_empty
+from dockcast.functions.names import named
+from dockcast.llm.columns import text_or_empty
 from dockcast.llm.tasks import map_batches, whole_groups
 from dockcast.operators.joins import lookup_join
 from dockcast.operators.ordering import with_position

@@ -1,22 +1,11 @@
-"""Column helpers that keep an operator independent of whatever else its input carries."""
+"""Text columns as the corpus operators read them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that none of the frame's columns has."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
+from dockcast.functions.names import named
 
 
 def text_or_empty(name: str) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from dockcast.llm.columns import named
+from dockcast.functions.names import named
 from dockcast.llm.components import smallest_reachable, with_components
 from dockcast.llm.tasks import lists_of, map_batches, whole_groups
 from dockcast.llm.words import HASH_STEP, mix

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.columns import named
+from dockcast.functions.names import named
 from dockcast.llm.tasks import map_batches
 from dockcast.llm.tokenizing import ID_TYPE, Tokenization
 

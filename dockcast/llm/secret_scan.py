@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.functions.names import named
 from dockcast.llm import automata
-from dockcast.llm.columns import named
 from dockcast.llm.tasks import from_text, offsets_of
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"

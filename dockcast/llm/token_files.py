@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.functions.names import named
 from dockcast.llm import storage
-from dockcast.llm.columns import named, text_or_empty
+from dockcast.llm.columns import text_or_empty
 from dockcast.llm.tasks import binaries_of, map_batches, slices_within, text_slices
 from dockcast.llm.tokenizing import ID_TYPE, Tokenization
 from dockcast.sources import files
