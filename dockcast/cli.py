@@ -113,7 +113,7 @@ def _job_list() -> str:
     lines = []
     for topic, jobs in JOBS_BY_TOPIC.items():
         lines.append(f"\n{topic}:")
-        lines += [f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
+        lines += [f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
 
 

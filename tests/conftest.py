@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 from dockcast.session import build_session
 from tests.made_up_inputs import awkward_tables, write_inputs
 
+# Tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
+JVM_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which must not affect any wall-clock time.
@@ -71,6 +74,11 @@ def small_dir() -> str:
     return _input_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return _input_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
