@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +62,14 @@ def merged_stage(spark: SparkSession, stage_dir: str, file_format: FileFormat) -
 
 def save_merged(inputs: Inputs, stage: Stage) -> DataFrame:
     """Build and save the panel, and log how many trips that same pass could not place in time."""
-    seen = Observation()
-    trips = parse_trips(inputs.trips).observe(seen, F.count_if(has_unreadable_time()).alias("n"))
-    panel = stage.save(merge_inputs(inputs, trips))
-    n_unreadable = seen.get["n"]
+    trips, seen = parse_trips(inputs.trips), Observation()
+    unreadable = F.count_if(has_unreadable_time()).alias("n")
+    panel = stage.save(merge_inputs(inputs, trips.observe(seen, unreadable)))
+    try:
+        n_unreadable = seen.get["n"]
+    except (Py4JJavaError, KeyError):
+        # If either side of the join is empty, Spark drops the join and the observation with it.
+        n_unreadable = trips.agg(unreadable).first().n
     level = logging.WARNING if n_unreadable else logging.INFO
     log.log(level, "%d trips have an unreadable start or end time", n_unreadable)
     return panel

@@ -101,6 +101,14 @@ def test_the_merge_reports_unreadable_trips_and_writes_headers(spark, input_dir,
     assert headers == {",".join(panel.columns)}
 
 
+@pytest.mark.parametrize("counts", [[], [4.0]])
+def test_the_merge_reports_unreadable_trips_with_nothing_to_join(spark, tmp_path, caplog, counts):
+    status = hourly(7, datetime(2015, 1, 5), counts)
+    folder = write_inputs(tmp_path, station_status=status, trips=[FAULTY_TRIPS["bad_start"]])
+    assert merged_panel_build(spark, folder).count() == len(counts)
+    assert "1 trips have an unreadable" in caplog.text
+
+
 def test_faulty_trips_are_quarantined_with_their_raw_text(spark, input_dir, tmp_path):
     assert trip_log_prepare(spark, input_dir, str(tmp_path)).count() == 5
     quarantine = Stage(spark, f"{tmp_path}/quarantine").load()
