@@ -1,12 +1,12 @@
 """Groups of near-duplicate vectors, from Euclidean p-stable hashing and exact cosines.
 
-Between unit vectors a high cosine is a short distance, and Gaussian projections keep distances in
-distribution. Cutting several projections into cells thus gives buckets that close vectors tend to
-share (Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions", 2004).
+Equal vectors are compared once. Buckets are first screened on sketches of a few bytes, so a vector
+itself goes only to full buckets and to those in which it may meet a new partner: one without a near
+copy goes nowhere, and a lone pair meets once, however many tables there are.
 
-Equal vectors are hashed and compared once. A full bucket is cut into blocks, and each pair of its
-blocks, a *tile*, is one matrix product. A pair counts only in the first table that brings it
-together, so a tile returns a count and one link per vector, and pairs are never listed.
+A full bucket is cut into blocks, and each pair of its blocks, a *tile*, is one matrix product. A
+pair counts only in the first table that brings it together, so a tile returns a count and one link
+per vector, and pairs are never listed.
 
 A crowd of near copies needs no products among its members. Vectors within half the threshold's
 angle of a full bucket's *pivot* are all linked, by the triangle inequality, and form its *clique*.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -28,59 +27,23 @@ from pyspark.sql.types import FloatType
 
 from dockcast.functions.names import named
 from dockcast.llm.components import smallest_reachable, with_components
+from dockcast.llm.stable_hashing import SignSketching, StableHashing
 from dockcast.llm.tasks import lists_of, map_batches, whole_groups
 from dockcast.llm.words import HASH_STEP, mix
 from dockcast.operators.joins import lookup_join
 from dockcast.workspace import materialize
 
-# Cells of about six times the distance sought need the fewest tables for a given bucket size.
-_CELL_WIDTH_IN_RADII = 6.0
-_LEAST_PROJECTIONS = 8
-_UNRELATED_PER_BUCKET = 256
+# The share of the miss rate that the sketches may use up; the hash tables have the rest.
+_SKETCH_MISSES = 0.01
 # A clique is this much tighter than it need be, so that rounding cannot make a false link.
 _CLIQUE_MARGIN = 1e-9
 _BUCKET = ["dimensions", "table", "bucket"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
+_HASHED = "digest binary, vec_id bigint, dimensions int, keys array<int>, signs array<bigint>"
+_MEETINGS = "node bigint, table int, partners bigint"
 _FOUND = "node bigint, vec_id bigint, n_links bigint, linked_to bigint"
 
 
-def same_cell_chance(distance: float, width: float) -> float:
-    """How likely one projection is to put two points at this distance into the same cell."""
-    ratio = width / distance
-    return math.erf(ratio / 2**0.5) + (2 / math.pi) ** 0.5 / ratio * math.expm1(-(ratio**2) / 2)
-
-
-@dataclass(frozen=True)
-class StableHashing:
-    """`tables` hash tables, each keyed by the cells of `projections` shifted random projections."""
-
-    tables: int
-    projections: int
-    width: float
-    seed: int = 0
-
-    @classmethod
-    def sized_for(cls, vectors: int, threshold: float, miss_rate: float) -> StableHashing:
-        """Enough projections to keep buckets small, and enough tables to hold the miss rate."""
-        radius = math.sqrt(2 - 2 * threshold)
-        width = _CELL_WIDTH_IN_RADII * radius
-        needed = math.log(_UNRELATED_PER_BUCKET / max(vectors, 1), same_cell_chance(2**0.5, width))
-        projections = max(_LEAST_PROJECTIONS, math.ceil(needed))
-        found = same_cell_chance(radius, width) ** projections
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-found)), projections, width)
-
-    def buckets(self, unit_vectors: np.ndarray) -> np.ndarray:
-        """Each vector's bucket in each table."""
-        random = np.random.RandomState(self.seed)
-        count = self.tables * self.projections
-        directions = random.standard_normal((unit_vectors.shape[1], count))
-        cells = np.floor(unit_vectors @ directions / self.width + random.uniform(size=count))
-        keys = np.zeros((len(unit_vectors), self.tables), np.uint64)
-        for one_per_table in np.hsplit(cells.astype(np.int64).view(np.uint64), self.projections):
-            keys = mix(keys * HASH_STEP + one_per_table)
-        return keys.astype(np.int32)
-
-
 def embedding_duplicate_groups(
     embeddings: DataFrame,
     threshold: float = 0.95,
@@ -92,9 +55,9 @@ def embedding_duplicate_groups(
 ) -> DataFrame:
     """For every row: `vec_id`, `n_links`, `component_id` and `kept`.
 
-    Two rows are linked if they share a bucket and their cosine, in double precision, is at least
-    the threshold. A pair right at it is missed with a probability of at most `miss_rate`, whatever
-    the table's size. The component is the smallest id that links reach, and that one is kept.
+    Two rows are linked if hashing brings them together and their cosine, in double precision, is at
+    least the threshold. A pair right at it is missed with a probability of at most `miss_rate`,
+    whatever the table's size. The component is the smallest id that links reach, which is kept.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and neither do vectors of different lengths. A row without an id links with nothing, is kept,
@@ -112,19 +75,17 @@ def embedding_duplicate_groups(
     rows = rows.withColumn("vector", F.col("vector").cast(vector_type))
     rows = rows.withColumn("digest", F.when(F.col("vec_id").isNotNull(), digest))
 
-    hashing = StableHashing.sized_for(embeddings.count(), threshold, miss_rate)
-    distinct = (
-        rows.dropna()
-        .groupBy("digest")
-        .agg(F.min("vec_id"), F.count("*"), F.first("vector"))
-        .toDF("digest", "vec_id", "copies", "vector")
-    )
-    schema = f"digest binary, vec_id bigint, copies bigint, vector {vector_type}, keys array<int>"
-    hashed = map_batches(distinct, partial(_hash, hashing), schema)
-    hashed = materialize(hashed.withColumn("node", F.monotonically_increasing_id()), "hashed")
-    found = materialize(_links_found(hashed, threshold, block_rows), "close-vectors")
+    sketch_misses = _SKETCH_MISSES * miss_rate
+    sketching = SignSketching.sized_for(threshold, sketch_misses)
+    hashing = StableHashing.sized_for(embeddings.count(), threshold, miss_rate - sketch_misses)
+    nodes = materialize(_distinct_nodes(rows.dropna(), hashing, sketching), "hashed")
+    full = materialize(_full_buckets(nodes, block_rows), "full-buckets")
+    suspects = materialize(_suspects(nodes, full, sketching), "suspects")
+    vectors = rows.join(suspects, ["digest", "vec_id"]).dropDuplicates(["node"])
+    found = _links_found(materialize(vectors, "suspect-vectors"), full, threshold, block_rows)
+    found = materialize(found, "close-vectors")
     totals = materialize(
-        hashed.join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
+        nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
         .selectExpr("digest", "vec_id AS first", "copies - 1 + zeroifnull(others) AS n_links")
         .where("n_links > 0"),
         "link-counts",
@@ -153,38 +114,104 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return np.asarray(lists.flatten()).reshape(len(lists), -1)
 
 
-def _hash(hashing: StableHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows whose vector has a direction, with its bucket in each table."""
-    for rows in _of_equal_length(batches):
-        matrix = _matrix(rows["vector"])
-        usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-        keys = hashing.buckets(_unit(matrix[usable]))
-        columns = dict(zip(rows.column_names, rows.filter(usable).columns))
-        yield columns | {"keys": lists_of(keys.ravel(), np.arange(len(keys) + 1) * hashing.tables)}
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def _in_buckets(vectors: DataFrame) -> DataFrame:
-    place = F.size("vector").alias("dimensions"), F.posexplode("keys").alias("table", "bucket")
-    return vectors.select("*", *place)
+def _distinct_nodes(rows: DataFrame, hashing: StableHashing, sketching: SignSketching) -> DataFrame:
+    """A numbered `node` of `_HASHED` for each vector with a direction, and its `copies`."""
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in _of_equal_length(batches):
+            matrix = _matrix(batch["vector"])
+            usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+            unit = _unit(matrix[usable])
+            yield {
+                "digest": batch["digest"].filter(usable),
+                "vec_id": batch["vec_id"].filter(usable),
+                "dimensions": np.full(len(unit), unit.shape[1], np.int32),
+                "keys": _lists(hashing.buckets(unit)),
+                "signs": _lists(sketching.signs(unit)),
+            }
 
-def _links_found(hashed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Rows of `_FOUND`, whose counts add up to each node's links with other nodes."""
+    shared = (F.first(name).alias(name) for name in ("dimensions", "keys", "signs"))
+    return (
+        map_batches(rows, hashed, _HASHED)
+        .groupBy("digest")
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), *shared)
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _in_buckets(nodes: DataFrame) -> DataFrame:
+    return nodes.select("*", F.posexplode("keys").alias("table", "bucket"))
+
+
+def _full_buckets(nodes: DataFrame, block_rows: int) -> DataFrame:
+    """The buckets of more than one block, with their `size` and their pivot as `clique`."""
     pivot = F.min_by("node", F.xxhash64("digest")).alias("clique")
-    full = _in_buckets(hashed).groupBy(*_BUCKET).agg(pivot, F.count("*").alias("size"))
-    full = materialize(full.where(F.col("size") > block_rows), "full-buckets")
-    cliques = materialize(_cliques(hashed, full, threshold), "cliques")
+    buckets = _in_buckets(nodes).groupBy(*_BUCKET).agg(pivot, F.count("*").alias("size"))
+    return buckets.where(F.col("size") > block_rows)
+
+
+def _suspects(nodes: DataFrame, full: DataFrame, sketching: SignSketching) -> DataFrame:
+    """The nodes that may have links, each with the `tables` in which it must be checked.
+
+    A table is left out if an earlier one gave the node the very same partners.
+    """
+    members = _in_buckets(nodes)
+    sketches = (
+        members.join(full, _BUCKET, "left_anti")
+        .select(F.xxhash64(*_BUCKET).alias("place"), "node", "table", "signs")
+        .repartition("place")
+        .sortWithinPartitions("place")
+    )
+    return (
+        map_batches(sketches, partial(_screen_buckets, sketching), _MEETINGS)
+        .groupBy("node", "partners")
+        .agg(F.min("table").alias("table"))
+        .drop("partners")
+        .union(members.join(full, _BUCKET, "left_semi").select("node", "table"))
+        .groupBy("node")
+        .agg(F.collect_set("table").alias("tables"))
+        .join(nodes.drop("signs"), "node")
+    )
+
+
+def _screen_buckets(sketching: SignSketching, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The members of each bucket that may be close to others, with a hash of those `partners`."""
+    for rows, offsets in whole_groups(batches, "place"):
+        signs = _matrix(rows["signs"])
+        marks = mix(rows["node"].to_numpy().view(np.uint64) + HASH_STEP)
+        partners = np.zeros_like(marks)
+        for number in np.flatnonzero(np.diff(offsets) > 1):
+            bucket = slice(offsets[number], offsets[number + 1])
+            close = sketching.may_be_close(signs[bucket])
+            if np.count_nonzero(close) > len(close):
+                partners[bucket] = close @ marks[bucket] - marks[bucket]
+        met = partners != 0
+        yield {
+            "node": rows["node"].filter(met),
+            "table": rows["table"].filter(met),
+            "partners": partners[met].view(np.int64),
+        }
+
+
+def _links_found(nodes: DataFrame, full: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of `_FOUND`, whose counts add up to each node's links with other nodes."""
+    cliques = materialize(_cliques(nodes, full, threshold), "cliques")
     sizes = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("all")), "clique-sizes")
     in_cliques = cliques.join(sizes, "clique").withColumn("n_links", F.expr("all - copies"))
 
-    placed = materialize(hashed.join(cliques.select("node", "clique"), "node", "left"), "placed")
-    tiles = _tiles(_in_buckets(placed.drop("digest")), full.select(*_BUCKET, "size"), block_rows)
+    placed = materialize(nodes.join(cliques.select("node", "clique"), "node", "left"), "placed")
+    members = _in_buckets(placed).where(F.array_contains("tables", F.col("table")))
+    tiles = _tiles(members.drop("digest", "tables"), full.select(*_BUCKET, "size"), block_rows)
     tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
     in_tiles = map_batches(tiles, partial(_check_tiles, threshold), _FOUND)
     return in_tiles.union(in_cliques.select(in_tiles.columns))
 
 
-def _cliques(hashed: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+def _cliques(nodes: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
     """The nodes that are close to a pivot of theirs, each with the first such as its `clique`."""
     least_cosine = math.sqrt((1 + threshold) / 2) + _CLIQUE_MARGIN
 
@@ -193,14 +220,14 @@ def _cliques(hashed: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
             cosines = (_unit(_matrix(rows["vector"])) * _unit(_matrix(rows["pivot"]))).sum(axis=1)
             yield dict(zip(rows.column_names, rows.filter(cosines >= least_cosine).columns))
 
-    pivots = hashed.select("node", "vector", "vec_id", F.xxhash64("digest"))
+    pivots = nodes.select("node", "vector", "vec_id", F.xxhash64("digest"))
     pairs = (
-        _in_buckets(hashed)
+        _in_buckets(nodes)
         .join(full, _BUCKET)
         .select("node", "clique")
         .distinct()
         .join(pivots.toDF("clique", "pivot", "linked_to", "rank"), "clique")
-        .join(hashed.drop("keys"), "node")
+        .join(nodes.drop("keys"), "node")
     )
     kept = ("node", "vec_id", "copies", "rank", "clique", "linked_to")
     close = map_batches(pairs, close_to_pivot, ", ".join(f"{name} bigint" for name in kept))

@@ -6,13 +6,10 @@ import numpy as np
 import pytest
 
 from dockcast.llm import embedding_duplicates
-from dockcast.llm.embedding_duplicates import (
-    StableHashing,
-    embedding_duplicate_groups,
-    same_cell_chance,
-)
+from dockcast.llm.embedding_duplicates import embedding_duplicate_groups
 from dockcast.llm.queries import embedding_near_duplicates, read_table
 from dockcast.llm.queries_sql import EMBEDDING_DUPLICATE_GROUPS_SQL
+from dockcast.llm.stable_hashing import SignSketching, StableHashing, same_cell_chance
 from dockcast.workspace import small_table
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.made_up_corpus import run_sql, save, with_clashes
@@ -34,6 +31,17 @@ def test_recall_right_at_the_threshold_is_as_planned_for_any_size(table_size):
     assert (hashing.buckets(one) == hashing.buckets(aside)).mean() < 0.005
 
 
+@pytest.mark.parametrize("miss_rate", [0.1, 1e-6])
+def test_sketches_keep_pairs_at_the_threshold_and_reject_unrelated_ones(miss_rate):
+    one, aside = unit(np.random.default_rng(0).normal(size=(2, 1000, 256)))
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    sketching = SignSketching.sized_for(0.95, miss_rate)
+    signs = sketching.signs(np.vstack([one, 0.95 * one + math.sqrt(0.0975) * aside]))
+    close = sketching.may_be_close(signs)
+    assert close.diagonal(1000).mean() >= 1 - miss_rate
+    assert np.array_equal(close[:1000, :1000], np.eye(1000, dtype=bool))
+
+
 def test_groups_equal_brute_force_with_whole_and_with_split_buckets(spark, tmp_path):
     random = np.random.default_rng(1)
     centres = random.normal(size=(200, 32))
@@ -49,19 +57,38 @@ def test_groups_equal_brute_force_with_whole_and_with_split_buckets(spark, tmp_p
     assert_same_rows(split, expected)
 
 
-def test_a_crowd_of_near_copies_travels_once_per_table(spark, monkeypatch):
-    travelled, tiles_of = [], embedding_duplicates._tiles
+@pytest.fixture
+def travelled(monkeypatch):
+    """How many vectors each run sent to the exact check."""
+    counts, tiles_of = [], embedding_duplicates._tiles
 
     def counting(*arguments):
-        travelled.append((tiles := tiles_of(*arguments)).count())
+        counts.append((tiles := tiles_of(*arguments)).count())
         return tiles
 
     monkeypatch.setattr(embedding_duplicates, "_tiles", counting)
+    return counts
+
+
+def test_pairs_travel_once_and_lone_vectors_never(spark, travelled):
+    random = np.random.default_rng(3)
+    originals = random.normal(size=(2000, 128))
+    vectors = np.vstack([originals, originals[:100] + 0.2 * random.normal(size=(100, 128))])
+    table = small_table(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<float>")
+    linked = embedding_duplicate_groups(table).where("n_links > 0")
+    paired = [*range(100), *range(2000, 2100)]
+    assert tuples(linked, "vec_id") == [(n, 1, n % 2000, n < 2000) for n in paired]
+    assert travelled == [200]
+
+
+def test_a_crowd_of_near_copies_travels_once_per_table(spark, travelled):
     crowd = 1 + 0.03 * np.random.default_rng(2).normal(size=(2000, 32))
     table = small_table(spark, enumerate(crowd.tolist()), "vec_id bigint, embedding array<float>")
     groups = embedding_duplicate_groups(table, block_rows=50)
     assert set(tuples(groups.select("n_links", "component_id"))) == {(1999, 0)}
-    assert travelled == [2000 * StableHashing.sized_for(2000, 0.95, 1e-4).tables]
+    buckets = StableHashing.sized_for(2000, 0.95, 1e-4).buckets(unit(crowd))
+    sizes = np.concatenate([np.unique(keys, return_counts=True)[1] for keys in buckets.T])
+    assert travelled == [sizes[sizes > 1].sum()]
 
 
 def test_odd_rows(spark):
