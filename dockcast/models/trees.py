@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 MLLIB_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
 _FEATURES, _LABEL, _PREDICTION = MLLIB_COLUMNS.values()
 
-_MODEL_FILES = ("data", "metadata", "treesMetadata", "inputs.json")
-
 # Every tree level is a Spark job, so a task needs many rows to be worth starting.
 ROWS_PER_TASK = 100_000
 
@@ -108,9 +106,10 @@ class TreeModel(ArrayModel):
         return scored.select(*rows.columns, F.col(_PREDICTION).alias(output))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees, then the input list and category codes, replacing an earlier model."""
-        files.require_replaceable(spark, folder, _MODEL_FILES)
-        self.trees.write().overwrite().save(folder)
+        """Write the trees, then the input list and category codes, into a new folder."""
+        if files.exists(spark, folder):
+            raise FileExistsError(f"{folder} exists; a model is saved only into a new folder")
+        self.trees.write().save(folder)
         files.write_text(spark, f"{folder}/inputs.json", json.dumps(asdict(self.layout), indent=2))
 
     @classmethod

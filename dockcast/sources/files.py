@@ -43,12 +43,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def require_replaceable(
-    spark: SparkSession, folder: str, own_prefixes: tuple[str, ...] = _TABLE_FILES
-) -> None:
-    """Refuse to write over a path that holds anything but an earlier output of the same kind."""
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to write over a path that holds anything but an earlier table."""
     for name in names_in(spark, folder):
-        if not name.lstrip(".").startswith(own_prefixes):
+        if not name.lstrip(".").startswith(_TABLE_FILES):
             raise FileExistsError(f"{folder} is not replaced, because it holds {name}")
 
 
