@@ -62,8 +62,8 @@ BIKE_COUNT = Task(KEY, LABEL, MODEL_INPUTS, categorical=("station_id", "holiday"
 # Where a model of the day's change starts: the opening count, or else the last known one, or else
 # the station's mean.
 DAY_START = (OPENING, lag_name(1), "target_enc_sid")
-# Such a model also sees that start, and how its slot usually changes.
-BIKE_COUNT_FROM_START = replace(BIKE_COUNT, inputs=(*MODEL_INPUTS, OPENING, "mean_sid_fluctuation"))
+# Such a model also sees the opening count itself.
+BIKE_COUNT_FROM_START = replace(BIKE_COUNT, inputs=(*MODEL_INPUTS, OPENING))
 
 _PANEL_COLUMNS = (
     *("ts", "date", "month_start", "predict", LABEL, OPENING, "installation_date", *LAG_COLUMNS),
