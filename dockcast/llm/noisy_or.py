@@ -30,6 +30,8 @@ _STEM_LENGTHS = (4, 5, 6)
 # Where the logistic curve starts. Being low, it lets weak cues count for more together than apart.
 _BASE_LOGIT = -4.0
 _STEPS, _STEP_SIZE, _STEPS_TO_PRUNING = 400, 0.3, 100
+_HIDDEN_SHARE = 0.5
+_LEAK_STEPS = 100
 
 
 class _Sentences(NamedTuple):
@@ -144,6 +146,9 @@ def fit_noisy_or(
 
     `texts` are given by their `cue_places` alone, for the cues of `costs`.
 
+    Each step hides a random half of the positive texts' sentences. Otherwise the commonest insults
+    would explain every label, and a text with only rarer ones would pass.
+
     The steps are those of Adam, cut off at zero. Cues that are at zero after the first quarter of
     them, which are nearly all, are no longer counted. Without any texts, every score is 0.
     """
@@ -159,11 +164,13 @@ def fit_noisy_or(
     parameters = np.append(np.zeros(len(costs)), _BASE_LOGIT)
     penalty = np.fromiter(costs.values(), float)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    random = np.random.RandomState(0)
     for step in range(1, _STEPS + 1):
-        evidence = np.bincount(sentence, parameters[cue], len(owner))
+        shown = ~labels[owner] | (random.uniform(size=len(owner)) >= _HIDDEN_SHARE)
+        evidence = np.bincount(sentence, parameters[cue], len(owner)) * shown
         hazard = np.bincount(owner, _hazard(evidence), len(texts)) + np.logaddexp(0, parameters[-1])
         by_text = importance * np.where(labels, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_sentence = by_text[owner] * _logistic(_BASE_LOGIT + evidence)
+        by_sentence = by_text[owner] * _logistic(_BASE_LOGIT + evidence) * shown
         gradient = np.append(
             np.bincount(cue, by_sentence[sentence], len(costs)) + penalty,
             (by_text.sum() + 1) * _logistic(parameters[-1]) - 0.5,
@@ -178,7 +185,18 @@ def fit_noisy_or(
             with_cues, sentence = np.unique(sentence, return_inverse=True)
             owner = owner[with_cues]
     weights = {name: weight for name, weight in zip(costs, parameters.tolist()) if weight > 0}
-    return NoisyOrModel(weights, float(_logistic(parameters[-1])))
+    evidence = np.bincount(sentence, parameters[cue], len(owner))
+    hazard = np.bincount(owner, _hazard(evidence), len(texts))
+    return NoisyOrModel(weights, _fit_leak(hazard, labels, importance))
+
+
+def _fit_leak(hazard: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> float:
+    """The leak when no sentence is hidden, by expectation maximization."""
+    leak, spared = 0.5, np.exp(-hazard[labels])
+    for _ in range(_LEAK_STEPS):
+        leaked = importance[labels] @ (leak / (1 - (1 - leak) * spared))
+        leak = (leaked + 0.5) / (importance.sum() + 1)
+    return float(leak)
 
 
 def _logistic(logit: np.ndarray) -> np.ndarray:

@@ -3,11 +3,12 @@
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.llm.noisy_or import NoisyOrModel
+from dockcast.llm.noisy_or import NoisyOrModel, cue_places, fit_noisy_or
 from dockcast.llm.queries import read_table, toxicity_scores
 from dockcast.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from dockcast.workspace import small_table
@@ -29,6 +30,18 @@ def test_sentence_scores_combine_by_noisy_or():
     assert [texts[4][span["start"] : span["end"]] for span in rude["sentences"]] == ["You GRUMPF!"]
 
 
+def test_an_insult_is_learned_even_if_a_commoner_one_always_comes_with_it():
+    toxic = ["You grumpf. All is well."] * 30 + ["You grumpf. So blorbish. All is well."] * 20
+    texts = toxic + ["You are so well. All is well."] * 200
+    labels = np.arange(len(texts)) < len(toxic)
+    costs = {"grumpf": 0.05, "blorbish": 0.2, "well": 1.0}
+    places = cue_places(list(costs), pa.array(texts))
+    model = fit_noisy_or(places, labels, np.ones(len(texts)), costs)
+    rare, calm = model.assess(pa.array(["How blorbish.", texts[-1]])).field("score").to_pylist()
+    assert rare > 0.5
+    assert calm == pytest.approx(model.leak) and model.leak < 0.005
+
+
 def test_document_labels_teach_which_sentences_offend(spark):
     draw, rows, offending = random.Random(0), [], {}
     for doc_id in range(600):
