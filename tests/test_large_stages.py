@@ -5,6 +5,8 @@ import gzip
 import pytest
 
 from dockcast.operators.partitions import SHUFFLE_ROWS
+from dockcast.plans.features import feature_table_build
+from dockcast.plans.features_sql import FEATURE_TABLE_SQL
 from dockcast.plans.panel import merged_panel_build
 from dockcast.plans.panel_sql import MERGED_PANEL_SQL
 from dockcast.sources import csv_files
@@ -28,3 +30,9 @@ def test_a_large_panel_is_saved_as_compressed_csv(spark, tiny_dir, tmp_path):
     panel = merged_panel_build(spark, tiny_dir, str(tmp_path))
     assert_same_rows(panel, run_sql(MERGED_PANEL_SQL, tiny_dir))
     assert_compressed(tmp_path / "merged.csv", b"station_id,ts,date,", by=8)
+
+
+def test_a_large_feature_table_is_saved_as_compressed_csv(spark, tiny_dir, tmp_path):
+    table = feature_table_build(spark, tiny_dir, str(tmp_path))
+    assert_same_rows(table, run_sql(FEATURE_TABLE_SQL, tiny_dir))
+    assert_compressed(tmp_path / "features.csv", b"station_id,ts,date,", by=8)
