@@ -1,15 +1,18 @@
 """Large saved stages take little disk. Lowered limits make the small tables count as large."""
 
 import gzip
+import time
+from pathlib import Path
 
 import pytest
 
 from dockcast.operators.partitions import SHUFFLE_ROWS
-from dockcast.plans.features import feature_table_build
+from dockcast.plans.features import feature_table_build, load_or_build_features
 from dockcast.plans.features_sql import FEATURE_TABLE_SQL
 from dockcast.plans.panel import merged_panel_build
 from dockcast.plans.panel_sql import MERGED_PANEL_SQL
 from dockcast.sources import csv_files
+from dockcast.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -36,3 +39,17 @@ def test_a_large_feature_table_is_saved_as_compressed_csv(spark, tiny_dir, tmp_p
     table = feature_table_build(spark, tiny_dir, str(tmp_path))
     assert_same_rows(table, run_sql(FEATURE_TABLE_SQL, tiny_dir))
     assert_compressed(tmp_path / "features.csv", b"station_id,ts,date,", by=8)
+
+
+def test_a_large_build_leaves_no_shuffle_files_to_the_next(spark, tiny_dir, tmp_path):
+    folders = spark._jsc.sc().env().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    earlier = shuffle_files()
+    load_or_build_features(Inputs(spark, tiny_dir), str(tmp_path))
+    deadline = time.monotonic() + 30
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - earlier
