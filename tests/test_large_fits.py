@@ -7,6 +7,7 @@ import pytest
 
 from dockcast import study
 from dockcast.models.base import Hints, Task, WeightedSum
+from dockcast.models.ensemble import SeedEnsemble
 from dockcast.models.trees import FIT_ROWS, training_set
 from dockcast.plans.dataset import BIKE_COUNT, Dataset
 from dockcast.plans.readings import OPENING
@@ -56,3 +57,10 @@ def test_equal_train_rows_stay_compressed_in_the_cache_until_their_last_fit_ends
         level = slower.examples.storageLevel
         assert level.useMemory and not level.deserialized
     assert not slower.examples.storageLevel.useMemory
+
+
+def test_the_seeds_of_a_large_ensemble_take_turns(dataset, configure):
+    configure(FIT_ROWS, 1)
+    learner = WatchedLearner()
+    SeedEnsemble(learner, 3).fit(BIKE_COUNT, dataset.panel, dataset.panel)
+    assert learner.crowds == [1, 1, 1]
