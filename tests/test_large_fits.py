@@ -13,6 +13,7 @@ from dockcast.plans.dataset import BIKE_COUNT, Dataset
 from dockcast.plans.readings import OPENING
 from dockcast.plans.splits import usable_rows
 from dockcast.plans.training import run_trials
+from dockcast.plans.walk_forward import Backtest
 from dockcast.sources.inputs import Inputs
 from dockcast.workspace import materialize
 
@@ -64,3 +65,10 @@ def test_the_seeds_of_a_large_ensemble_take_turns(dataset, configure):
     learner = WatchedLearner()
     SeedEnsemble(learner, 3).fit(BIKE_COUNT, dataset.panel, dataset.panel)
     assert learner.crowds == [1, 1, 1]
+
+
+def test_the_folds_of_a_large_backtest_take_turns(spark, dataset, configure, tmp_path):
+    configure(FIT_ROWS, 1)
+    learner = WatchedLearner()
+    Backtest(spark, str(tmp_path), FOLDS, [learner]).run(dataset)
+    assert learner.crowds == [1, 1, 1]
