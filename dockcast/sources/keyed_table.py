@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockcast.operators.partitions import tasks_for
 from dockcast.sources import files
 from dockcast.sources.stages import Stage
 from dockcast.workspace import cached
@@ -38,12 +40,23 @@ BULK = Layout(days=28, buckets=4)
 
 
 class _Progress(NamedTuple):
-    """The deliveries that count as merged, and whether the last one still lies aside."""
+    """The deliveries that count as merged, and whether and how the last one still lies aside."""
 
     version: int
     layout: Sequence[int]
     deliveries: list[int]
     aside: bool
+    in_ranges: bool = False
+
+
+def _with_a_task_per_file(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose scans never pack several files into one task."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    copy.conf.set("spark.sql.files.openCostInBytes", whole_task)
+    return copy
 
 
 class KeyedTable:
@@ -91,7 +104,11 @@ class KeyedTable:
         return delivery in self._progress().deliveries
 
     def merge(self, rows: DataFrame, delivery: int) -> None:
-        """Merge a delivery's rows into the table, unless that was done before."""
+        """Merge a delivery's rows into the table, unless that was done before.
+
+        Many rows are shuffled just once, into equal ranges of the table's order. Each range becomes
+        a file aside, and one task puts it in place.
+        """
         if not self.has(delivery):
             merged = (
                 self._combine.get(name, F.max_by(name, "_is_new")).alias(name)
@@ -100,15 +117,22 @@ class KeyedTable:
             )
             with cached(rows.to(self._fields)) as new:
                 old = self.read_around(new).withColumn("_is_new", F.lit(False))
-                both = old.unionByName(new.withColumn("_is_new", F.lit(True)))
-                self._aside.save(self._placed(both.groupBy(*self._key).agg(*merged)))
-            self._advance(deliveries=[*self._progress().deliveries, delivery], aside=True)
+                both = self._placed(old.unionByName(new.withColumn("_is_new", F.lit(True))))
+                order = (*_PARTITION, *self._key)
+                if n_tasks := tasks_for(self.spark, both.count()):
+                    both = both.repartitionByRange(n_tasks, *order)
+                self._aside.save(both.groupBy(*order).agg(*merged).sortWithinPartitions(*order))
+            deliveries = [*self._progress().deliveries, delivery]
+            self._advance(deliveries=deliveries, aside=True, in_ranges=bool(n_tasks))
         self._put_in_place()
 
     def _put_in_place(self) -> None:
-        if self._progress().aside:
-            writer = self._aside.load().hint("rebalance", *_PARTITION).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic")
+        if (progress := self._progress()).aside:
+            if progress.in_ranges:
+                rows = replace(self._aside, spark=_with_a_task_per_file(self.spark)).load()
+            else:
+                rows = self._aside.load().hint("rebalance", *_PARTITION)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*_PARTITION).parquet(self.folder)
             self._advance(aside=False)
 
