@@ -68,7 +68,7 @@ class HourlyFlows(StreamJob):
         self._flows = KeyedTable(spark, f"{folder}/flows", columns, KEY, layout, "ts", sums)
 
     def save_batch(self, batch: DataFrame, number: int) -> None:
-        self._flows.merge(hourly_flows(parse_trips(batch)), number)
+        self._flows.merge(hourly_flows(parse_trips(batch), batch.count()), number)
 
     def read(self) -> DataFrame:
         return self._flows.read().withColumns(hourly_flow_columns()).drop(*FLOW_COUNTS)

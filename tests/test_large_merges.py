@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dockcast.operators.partitions import SHUFFLE_ROWS
+from dockcast.plans.trips import hourly_flows, parse_trips
+from dockcast.sources.inputs import Inputs
 from dockcast.sources.keyed_table import KeyedTable, Layout
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, tuples
 
 
 def test_a_large_delivery_to_one_partition_is_merged_by_many_tasks(spark, configure, tmp_path):
@@ -22,3 +24,11 @@ def test_a_large_delivery_to_one_partition_is_merged_by_many_tasks(spark, config
     assert tuples(table.read(), "key") == [(key, day, 2) for key in range(1200)]
     parts = tmp_path.glob("period=*/*/*.parquet")
     assert max(pq.read_metadata(part).num_rows for part in parts) <= 100
+
+
+def test_the_flows_of_many_trips_are_summed_in_tasks_of_bounded_size(spark, configure, tiny_dir):
+    configure(SHUFFLE_ROWS, 2000)
+    trips = parse_trips(Inputs(spark, tiny_dir).trips)
+    flows = hourly_flows(trips, n_trips=12_000)
+    assert flows.rdd.getNumPartitions() == 12
+    assert_same_rows(flows, hourly_flows(trips))
