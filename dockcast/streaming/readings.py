@@ -112,23 +112,26 @@ class GapFill(StreamJob):
         return revised.select(*_STATION_DAY, F.lit(True).alias("revised")).union(sources)
 
     def _changed_rows(self, arrived: DataFrame, needed: DataFrame) -> DataFrame:
+        """The new and revised rows. Saved values travel along, so no join has to compare them."""
         stored = self._filled.read_around(needed.withColumnRenamed("date", "ts"))
-        before = stored.withColumn("date", F.col("ts").cast("date"))
-        before = before.join(needed, _STATION_DAY, "left_semi")
+        before = stored.withColumn("date", F.col("ts").cast("date")).join(needed, _STATION_DAY)
+        saved = {"was_saved": F.lit(True), "old_count": F.col(LABEL), "old_opening": F.col(OPENING)}
         as_sent = {LABEL: F.col("raw"), "predict": F.greatest("predict", F.lit(OBSERVED))}
-        columns = [*KEY, "date", "predict", LABEL]
-        rows = before.withColumns(as_sent).select(columns)
+        columns, notes = [*KEY, "date", "predict", LABEL], ["revised", *saved]
+        rows = before.withColumns(saved).withColumns(as_sent).select(*columns, *notes)
+        new = hourly_rows(arrived).select(*columns, F.lit(True).alias("revised"))
+        unchanged = f"was_saved <=> true AND {LABEL} <=> old_count AND {OPENING} <=> old_opening"
         return (
-            rows.union(hourly_rows(arrived).select(columns))
+            rows.unionByName(new, allowMissingColumns=True)
             .withColumn("month_start", month_start(F.col("date")))
-            .transform(STATION_SERIES.gather)
-            .distinct()
+            .transform(STATION_SERIES.gather, needed.count() * HOURS_PER_DAY)
+            .groupBy(*columns, "month_start")
+            .agg(*(F.max(name).alias(name) for name in notes))
             .withColumns({"raw": F.col(LABEL), OPENING: STATION_SERIES.first_of_day(LABEL)})
             .transform(flag_missing)
             .transform(STATION_SERIES.fill_forward, LABEL)
-            .join(needed.where("revised"), _STATION_DAY, "left_semi")
+            .where(f"revised AND NOT ({unchanged})")
             .select(stored.columns)
-            .subtract(before.select(stored.columns))
         )
 
 

@@ -1,6 +1,6 @@
 """Large deliveries and files. Lowered limits make the small ones count as large."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -9,7 +9,10 @@ from dockcast.operators.partitions import SHUFFLE_ROWS
 from dockcast.plans.trips import hourly_flows, parse_trips
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.keyed_table import KeyedTable, Layout
-from tests.comparison import assert_same_rows, tuples
+from dockcast.sources.schemas import STATUS
+from dockcast.streaming.readings import GapFill
+from tests.comparison import assert_same_rows, executed_plan, tuples
+from tests.made_up_inputs import reading
 
 
 def test_a_large_delivery_to_one_partition_is_merged_by_many_tasks(spark, configure, tmp_path):
@@ -32,3 +35,19 @@ def test_the_flows_of_many_trips_are_summed_in_tasks_of_bounded_size(spark, conf
     flows = hourly_flows(trips, n_trips=12_000)
     assert flows.rdd.getNumPartitions() == 12
     assert_same_rows(flows, hourly_flows(trips))
+
+
+def test_the_gap_fill_finds_its_changed_rows_without_joining_them_back(spark, tmp_path):
+    job, merged = GapFill(spark, str(tmp_path)), []
+    merge = job._filled.merge
+
+    def recording(rows, number):
+        assert "LeftAnti" not in executed_plan(rows)
+        merged.append([(row.ts.hour, row.bikes_available) for row in rows.collect()])
+        merge(rows, number)
+
+    job._filled.merge = recording
+    for number, counts in enumerate([{0: 5.0, 2: None, 3: 1.0}, {0: 5.0, 1: 7.0}]):
+        rows = [reading(1, datetime(2015, 1, 1, hour), count) for hour, count in counts.items()]
+        job.save_batch(spark.createDataFrame(rows, STATUS.schema), number)
+    assert list(map(sorted, merged)) == [[(0, 5), (2, 5), (3, 1)], [(1, 7), (2, 7)]]
