@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from dockcast.sources.inputs import read_csv_input
+from dockcast.sources.inputs import for_all_cores, read_csv_input
 from dockcast.sources.schemas import INPUT_TABLES, InputTable
 from dockcast.sources.stages import Stage
 from dockcast.workspace import concurrently
@@ -44,7 +44,7 @@ def ingest_csv(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
 
     def ingest(table: InputTable) -> DataFrame:
         stage = Stage(spark, f"{output_dir}/{table.name}.parquet")
-        rows = read_csv_input(spark, csv_dir, table).hint("rebalance")
+        rows = for_all_cores(read_csv_input(spark, csv_dir, table))
         return describe_columns(stage.save(rows), table.name)
 
     described = concurrently(spark, [partial(ingest, table) for table in INPUT_TABLES])

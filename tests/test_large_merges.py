@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.partitions import SHUFFLE_ROWS
 from dockcast.plans.trips import hourly_flows, parse_trips
+from dockcast.sources.csv_files import storage_options, write_csv
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.keyed_table import KeyedTable, Layout
 from dockcast.sources.schemas import STATUS
@@ -51,3 +52,12 @@ def test_the_gap_fill_finds_its_changed_rows_without_joining_them_back(spark, tm
         rows = [reading(1, datetime(2015, 1, 1, hour), count) for hour, count in counts.items()]
         job.save_batch(spark.createDataFrame(rows, STATUS.schema), number)
     assert list(map(sorted, merged)) == [[(0, 5), (2, 5), (3, 1)], [(1, 7), (2, 7)]]
+
+
+def test_many_compressed_csv_files_are_landed_without_a_shuffle(spark, tmp_path):
+    n_files = spark.sparkContext.defaultParallelism
+    lines = spark.range(10 * n_files, numPartitions=n_files).withColumn("forecast", F.lit(0.0))
+    write_csv(lines, f"{tmp_path}/forecast_template.csv", header=False, **storage_options(10**9))
+    landed = Inputs(spark, str(tmp_path)).template
+    assert len(list(tmp_path.glob("*/part-*.csv.gz"))) == len(landed.inputFiles()) == n_files
+    assert_same_rows(landed, lines)
