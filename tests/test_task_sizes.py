@@ -4,13 +4,14 @@ import pytest
 
 from dockcast.jobs import JOBS
 from dockcast.operators.partitions import SHUFFLE_ROWS
-from dockcast.plans import cutoff_features_sql, occupancy_sql
+from dockcast.plans import cutoff_features_sql, dataset_sql, occupancy_sql
 from tests.comparison import assert_same_rows, run_sql
 
 EXPECTED = {
     "slot_profiles_all_cutoffs": occupancy_sql.ALL_SLOT_PROFILES_SQL,
     "leak_free_monthly_features": occupancy_sql.LEAK_FREE_FEATURES_SQL,
     "train_window_features": cutoff_features_sql.TRAIN_WINDOW_FEATURES_SQL,
+    "fold_dataset_build": dataset_sql.FOLD_DATASET_SQL,
 }
 
 
