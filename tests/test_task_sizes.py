@@ -1,11 +1,17 @@
 """Tasks multiply with the rows instead of growing. A lowered limit makes small tables large."""
 
+import re
+
 import pytest
 
+from dockcast import study
 from dockcast.jobs import JOBS
 from dockcast.operators.partitions import SHUFFLE_ROWS
 from dockcast.plans import cutoff_features_sql, dataset_sql, occupancy_sql
-from tests.comparison import assert_same_rows, run_sql
+from dockcast.plans.dataset import read_dataset
+from dockcast.plans.drift import value_counts
+from dockcast.sources.inputs import Inputs
+from tests.comparison import assert_same_rows, executed_plan, run_sql
 
 EXPECTED = {
     "slot_profiles_all_cutoffs": occupancy_sql.ALL_SLOT_PROFILES_SQL,
@@ -25,3 +31,17 @@ def test_many_rows_get_more_tasks_than_the_session_has_partitions(spark, tiny_di
     result = JOBS[job](spark, tiny_dir)
     assert_same_rows(result, run_sql(EXPECTED[job], tiny_dir))
     assert result.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unsized_shuffles_by_slot(frame):
+    plan = executed_plan(frame)
+    return re.findall(r"Exchange hashpartitioning\(.*week_num#.*ENSURE_REQUIREMENTS", plan)
+
+
+def test_drift_weighs_its_slots_in_tasks_of_bounded_size(spark, configure, tiny_dir):
+    folds = study.FOLD_PLAN.folds()[-2:]
+    dataset = read_dataset(Inputs(spark, tiny_dir), folds)
+    counts = value_counts(dataset, folds)
+    assert not unsized_shuffles_by_slot(counts)
+    configure(SHUFFLE_ROWS, 10**9)
+    assert_same_rows(counts, value_counts(dataset, folds))
