@@ -28,6 +28,7 @@ from dockcast.operators.folds import (
     cutoffs_of,
     span_of,
 )
+from dockcast.operators.partitions import regroup, spread
 from dockcast.plans.occupancy import mean_change, mean_level, read_slot_totals
 from dockcast.plans.readings import (
     KEY,
@@ -89,7 +90,8 @@ class ProfileBacktest:
     def __init__(self, status: DataFrame, folds: Sequence[Fold]):
         self.folds = folds
         days = station_days(dated(status, *span_of(folds)))
-        self._labelled = series_rows(days).where(is_labelled())
+        self._n_rows = status.count()
+        self._labelled = series_rows(days, self._n_rows).where(is_labelled())
 
     def _train_totals(self, *keys: str) -> DataFrame:
         """The count and sums of the train rows per `fold` and keys.
@@ -104,7 +106,7 @@ class ProfileBacktest:
         }
         by_month = self._labelled.groupBy(*keys, "month_start")
         monthly = by_month.agg(*(total.alias(name) for name, total in totals.items()))
-        gathered = monthly.repartition(*keys) if keys else monthly
+        gathered = regroup(monthly, self._n_rows, *keys) if keys else monthly
         by_fold = assign_folds(gathered, self.folds, [TRAIN]).groupBy("fold", *keys)
         return by_fold.agg(*(F.sum(name).alias(name) for name in totals))
 
@@ -128,6 +130,7 @@ class ProfileBacktest:
         # Slots grow with the stations, faster than Spark would guess from the log's file size.
         return (
             self._labelled.where(F.col("month_start") >= first_month)
+            .transform(spread, self._n_rows, *SLOT)
             .join(slots.hint("merge"), list(SLOT), "left")
             .transform(assign_folds, self.folds, splits)
             .withColumn("means", F.try_element_at("by_fold", F.col("fold")))

@@ -7,7 +7,7 @@ import pytest
 from dockcast import study
 from dockcast.jobs import JOBS
 from dockcast.operators.partitions import SHUFFLE_ROWS
-from dockcast.plans import cutoff_features_sql, dataset_sql, occupancy_sql
+from dockcast.plans import baselines_sql, cutoff_features_sql, dataset_sql, occupancy_sql
 from dockcast.plans.dataset import read_dataset
 from dockcast.plans.drift import value_counts
 from dockcast.sources.inputs import Inputs
@@ -45,3 +45,9 @@ def test_drift_weighs_its_slots_in_tasks_of_bounded_size(spark, configure, tiny_
     assert not unsized_shuffles_by_slot(counts)
     configure(SHUFFLE_ROWS, 10**9)
     assert_same_rows(counts, value_counts(dataset, folds))
+
+
+def test_training_windows_are_compared_in_tasks_of_bounded_size(spark, tiny_dir):
+    result = JOBS["train_window_comparison"](spark, tiny_dir)
+    assert not unsized_shuffles_by_slot(result)
+    assert_same_rows(result, run_sql(baselines_sql.TRAIN_WINDOWS_SQL, tiny_dir))
