@@ -28,7 +28,7 @@ from dockcast.operators.folds import (
     cutoffs_of,
     span_of,
 )
-from dockcast.operators.partitions import regroup, spread
+from dockcast.operators.partitions import regroup, spread, spread_join
 from dockcast.plans.occupancy import mean_change, mean_level, read_slot_totals
 from dockcast.plans.readings import (
     KEY,
@@ -154,10 +154,11 @@ def walk_forward_baseline(
         "fold int, split string, cutoff date",
     )
     rows = usable_rows(dated(inputs.status, *plan.test_period), folds)
+    totals = read_slot_totals(inputs, cutoffs_of(folds))
     return (
         in_all_folds(rows, folds, splits)
         .join(F.broadcast(cutoffs), ["fold", "split"])
-        .join(read_slot_totals(inputs, cutoffs_of(folds)), ["cutoff", *SLOT], "left")
+        .transform(spread_join, totals, ["cutoff", *SLOT], inputs.n_readings)
         .withColumns({"actual": actual(), "prediction": opening_plus(mean_change())})
         .select(*KEY, "fold", "split", "cutoff", "actual", "prediction")
     )
