@@ -36,13 +36,16 @@ def word_tokenization(end_id: int, tokenizer_dir: str | None = None) -> Tokeniza
 
 
 def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the generic rules' secrets, and all secrets' spans."""
+    """Per document: counts and a digest of the generic rules' secrets, and all secrets' spans.
+
+    A span is its rule's whole match, so that of an assignment begins with the name assigned to.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return find_secrets(read_table(spark, input_dir, "documents")).select(
+    return find_secrets(read_table(spark, input_dir, "documents"), with_context=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in generic),
         F.sha2(span_list(of_kinds(*generic)), 256).alias("base_sha256"),

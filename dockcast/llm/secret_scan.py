@@ -79,18 +79,18 @@ DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
 
 class _Locator:
-    """Turns the combined automaton's hits for one rule into the byte spans of its secrets."""
+    """Turns a rule's hits into byte places: where a match starts, its secret starts, both end."""
 
     def __init__(self, rule: Rule) -> None:
         self.whole = automata.compile_pattern(f"({rule.context})({rule.secret})", rule.ignore_case)
         self._context = automata.compile_pattern(rule.context, rule.ignore_case)
         self._backwards = automata.searching_backwards(self.whole)
 
-    def spans(self, data: bytes, hit_ends: Sequence[int]) -> Iterator[tuple[int, int]]:
+    def spans(self, data: bytes, hit_ends: Sequence[int]) -> Iterator[tuple[int, int, int]]:
         begins_match, end = self._match_starts(data, hit_ends), 0
         while (start := begins_match.find(1, end)) >= 0:
             end = _longest_match(self.whole, data, start, len(data))
-            yield _longest_match(self._context, data, start, end), end
+            yield start, _longest_match(self._context, data, start, end), end
 
     def _match_starts(self, data: bytes, hit_ends: Sequence[int]) -> bytearray:
         moves, accepts = memoryview(self._backwards.moves), self._backwards.accepts.tolist()
@@ -126,7 +126,9 @@ class Scanner:
         self._locators = [_Locator(rule) for rule in rules]
         self._combined = automata.searching_all([locator.whole for locator in self._locators])
 
-    def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    def spans(
+        self, texts: pa.Array, with_context: bool = False
+    ) -> list[list[tuple[str, int, int]]]:
         """Each text's secrets as kind, start and end in code points, by start and then rule."""
         contents = texts.cast(pa.binary()).to_pylist()
         data = bytes([automata.SEPARATOR]).join(contents)
@@ -136,18 +138,19 @@ class Scanner:
         hits = np.flatnonzero((self._combined.accepts != 0).take(states))
         hit_rules = self._combined.accepts[states[hits]]
         found = sorted(
-            (start, number, end)
+            (match if with_context else secret, number, secret, end)
             for number, locator in enumerate(self._locators)
-            for start, end in locator.spans(data, hits[hit_rules >> number & 1 == 1] + 1)
+            for match, secret, end in locator.spans(data, hits[hit_rules >> number & 1 == 1] + 1)
         )
 
-        starts, numbers, ends = np.array(found, np.int64).reshape(-1, 3).T
+        starts, numbers, secrets, ends = np.array(found, np.int64).reshape(-1, 4).T
         rows = np.searchsorted(text_starts, starts, "right") - 1
-        places = np.stack([text_starts[rows], starts, ends])
+        places = np.stack([text_starts[rows], starts, secrets, ends])
         places -= np.searchsorted(np.flatnonzero(codes & 0xC0 == 0x80), places)
         spans = [[] for _ in contents]
-        for row, number, start, end in zip(rows, numbers, *(places[1:] - places[0]).tolist()):
-            if end - start >= self._rules[number].min_length:
+        within_text = (places[1:] - places[0]).tolist()
+        for row, number, start, secret, end in zip(rows, numbers, *within_text):
+            if end - secret >= self._rules[number].min_length:
                 spans[row].append((self._rules[number].kind, start, end))
         return spans
 
@@ -158,18 +161,23 @@ def _scanner(rules: tuple[Rule, ...]) -> Scanner:
 
 
 def find_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, *, text: str = "text"
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    *,
+    text: str = "text",
+    with_context: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of every secret, by start and then by rule.
 
     Places count code points from 0, the end excluded. Secrets of different kinds may overlap.
+    A span is the secret alone or, `with_context`, its rule's whole match, as from `token=` on.
     Each row, repeated or not, is scanned whole and on its own; a null or empty text has no
     secrets. Other columns pass through, except that one named `secrets` is replaced.
     """
     scanner = _scanner(tuple(rules))
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(scanner.spans(texts), pa.list_(_ARROW_SPAN))
+        return pa.array(scanner.spans(texts, with_context), pa.list_(_ARROW_SPAN))
 
     return docs.withColumn("secrets", from_text(docs, text, scan, _SPANS))
 
