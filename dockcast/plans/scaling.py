@@ -26,7 +26,7 @@ from dockcast.plans.stations import with_station
 from dockcast.sources.inputs import Inputs
 from dockcast.sources.schemas import WEATHER_MEASURES
 from dockcast.sources.stages import Stage
-from dockcast.workspace import materialize, scratch_folder, small_table
+from dockcast.workspace import materialize, scratch_folder, short_methods, small_table
 
 TRAINING_PERIOD = study.LAST_FOLD.period(TRAIN)
 
@@ -93,8 +93,9 @@ def feature_map(spark: SparkSession, input_dir: str, fold: Fold = study.LAST_FOL
     """
     rows = read_dataset(Inputs(spark, input_dir), [fold], [TRAIN]).rows(fold, TRAIN)
     measures = [name for name in (LABEL, *MODEL_INPUTS) if name not in KEY]
-    rows = materialize(rows.select(*KEY, *measures), "train-rows")
-    return principal_components(rows, measures, ["x", "y"]).select(*KEY, "x", "y")
+    with short_methods(spark):
+        rows = materialize(rows.select(*KEY, *measures), "train-rows")
+        return principal_components(rows, measures, ["x", "y"]).select(*KEY, "x", "y")
 
 
 def feature_quantile_bins(
