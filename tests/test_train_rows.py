@@ -1,17 +1,22 @@
 """Train rows are shuffled and kept as little as possible, and give the same trees all the same."""
 
+import time
 from dataclasses import replace
 
 import pytest
 
-from dockcast.models.base import Hints
+from dockcast.models.base import Hints, Task
 from dockcast.models.boosted import QUICK_BOOSTING, BoostedTrees
+from dockcast.models.offset import FromOffset
+from dockcast.models.trees import training_set
 from dockcast.operators.folds import HOLDOUT, TRAIN, VALID
-from dockcast.plans.dataset import BIKE_COUNT, MODEL_INPUTS, read_dataset
+from dockcast.operators.partitions import SHUFFLE_ROWS
+from dockcast.plans.dataset import BIKE_COUNT, DAY_START, MODEL_INPUTS, read_dataset
 from dockcast.plans.scoring import fold_errors
 from dockcast.plans.training import run_trials
 from dockcast.sources.inputs import Inputs
 from dockcast.study import LAST_FOLD
+from dockcast.workspace import RELEASE_INTERVAL
 from tests.comparison import executed_plan
 
 ONE_TREE = replace(QUICK_BOOSTING, max_trees=1, max_depth=2, rows_per_task=1000)
@@ -49,3 +54,28 @@ def test_trials_share_one_copy_of_their_rows(dataset, shared_reads):
     _, errors = run_trials(dataset, LAST_FOLD, [(ONE_TREE, BIKE_COUNT), (ONE_TREE, fewer)])
     assert shared_reads == [True, True]
     assert tuple(errors) == errors_alone(dataset, ONE_TREE, fewer)
+
+
+def test_a_trial_of_the_change_shares_the_rows_of_one_of_the_level(dataset, shared_reads):
+    change = FromOffset(ONE_TREE, DAY_START)
+    _, errors = run_trials(dataset, LAST_FOLD, [(ONE_TREE, BIKE_COUNT), (change, BIKE_COUNT)])
+    assert shared_reads == [True, True]
+    assert tuple(errors) == errors_alone(dataset, change, BIKE_COUNT)
+
+
+def test_a_large_fit_frees_ended_shuffles_while_it_runs(spark, configure):
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("|").split("|") if "shuffle_" in name}
+
+    configure(SHUFFLE_ROWS, 1)
+    configure(RELEASE_INTERVAL, 1)
+    rows, task = spark.range(9).selectExpr("id", "double(id) AS y"), Task(("id",), "y", ("id",))
+    with training_set(task, rows, Hints(), missing=0.0, rows_per_task=9):
+        earlier, shuffled = shuffle_files(), rows.repartition(2, "y")
+        shuffled.collect()
+        made, deadline = shuffle_files() - earlier, time.monotonic() + 60
+        del shuffled
+        while made & shuffle_files() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert made and not made & shuffle_files()
