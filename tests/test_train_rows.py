@@ -4,12 +4,14 @@ import time
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from dockcast.models.base import Hints, Task
+from dockcast.models.base import Hints, RowOrder, Task
 from dockcast.models.boosted import QUICK_BOOSTING, BoostedTrees
 from dockcast.models.offset import FromOffset
 from dockcast.models.trees import training_set
 from dockcast.operators.folds import HOLDOUT, TRAIN, VALID
+from dockcast.operators.joins import BROADCAST_LIMIT
 from dockcast.operators.partitions import SHUFFLE_ROWS
 from dockcast.plans.dataset import BIKE_COUNT, DAY_START, MODEL_INPUTS, read_dataset
 from dockcast.plans.scoring import fold_errors
@@ -79,3 +81,16 @@ def test_a_large_fit_frees_ended_shuffles_while_it_runs(spark, configure):
         while made & shuffle_files() and time.monotonic() < deadline:
             time.sleep(0.2)
         assert made and not made & shuffle_files()
+
+
+@pytest.mark.parametrize(("limit", "joined_last"), [(10**8, True), (0, False)])
+def test_rows_get_few_slots_after_their_shuffle(dataset, configure, limit, joined_last):
+    def placed(rows):
+        return rows.select(F.monotonically_increasing_id(), F.xxhash64(*rows.columns)).collect()
+
+    configure(BROADCAST_LIMIT, limit)
+    order = RowOrder(BIKE_COUNT.key, n_tasks=3)
+    rows = dataset.rows(LAST_FOLD, TRAIN, order=order)
+    after_shuffle, _, _ = executed_plan(rows).partition("Exchange hashpartitioning")
+    assert ("Join" in after_shuffle) == joined_last
+    assert placed(rows) == placed(order.arrange(dataset.rows(LAST_FOLD, TRAIN)))
