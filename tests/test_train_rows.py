@@ -1,15 +1,16 @@
 """Train rows are shuffled and kept as little as possible, and give the same trees all the same."""
 
+import math
 import time
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.models.base import Hints, RowOrder, Task
+from dockcast.models.base import Hints, InputLayout, RowOrder, Task
 from dockcast.models.boosted import QUICK_BOOSTING, BoostedTrees
 from dockcast.models.offset import FromOffset
-from dockcast.models.trees import training_set
+from dockcast.models.trees import labelled_vectors, training_set
 from dockcast.operators.folds import HOLDOUT, TRAIN, VALID
 from dockcast.operators.joins import BROADCAST_LIMIT
 from dockcast.operators.partitions import SHUFFLE_ROWS
@@ -94,3 +95,12 @@ def test_rows_get_few_slots_after_their_shuffle(dataset, configure, limit, joine
     after_shuffle, _, _ = executed_plan(rows).partition("Exchange hashpartitioning")
     assert ("Join" in after_shuffle) == joined_last
     assert placed(rows) == placed(order.arrange(dataset.rows(LAST_FOLD, TRAIN)))
+
+
+def test_train_vectors_are_made_finite_without_an_interpreted_loop(spark):
+    given = [(1.5, 7), (None, 3), (math.nan, None), (math.inf, 5), (-math.inf, 7)]
+    rows = spark.createDataFrame(given, "x double, kind bigint").withColumn("y", F.lit(0.0))
+    vectors = labelled_vectors(rows, InputLayout(("x", "kind"), -1e15, {"kind": [3, 7]}), "y")
+    assert "lambdafunction" not in executed_plan(vectors)
+    expected = [[1.5, 1], [-1e15, 0], [-1e15, 2], [-1e15, 2], [-1e15, 1]]
+    assert [list(vector) for _, vector in vectors.collect()] == expected
