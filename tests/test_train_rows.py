@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dockcast.models.base import Hints, InputLayout, RowOrder, Task
 from dockcast.models.boosted import QUICK_BOOSTING, BoostedTrees
+from dockcast.models.ensemble import SeedEnsemble
 from dockcast.models.offset import FromOffset
-from dockcast.models.trees import labelled_vectors, training_set
+from dockcast.models.trees import labelled_vectors, order_for, training_set
 from dockcast.operators.folds import HOLDOUT, TRAIN, VALID
 from dockcast.operators.joins import BROADCAST_LIMIT
 from dockcast.operators.partitions import SHUFFLE_ROWS
@@ -104,3 +105,12 @@ def test_train_vectors_are_made_finite_without_an_interpreted_loop(spark):
     assert "lambdafunction" not in executed_plan(vectors)
     expected = [[1.5, 1], [-1e15, 0], [-1e15, 2], [-1e15, 2], [-1e15, 1]]
     assert [list(vector) for _, vector in vectors.collect()] == expected
+
+
+def test_a_single_seed_takes_ordered_rows_and_waits_for_no_turn(spark, monkeypatch):
+    waits = []
+    monkeypatch.setattr("dockcast.models.trees.release_shuffles", lambda *_: waits.append(1))
+    rows, task = spark.range(9).selectExpr("id", "double(id) AS y"), Task(("id",), "y", ("id",))
+    single = SeedEnsemble(ONE_TREE, 1)
+    assert len(single.fit(task, rows, rows).members) == 1 and not waits
+    assert order_for(single, task, n_rows=2500) == RowOrder(("id",), n_tasks=3)
