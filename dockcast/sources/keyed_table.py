@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
@@ -103,11 +103,12 @@ class KeyedTable:
     def has(self, delivery: int) -> bool:
         return delivery in self._progress().deliveries
 
-    def merge(self, rows: DataFrame, delivery: int) -> None:
+    def merge(self, rows: DataFrame, delivery: int, *, from_cache: bool = False) -> None:
         """Merge a delivery's rows into the table, unless that was done before.
 
         Many rows are shuffled just once, into equal ranges of the table's order. Each range becomes
-        a file aside, and one task puts it in place.
+        a file aside, and one task puts it in place. The rows are read several times, so they are
+        cached unless they come `from_cache` already.
         """
         if not self.has(delivery):
             merged = (
@@ -115,7 +116,8 @@ class KeyedTable:
                 for name in self._fields.names
                 if name not in self._key
             )
-            with cached(rows.to(self._fields)) as new:
+            new = rows.to(self._fields)
+            with nullcontext() if from_cache else cached(new):
                 old = self.read_around(new).withColumn("_is_new", F.lit(False))
                 both = self._placed(old.unionByName(new.withColumn("_is_new", F.lit(True))))
                 order = (*_PARTITION, *self._key)

@@ -9,9 +9,11 @@ from dockcast.operators.partitions import SHUFFLE_ROWS
 from dockcast.plans.trips import hourly_flows, parse_trips
 from dockcast.sources.csv_files import storage_options, write_csv
 from dockcast.sources.inputs import Inputs
-from dockcast.sources.keyed_table import KeyedTable, Layout
+from dockcast.sources.keyed_table import BULK, KeyedTable, Layout
 from dockcast.sources.schemas import STATUS
 from dockcast.streaming.readings import GapFill
+from dockcast.streaming.trips import TripIngest
+from dockcast.workspace import cached
 from tests.comparison import assert_same_rows, executed_plan, tuples
 from tests.made_up_inputs import reading
 
@@ -61,3 +63,20 @@ def test_many_compressed_csv_files_are_landed_without_a_shuffle(spark, tmp_path)
     landed = Inputs(spark, str(tmp_path)).template
     assert len(list(tmp_path.glob("*/part-*.csv.gz"))) == len(landed.inputFiles()) == n_files
     assert_same_rows(landed, lines)
+
+
+def test_trips_are_cached_once_and_only_faulty_ones_with_their_text(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    kept = []
+
+    def watched(frame):
+        kept.append(frame)
+        return cached(frame)
+
+    for module in ("streaming.trips", "sources.keyed_table"):
+        monkeypatch.setattr(f"dockcast.{module}.cached", watched)
+    TripIngest(spark, str(tmp_path), BULK).save_batch(Inputs(spark, awkward_dir).trips, 0)
+    assert len(kept) == 1
+    with_text = {row.verdict for row in kept[0].collect() if row.start_date or row.end_date}
+    assert with_text and "accepted" not in with_text
