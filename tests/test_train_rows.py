@@ -92,7 +92,7 @@ def test_rows_get_few_slots_after_their_shuffle(dataset, configure, limit, joine
 
     configure(BROADCAST_LIMIT, limit)
     order = RowOrder(BIKE_COUNT.key, n_tasks=3)
-    rows = dataset.rows(LAST_FOLD, TRAIN, order=order)
+    rows = dataset.rows(LAST_FOLD, TRAIN, order)
     after_shuffle, _, _ = executed_plan(rows).partition("Exchange hashpartitioning")
     assert ("Join" in after_shuffle) == joined_last
     assert placed(rows) == placed(order.arrange(dataset.rows(LAST_FOLD, TRAIN)))
