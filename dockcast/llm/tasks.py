@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -42,6 +43,16 @@ def _ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """Give back to the system what Arrow, and NumPy and others through `malloc`, have freed.
+
+    Both allocators keep freed memory for reuse, and Spark keeps idle workers for later jobs. Each
+    worker would otherwise hold on to the most that it ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(sizes: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -79,15 +90,18 @@ def from_text(
 ) -> Column:
     """A column computed from whole texts, a slice of them at a time. Null is the empty text.
 
-    Only the text goes to Python; the other columns stay in the JVM.
+    Only the text goes to Python, and each slice's results go back at once; the other columns stay
+    in the JVM.
     """
     _ship_package(frame.sparkSession)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        results = [compute(part).cast(arrow_type) for part in text_slices(texts)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for result in map(compute, chain.from_iterable(map(text_slices, batches))):
+            _release_memory()
+            yield result.cast(arrow_type)
+        _release_memory()
 
     # The result is repeatable; the mark only keeps Spark from computing it again for a filter.
     return F.arrow_udf(over_slices, spark_type).asNondeterministic()(text_or_empty(text))
@@ -109,6 +123,7 @@ def map_batches(
                 yield pa.RecordBatch.from_pydict(result, arrow_schema)
             else:
                 yield pa.RecordBatch.from_pylist(result, arrow_schema)
+        _release_memory()
 
     return frame.mapInArrow(typed, fields)
 

@@ -25,6 +25,9 @@ ID_TYPE = np.dtype("<u4")
 # The library's working memory is some hundred times the text that it encodes in one call.
 _ENCODE_BYTES = 64 * 1024
 _REMEMBERED_BYTES = 40 * 1024 * 1024
+# Words are remembered in pages, so that adding some never copies them all.
+_PAGE_BYTES = 1024 * 1024
+_PAGE = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _SPACING_PROBE = " It's 12 o'clock,\tor\r\nso .  Élan (vital)\n"
 
 
@@ -63,8 +66,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.binary())
+        self._pages: list[pa.RecordBatch] = []
         self.encode = self._by_word if word_by_word else self._directly
         probe = pa.array([_SPACING_PROBE])
         if not np.array_equal(self.encode(probe)[0], self._directly(probe)[0]):
@@ -89,18 +91,22 @@ class _Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, as one binary value."""
-        wanted_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
+        known = pa.Table.from_batches(self._pages, _PAGE)
+        wanted_as = pc.index_in(known["word"], words)
+        places = wanted_as.drop_null().to_numpy()
         is_new = np.ones(len(words), bool)
-        is_new[wanted_as[known]] = False
+        is_new[places] = False
         new_words = words.filter(is_new)
         new_ids = binaries_of(*self._directly(new_words))
-        ids = pa.concat_arrays([self._known_ids.take(known), new_ids])
-        held = (self._known_words, self._known_ids, new_words, new_ids)
-        if sum(array.nbytes for array in held) <= _REMEMBERED_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return ids.take(np.argsort(np.concatenate([wanted_as[known], np.flatnonzero(is_new)])))
+        if known.nbytes + new_words.nbytes + new_ids.nbytes <= _REMEMBERED_BYTES:
+            self._remember(pa.record_batch([new_words, new_ids], _PAGE))
+        ids = pa.concat_arrays([*known["ids"].filter(wanted_as.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([places, np.flatnonzero(is_new)])))
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        if self._pages and self._pages[-1].nbytes < _PAGE_BYTES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
 
 
 @lru_cache(maxsize=1)
