@@ -67,6 +67,20 @@ def test_a_trial_of_the_change_shares_the_rows_of_one_of_the_level(dataset, shar
     assert tuple(errors) == errors_alone(dataset, change, BIKE_COUNT)
 
 
+def test_valid_rows_wait_compressed_while_the_trees_grow(spark, monkeypatch):
+    levels, grow = [], BoostedTrees._grow
+
+    def watched(learner, train, valid, expected):
+        levels.append(valid.storageLevel)
+        return grow(learner, train, valid, expected)
+
+    monkeypatch.setattr(BoostedTrees, "_grow", watched)
+    rows, task = spark.range(9).selectExpr("id", "double(id) AS y"), Task(("id",), "y", ("id",))
+    ONE_TREE.fit(task, rows, rows.where("id > 5"))
+    (level,) = levels
+    assert level.useMemory and not level.deserialized
+
+
 def test_a_large_fit_frees_ended_shuffles_while_it_runs(spark, configure):
     def shuffle_files():
         disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
