@@ -2,46 +2,23 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from dockcast.llm.columns import text_or_empty
-from dockcast.sources import files
-from dockcast.workspace import scratch_folder
+from dockcast.workspace import ship_package
 
 # Text handled at once. The working arrays of a slice take some tens of times as much.
 _SLICE_BYTES = 2 * 1024 * 1024
 
-_contexts_with_package = weakref.WeakSet()
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks, unless it came as an archive and so already is."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _contexts_with_package or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(spark, package.name)
-    path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.full_uri(spark, path))
-    _contexts_with_package.add(spark.sparkContext)
-
 
 def _release_memory() -> None:
     """Give back to the system what Arrow, and NumPy and others through `malloc`, have freed.
@@ -93,7 +70,7 @@ def from_text(
     Only the text goes to Python, and each slice's results go back at once; the other columns stay
     in the JVM.
     """
-    _ship_package(frame.sparkSession)
+    ship_package(frame.sparkSession)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -113,7 +90,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Transform each partition. `compute` yields dicts of columns, or lists of rows as dicts."""
-    _ship_package(frame.sparkSession)
+    ship_package(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
