@@ -6,6 +6,7 @@ import pytest
 
 from dockcast import study
 from dockcast.jobs import JOBS
+from dockcast.operators.folds import TRAIN
 from dockcast.operators.partitions import SHUFFLE_ROWS
 from dockcast.plans import baselines_sql, cutoff_features_sql, dataset_sql, occupancy_sql
 from dockcast.plans.dataset import read_dataset
@@ -39,6 +40,15 @@ def unsized_shuffles_by_slot(frame):
     return re.findall(r"Exchange hashpartitioning\(.*week_num#.*ENSURE_REQUIREMENTS", plan)
 
 
+def test_rows_of_one_cutoff_get_their_features_in_tasks_of_bounded_size(spark, configure, tiny_dir):
+    dataset = read_dataset(Inputs(spark, tiny_dir), [study.LAST_FOLD], [TRAIN])
+    configure(SHUFFLE_ROWS, 100)
+    rows = dataset.rows(study.LAST_FOLD, TRAIN)
+    assert not unsized_shuffles_by_slot(rows)
+    expected = run_sql(f"FROM ({dataset_sql.FOLD_DATASET_SQL}) WHERE split = 'train'", tiny_dir)
+    assert_same_rows(rows.select(*expected.column_names), expected)
+
+
 def test_drift_weighs_its_slots_in_tasks_of_bounded_size(spark, configure, tiny_dir):
     folds = study.FOLD_PLAN.folds()[-2:]
     dataset = read_dataset(Inputs(spark, tiny_dir), folds)
